@@ -1,0 +1,27 @@
+"""Version history: validity intervals from successive start dates."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def next_start_end(start: Column, partition: Sequence[Column], order: Sequence[Column]) -> Column:
+    """End of a version: the next version's start date minus one day, null for the last.
+
+    The window is partitioned by the entity key only; each entity's versions are
+    sorted within its task, which stays small because an entity has few versions.
+    """
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return F.date_sub(F.lead(start).over(w).cast("date"), 1)
+
+
+def current_versions(df: DataFrame, end_col: str) -> DataFrame:
+    """Versions with no end date."""
+    return df.filter(F.col(end_col).isNull())
+
+
+def asc_nulls_first(cols: Sequence[str | Column]) -> list[Column]:
+    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in cols]

@@ -1,0 +1,79 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
+          "erp_loc_a101", "erp_cat_g1v2", "feed_lines"]
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def compare(spark_df, root: str, sql: str, rel_tol: float = 1e-6) -> list[str]:
+    """Differences between the Spark rows and the SQL rows (empty when equal as multisets)."""
+    cols, expected = duckdb_rows(root, sql)
+    got_cols = spark_df.columns
+    problems = []
+    if [c.lower() for c in cols] != [c.lower() for c in got_cols]:
+        problems.append(f"columns differ: spark {got_cols} vs sql {cols}")
+        return problems
+    got = normalise(tuple(r) for r in spark_df.collect())
+    exp = normalise(expected)
+    if len(got) != len(exp):
+        problems.append(f"row count spark {len(got)} vs sql {len(exp)}")
+    for a, b in zip(got, exp):
+        if a != b and not _close(a, b, rel_tol):
+            problems.append(f"first differing row: spark {a} vs sql {b}")
+            break
+    return problems
+
+
+def _close(a, b, tol):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, (float, int)):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
