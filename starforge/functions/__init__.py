@@ -1,23 +1 @@
-"""Column-level rules: each takes Columns and returns a Column built from Spark built-ins."""
-
-from starforge.functions.cleanse import (
-    COUNTRY_NAMES,
-    CRM_GENDER,
-    ERP_GENDER,
-    MARITAL_STATUS,
-    PRODUCT_LINE,
-    decode,
-    derive_category_id,
-    derive_product_number,
-    int_date_problem,
-    match_key,
-    null_future_dates,
-    parse_int_date,
-    repair_sales_amount,
-    repair_unit_price,
-    resolve_gender,
-    standardize_country,
-    strip_id_prefix,
-    strip_id_separators,
-    trim_spaces,
-)
+"""Column-level rules rendered as Spark SQL expressions (see ``cleanse``)."""

@@ -1,8 +1,10 @@
-"""Cleansing rules for the silver layer, as Spark Column expressions.
+"""Cleansing rules for the silver layer, as Spark SQL expressions.
 
-Nothing here names a table: callers pass the columns.  All rules are built-in
-expressions, so they run inside whole-stage code generation with no Python in
-the hot path.
+Each rule takes the SQL text of its input column(s) and returns the SQL text of
+the result, so one rule serves ``selectExpr``, ``spark.sql`` and ``F.expr``
+alike, and a whole projection is parsed by Spark in one call.  Nothing here
+names a table.  All rules are built-in expressions that run inside whole-stage
+code generation with no Python per row.
 """
 
 from __future__ import annotations
@@ -27,131 +29,123 @@ UNKNOWN = "n/a"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def trim_spaces(c: Column) -> Column:
+def quote(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly (backslashes included)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def trim_spaces(c: str) -> str:
     """Strip leading and trailing U+0020 spaces only; tabs and other blanks stay."""
-    return F.trim(c)
+    return f"trim({c})"
 
 
-def match_key(c: Column) -> Column:
-    """Join key under the source systems' collation: case-blind, trailing spaces ignored."""
-    return F.upper(F.rtrim(c))
+def upper_trim(c: str) -> str:
+    return f"upper(trim({c}))"
 
 
-def decode(c: Column, mapping: Mapping[str, str], default: str | Column,
-           normalize=lambda x: F.upper(F.trim(x))) -> Column:
-    """Map a code to its label after normalising it; anything unmapped or null gets ``default``."""
-    norm = normalize(c)
-    out = None
-    for code, label in mapping.items():
-        cond = norm == F.lit(code)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    default_col = default if isinstance(default, Column) else F.lit(default)
-    return default_col if out is None else out.otherwise(default_col)
+def lower_trim(c: str) -> str:
+    """Normalisation of the ERP codes: trimmed of spaces and lower-cased."""
+    return f"lower(trim({c}))"
 
 
-def standardize_country(c: Column, mapping: Mapping[str, str] = COUNTRY_NAMES) -> Column:
-    """Country codes to names; blank or null is 'n/a'; any other value is kept, trimmed."""
-    trimmed = F.trim(c)
-    fallback = F.when(c.isNull() | (trimmed == F.lit("")), F.lit(UNKNOWN)).otherwise(trimmed)
-    return decode(c, mapping, fallback)
+def match_key(c: str) -> str:
+    """Join key under the source systems' collation: case-blind, trailing spaces ignored."""
+    return f"upper(rtrim({c}))"
 
 
-def lower_trim(c: Column) -> Column:
-    """Normalisation of the ERP codes: trimmed of spaces and lower-cased."""
-    return F.lower(F.trim(c))
+def decode(c: str, mapping: Mapping[str, str], default: str, normalize=upper_trim,
+           default_is_sql: bool = False) -> str:
+    """Map a code to its label after normalising it; anything unmapped or null gets ``default``."""
+    branches = " ".join(f"WHEN {quote(code)} THEN {quote(label)}" for code, label in mapping.items())
+    other = default if default_is_sql else quote(default)
+    return f"CASE {normalize(c)} {branches} ELSE {other} END"
 
 
-def resolve_gender(crm: Column, erp: Column) -> Column:
-    """The CRM gender wins when it is known; else the ERP value; else 'n/a'."""
-    return F.when(crm.isin("Female", "Male"), crm).otherwise(F.coalesce(erp, F.lit(UNKNOWN)))
+def standardize_country(c: str, mapping: Mapping[str, str] = COUNTRY_NAMES) -> str:
+    """Country codes to names; blank or null is 'n/a'; any other value is kept, trimmed."""
+    fallback = f"CASE WHEN {c} IS NULL OR trim({c}) = '' THEN {quote(UNKNOWN)} ELSE trim({c}) END"
+    return decode(c, mapping, fallback, default_is_sql=True)
 
 
-def _int_text(c: Column) -> Column:
-    return c.cast("string")
+def resolve_gender(crm: str, erp: str) -> str:
+    """The CRM gender wins when it is known; else the ERP value; else 'n/a'."""
+    return f"CASE WHEN {crm} IN ('Female', 'Male') THEN {crm} ELSE coalesce({erp}, {quote(UNKNOWN)}) END"
 
 
-def parse_int_date(c: Column, strict: bool = True) -> Column:
+def parse_int_date(c: str, strict: bool = True) -> str:
     """A yyyyMMdd integer as a date.
 
     Null, 0 or a value whose decimal text (minus sign included) is not exactly 8
     characters gives null.  An 8-character value that is no calendar date fails
     the job when ``strict`` (the historical behaviour) and gives null otherwise.
     """
-    text = _int_text(c)
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    eight = c.isNotNull() & (c != 0) & (F.length(text) == 8)
+    text = f"CAST({c} AS STRING)"
+    parsed = f"try_to_date({text}, 'yyyyMMdd')"
     if strict:
-        checked = F.when(parsed.isNull(), F.raise_error(
-            F.concat(F.lit("not a yyyyMMdd date: "), text)).cast("date")).otherwise(parsed)
-    else:
-        checked = parsed
-    return F.when(eight, checked)
+        parsed = (f"coalesce({parsed}, CAST(raise_error(concat('not a yyyyMMdd date: ', {text})) AS DATE))")
+    return f"CASE WHEN {c} IS NOT NULL AND {c} <> 0 AND length({text}) = 8 THEN {parsed} END"
 
 
-def int_date_problem(c: Column) -> Column:
+def int_date_problem(c: str) -> str:
     """Why an integer date does not become a date: null, zero, wrong_length, not_a_date; else null."""
-    text = _int_text(c)
-    return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(c == 0, F.lit("zero"))
-        .when(F.length(text) != 8, F.lit("wrong_length"))
-        .when(F.try_to_date(text, "yyyyMMdd").isNull(), F.lit("not_a_date"))
-    )
+    text = f"CAST({c} AS STRING)"
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN {c} = 0 THEN 'zero' "
+            f"WHEN length({text}) <> 8 THEN 'wrong_length' "
+            f"WHEN try_to_date({text}, 'yyyyMMdd') IS NULL THEN 'not_a_date' END")
 
 
-def _checked_line_total(qty: Column, price: Column) -> Column:
+def line_total(qty: str, price: str) -> str:
     """quantity * |price| as an int, failing the job on overflow whatever the ANSI setting."""
-    wide = qty.cast("long") * F.abs(price.cast("long"))
-    return F.when(
-        (wide > F.lit(INT_MAX)) | (wide < F.lit(INT_MIN)),
-        F.raise_error(F.concat(F.lit("integer overflow in quantity * price: "), wide.cast("string"))).cast("int"),
-    ).otherwise(wide.cast("int"))
+    wide = f"(CAST({qty} AS BIGINT) * abs(CAST({price} AS BIGINT)))"
+    return (f"CASE WHEN {wide} > {INT_MAX} OR {wide} < {INT_MIN} THEN "
+            f"CAST(raise_error(concat('integer overflow in quantity * price: ', CAST({wide} AS STRING))) AS INT) "
+            f"ELSE CAST({wide} AS INT) END")
 
 
-def repair_sales_amount(sales: Column, qty: Column, price: Column) -> Column:
+def repair_sales_amount(sales: str, qty: str, price: str) -> str:
     """Replace a missing, non-positive or inconsistent amount with quantity * |price|.
 
     A comparison with null counts as false, so an amount is kept when the
-    product is unknown.  Reads raw price, never a repaired one.
+    product is unknown.  Reads the raw price, never a repaired one.
     """
-    total = _checked_line_total(qty, price)
-    bad = sales.isNull() | (sales <= 0) | (sales != total)
-    return F.when(bad, total).otherwise(sales)
+    total = line_total(qty, price)
+    return f"CASE WHEN {sales} IS NULL OR {sales} <= 0 OR {sales} <> {total} THEN {total} ELSE {sales} END"
 
 
-def repair_unit_price(sales: Column, qty: Column, price: Column) -> Column:
+def repair_unit_price(sales: str, qty: str, price: str) -> str:
     """A missing or zero price is derived as raw amount / quantity, truncated toward zero;
     a negative price becomes its absolute value."""
-    truncated = F.call_function("div", sales, F.nullif(qty, F.lit(0))).cast("int")
-    return (
-        F.when(price.isNull() | (price == 0), truncated)
-        .when(price < 0, F.abs(price))
-        .otherwise(price)
-    )
+    return (f"CASE WHEN {price} IS NULL OR {price} = 0 THEN CAST({sales} div nullif({qty}, 0) AS INT) "
+            f"WHEN {price} < 0 THEN abs({price}) ELSE {price} END")
 
 
-def derive_category_id(prd_key: Column) -> Column:
+def derive_category_id(prd_key: str) -> str:
     """First five characters of the composite product key, hyphens turned into underscores."""
-    return F.translate(F.substring(prd_key, 1, 5), "-", "_")
+    return f"translate(substring({prd_key}, 1, 5), '-', '_')"
 
 
-def derive_product_number(prd_key: Column) -> Column:
+def derive_product_number(prd_key: str) -> str:
     """The composite product key from character 7 on; '' when the key is shorter."""
-    return F.substring(prd_key, F.lit(7), F.length(prd_key))
+    return f"substring({prd_key}, 7, length({prd_key}))"
 
 
-def strip_id_prefix(cid: Column, prefix: str = "NAS") -> Column:
+def strip_id_prefix(cid: str, prefix: str = "NAS") -> str:
     """Remove one leading prefix, matched in any letter case."""
     n = len(prefix)
-    has = F.upper(F.substring(cid, 1, n)) == F.lit(prefix.upper())
-    return F.when(has, F.substring(cid, F.lit(n + 1), F.length(cid))).otherwise(cid)
+    return (f"CASE WHEN upper(substring({cid}, 1, {n})) = {quote(prefix.upper())} "
+            f"THEN substring({cid}, {n + 1}, length({cid})) ELSE {cid} END")
 
 
-def null_future_dates(c: Column, as_of) -> Column:
+def null_future_dates(c: str, as_of) -> str:
     """Null out dates after ``as_of``; ``as_of`` itself and any past date are kept."""
-    return F.when(c <= F.lit(as_of), c)
+    return f"CASE WHEN {c} <= DATE'{as_of.isoformat()}' THEN {c} END"
 
 
-def strip_id_separators(cid: Column) -> Column:
+def strip_id_separators(cid: str) -> str:
     """Remove every hyphen; case and blanks are untouched."""
-    return F.translate(cid, "-", "")
+    return f"translate({cid}, '-', '')"
+
+
+def column(sql: str) -> Column:
+    """Any rule above as a DataFrame Column."""
+    return F.expr(sql)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.ordinal import Numbered
 from starforge.plans import gold, marts, silver
 from starforge.sources.tables import read_raw_tables
 
@@ -39,12 +40,12 @@ class Star:
         return self._get(f"silver.{name}", lambda: silver.TRANSFORMS[name](self.raw[name], self.run_ts))
 
     @property
-    def dim_customers(self) -> DataFrame:
+    def dim_customers(self) -> Numbered:
         return self._get("dim_customers", lambda: gold.gold_dim_customers(
             self.silver("crm_cust_info"), self.silver("erp_cust_az12"), self.silver("erp_loc_a101")))
 
     @property
-    def dim_products(self) -> DataFrame:
+    def dim_products(self) -> Numbered:
         return self._get("dim_products", lambda: gold.gold_dim_products(
             self.silver("crm_prd_info"), self.silver("erp_cat_g1v2")))
 
@@ -88,11 +89,11 @@ def silver_erp_cat_g1v2(spark: SparkSession, root: str) -> DataFrame:
 # -- gold --------------------------------------------------------------------
 
 def gold_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).dim_customers
+    return Star(spark, root).dim_customers.df
 
 
 def gold_dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).dim_products
+    return Star(spark, root).dim_products.df
 
 
 def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +110,7 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def star_integrity(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
-    return marts.star_integrity(star.fact_sales, star.dim_customers, star.dim_products,
+    return marts.star_integrity(star.fact_sales, star.dim_customers.df, star.dim_products.df,
                                 star.silver("crm_sales_details"))
 
 

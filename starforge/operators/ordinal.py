@@ -6,51 +6,61 @@ each partition; a row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper 31 bits, position
 in the lower 33).  The partitioned rows are pinned with a reliable checkpoint,
 because range bounds are sampled and a recomputation could place rows
-differently.  A running sum over the per-partition counts (one row per
-partition, so bounded by the partition count, not the data) gives each
-partition its offset, and that tiny table is broadcast back.
+differently.  The row count of each partition (one number per partition, so
+bounded by the partition count, not by the data) is collected, and a running
+sum over it becomes a literal array of offsets in the final projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starforge.session import shared_root
 
 _POSITION_BITS = 33
 
 
-def number_rows(df: DataFrame, key_name: str, ascending: Sequence[Column],
-                num_partitions: int | None = None) -> DataFrame:
+@dataclass
+class Numbered:
+    """A numbered table and its row count (known from the numbering itself)."""
+
+    df: DataFrame
+    rows: int
+
+
+def number_rows(df: DataFrame, key_name: str, ascending: Sequence[str],
+                num_partitions: int | None = None) -> Numbered:
     """``df`` with ``key_name`` (bigint, first column) numbering its rows 1..N.
 
-    Rows are ordered by the ``ascending`` expressions, each ascending with nulls
-    first.  Give a total order on distinct rows (end with every column as a
+    Rows are ordered by the ``ascending`` SQL expressions, each ascending with
+    nulls first (a struct of them compares field by field in exactly that way).
+    Give a total order on distinct rows (end with every column as a
     tie-break): fully equal rows are interchangeable, so which one gets which
     number does not matter.
     """
     spark = df.sparkSession
     shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = [f"_o{i}" for i in range(len(ascending))]
-    keyed = df.select("*", *[e.alias(nm) for e, nm in zip(ascending, names)])
-    order = [F.col(nm).asc_nulls_first() for nm in names]
-    ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mono = F.monotonically_increasing_id()
-    pinned = ranged.select(
-        *df.columns,
-        F.shiftright(mono, _POSITION_BITS).alias("_part"),
-        mono.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-    ).checkpoint(eager=True)
-
-    counts = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = pinned.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long").alias(key_name),
-        *df.columns,
-    )
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    order = ", ".join(ascending)
+    mask = (1 << _POSITION_BITS) - 1
+    pinned = spark.sql(
+        f"""SELECT {cols},
+              shiftright(_id, {_POSITION_BITS}) AS _part, _id & {mask} AS _pos
+            FROM (SELECT *, monotonically_increasing_id() AS _id FROM (
+                    SELECT /*+ REPARTITION_BY_RANGE({n}, _order) */ *, struct({order}) AS _order
+                    FROM {{df}} SORT BY _order))""", df=df).checkpoint(eager=True)
+
+    counts = dict(pinned.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(part, 0)
+    offset_array = "array(" + ", ".join(f"{o}L" for o in offsets) + ")" if offsets else "array(0L)"
+    numbered = spark.sql(
+        f"""SELECT CAST(element_at({offset_array}, CAST(_part AS INT) + 1) + _pos + 1 AS BIGINT)
+              AS `{key_name}`, {cols} FROM {{pinned}}""", pinned=pinned)
+    return Numbered(numbered, total)

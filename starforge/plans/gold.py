@@ -10,12 +10,10 @@ right multiplies rows exactly as the star schema has always done.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key, resolve_gender
-from starforge.operators.history import current_versions
-from starforge.operators.joins import sized_broadcast
-from starforge.operators.ordinal import number_rows
+from starforge.operators.joins import broadcast_limit
+from starforge.operators.ordinal import Numbered, number_rows
 from starforge.schemas import GOLD
 
 CUSTOMER_COLUMNS = GOLD["dim_customers"].names[1:]
@@ -27,105 +25,93 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Silver customers enriched with ERP birth date, gender and country (no key yet).
 
     One row per customer per matching demographics row per matching location
-    row; a customer without matches keeps one row with nulls.
+    row; a customer without matches keeps one row with nulls.  Both ERP tables
+    grow with the customer base, so Spark chooses the join strategy from their
+    sizes (AQE turns a small side into a broadcast at run time).
     """
-    cust = customers.withColumn("_ck", match_key(F.col("cst_key")))
-    demo = demographics.select(match_key(F.col("cid")).alias("_dk"), "bdate", "gen") \
-        .filter(F.col("_dk").isNotNull())
-    loc = locations.select(match_key(F.col("cid")).alias("_lk"), "cntry") \
-        .filter(F.col("_lk").isNotNull())
-    joined = cust.join(demo, F.col("_ck") == F.col("_dk"), "left") \
-        .join(loc, F.col("_ck") == F.col("_lk"), "left")
-    return joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("marital_status"),
-        resolve_gender(F.col("cst_gndr"), F.col("gen")).alias("gender"),
-        F.col("bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"),
-    )
-
-
-def gold_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    return customers.sparkSession.sql(
+        f"""SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
+              c.cst_firstname AS first_name, c.cst_lastname AS last_name, l.cntry AS country,
+              c.cst_marital_status AS marital_status,
+              {resolve_gender('c.cst_gndr', 'd.gen')} AS gender,
+              d.bdate AS birthdate, c.cst_create_date AS create_date
+            FROM {{customers}} c
+            LEFT JOIN (SELECT {match_key('cid')} AS _k, bdate, gen FROM {{demographics}}
+                       WHERE cid IS NOT NULL) d ON {match_key('c.cst_key')} = d._k
+            LEFT JOIN (SELECT {match_key('cid')} AS _k, cntry FROM {{locations}}
+                       WHERE cid IS NOT NULL) l ON {match_key('c.cst_key')} = l._k""",
+        customers=customers, demographics=demographics, locations=locations)
+
+
+def gold_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Numbered:
     """The customer dimension, numbered 1..N by customer id then every other column."""
     rows = customer_rows(customers, demographics, locations)
-    return number_rows(rows, "customer_key", [F.col(c) for c in CUSTOMER_COLUMNS])
+    return number_rows(rows, "customer_key", [f"`{c}`" for c in CUSTOMER_COLUMNS])
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category attributes (no key yet)."""
-    current = current_versions(products, "prd_end_dt").withColumn("_pk", match_key(F.col("cat_id")))
-    cats = categories.select(match_key(F.col("id")).alias("_ck"), "cat", "subcat", "maintenance") \
-        .filter(F.col("_ck").isNotNull())
-    joined = current.join(sized_broadcast(cats), F.col("_pk") == F.col("_ck"), "left")
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
-
-
-def gold_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category attributes (no key yet).
+
+    The category table is a short lookup list; Spark broadcasts it when its
+    file size is under the broadcast threshold and shuffles otherwise.
+    """
+    return products.sparkSession.sql(
+        f"""SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+              p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance,
+              p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
+            FROM {{products}} p
+            LEFT JOIN (SELECT {match_key('id')} AS _k, cat, subcat, maintenance FROM {{categories}}
+                       WHERE id IS NOT NULL) k ON {match_key('p.cat_id')} = k._k
+            WHERE p.prd_end_dt IS NULL""", products=products, categories=categories)
+
+
+def gold_dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
     """The product dimension, numbered 1..N by start date, product number, then every column."""
     rows = product_rows(products, categories)
-    order = [F.col("start_date"), match_key(F.col("product_number"))] + [F.col(c) for c in PRODUCT_COLUMNS]
+    order = ["start_date", match_key("product_number")] + [f"`{c}`" for c in PRODUCT_COLUMNS]
     return number_rows(rows, "product_key", order)
 
 
-def match_sales_to_dimensions(sales: DataFrame, products: DataFrame | None,
-                              customers: DataFrame | None) -> DataFrame:
-    """Silver sales joined to every matching product row and customer row (left outer).
+FACT_SELECT = """s.sls_ord_num AS order_number, p.product_key, c.customer_key,
+  s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+  s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price"""
+
 
-    ``products`` must carry ``product_number``; ``customers`` must carry
-    ``customer_id``.  Their other columns ride along.  Each side is broadcast
-    when its row count passes the size check, else joined by a shuffle.
+def match_sales_to_dimensions(sales: DataFrame, products: DataFrame | Numbered | None,
+                              customers: DataFrame | Numbered | None, select: str) -> DataFrame:
+    """Silver sales ``s`` left-joined to every matching product row ``p`` and customer row ``c``.
+
+    ``products`` must carry ``product_number`` and ``customers`` ``customer_id``;
+    ``select`` is the SQL projection over the aliases.  A side whose row count is
+    known and within the broadcast limit is broadcast; otherwise Spark plans a
+    shuffled join, and AQE splits partitions skewed by hot keys (such as one
+    very large account, or lines without a key).
     """
-    out = sales
+    hints, joins, frames = [], [], {"sales": sales}
+    limit = broadcast_limit(sales)
     if products is not None:
-        p = products.withColumn("_dpk", match_key(F.col("product_number")))
-        out = out.withColumn("_spk", match_key(F.col("sls_prd_key"))) \
-            .join(sized_broadcast(p), F.col("_spk") == F.col("_dpk"), "left")
+        frames["products"] = products.df if isinstance(products, Numbered) else products
+        if isinstance(products, Numbered) and products.rows <= limit:
+            hints.append("BROADCAST(p)")
+        joins.append(f"LEFT JOIN (SELECT *, {match_key('product_number')} AS _pk FROM {{products}}) p "
+                     f"ON {match_key('s.sls_prd_key')} = p._pk")
     if customers is not None:
-        out = out.join(sized_broadcast(customers), F.col("sls_cust_id") == F.col("customer_id"), "left")
-    return out
-
+        frames["customers"] = customers.df if isinstance(customers, Numbered) else customers
+        if isinstance(customers, Numbered) and customers.rows <= limit:
+            hints.append("BROADCAST(c)")
+        joins.append("LEFT JOIN {customers} c ON s.sls_cust_id = c.customer_id")
+    hint = f"/*+ {', '.join(hints)} */" if hints else ""
+    return sales.sparkSession.sql(
+        f"SELECT {hint} {select} FROM {{sales}} s " + " ".join(joins), **frames)
 
-def fact_columns() -> list:
-    return [
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("customer_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    ]
 
-
-def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def gold_fact_sales(sales: DataFrame, dim_products: Numbered, dim_customers: Numbered) -> DataFrame:
     """The sales fact: order lines with product and customer surrogate keys.
 
     The current product version's key is used whatever the order date.  Lines
     without a match keep a null key; none is dropped.
     """
-    joined = match_sales_to_dimensions(
-        sales,
-        dim_products.select("product_key", "product_number"),
-        dim_customers.select("customer_key", "customer_id"),
-    )
-    return joined.select(*fact_columns())
+    return match_sales_to_dimensions(sales, dim_products, dim_customers, FACT_SELECT)
 
 
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -133,7 +119,7 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     dim_c = gold_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dim_p = gold_dim_products(silver["crm_prd_info"], silver["erp_cat_g1v2"])
     fact = gold_fact_sales(silver["crm_sales_details"], dim_p, dim_c)
-    return {"dim_customers": dim_c, "dim_products": dim_p, "fact_sales": fact}
+    return {"dim_customers": dim_c.df, "dim_products": dim_p.df, "fact_sales": fact}
 
 
 # DuckDB SQL of the star schema over the silver expressions.
@@ -181,3 +167,11 @@ sales_flat AS (
   LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
   LEFT JOIN dim_products p ON f.product_key = p.product_key)
 """
+
+DIM_CUSTOMERS_SQL = """
+SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status,
+  gender, birthdate, create_date FROM dim_customers"""
+DIM_PRODUCTS_SQL = """
+SELECT product_key, product_id, product_number, product_name, category_id, category, subcategory,
+  maintenance, cost, product_line, start_date FROM dim_products"""
+FACT_SALES_SQL = " SELECT * FROM fact_sales"

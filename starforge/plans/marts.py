@@ -3,46 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
+from starforge.operators.ordinal import Numbered
 from starforge.plans.gold import (
     CUSTOMER_COLUMNS,
+    FACT_SELECT,
     PRODUCT_COLUMNS,
-    fact_columns,
     match_sales_to_dimensions,
     product_rows,
 )
 
-FLAT_DIMENSION_COLUMNS = CUSTOMER_COLUMNS + PRODUCT_COLUMNS
+FLAT_SELECT = FACT_SELECT + ", " + ", ".join(
+    [f"c.{c}" for c in CUSTOMER_COLUMNS] + [f"p.{c}" for c in PRODUCT_COLUMNS])
 
 
-def sales_flat(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def sales_flat(sales: DataFrame, dim_products: Numbered, dim_customers: Numbered) -> DataFrame:
     """Each fact row with every customer and product attribute.
 
     Dimension keys are unique, so joining the fact back to its dimensions by key
     gives the same rows as carrying the attributes through the key lookup
     itself; this plan does the latter and joins each dimension once.
     """
-    joined = match_sales_to_dimensions(sales, dim_products, dim_customers)
-    return joined.select(*fact_columns(), *FLAT_DIMENSION_COLUMNS)
-
-
-def month_start(c) -> F.Column:
-    return F.trunc(c, "month")
+    return match_sales_to_dimensions(sales, dim_products, dim_customers, FLAT_SELECT)
 
 
 def sales_summary(flat: DataFrame) -> DataFrame:
     """Amount, quantity, lines, distinct orders and distinct customers per month, country, category."""
-    return flat.groupBy(
-        month_start(F.col("order_date")).alias("order_month"), "country", "category"
-    ).agg(
-        F.sum("sales_amount").cast("long").alias("sales_amount"),
-        F.sum("quantity").cast("long").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"),
-    )
+    return flat.sparkSession.sql(
+        """SELECT trunc(order_date, 'MM') AS order_month, country, category,
+             CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+             count(1) AS lines, count(DISTINCT order_number) AS orders,
+             count(DISTINCT customer_key) AS customers
+           FROM {flat} GROUP BY 1, 2, 3""", flat=flat)
 
 
 def star_integrity(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
@@ -50,54 +43,42 @@ def star_integrity(fact: DataFrame, dim_customers: DataFrame, dim_products: Data
     """Five checks (check, violations); a clean star has 0 everywhere.
 
     Fact and silver rows are tagged and summed in one aggregate (fact rows count
-    +1 and silver rows -1 towards the fan-out), so the fact is computed once.
+    +1 and silver rows -1 towards the fan-out), so the fact is computed once;
+    the dimension checks count keys with more than one row.
     """
-    one = F.lit(1).cast("long")
-    tagged = fact.select(
-        F.when(F.col("product_key").isNull(), one).otherwise(0).alias("missing_product"),
-        F.when(F.col("customer_key").isNull(), one).otherwise(0).alias("missing_customer"),
-        one.alias("delta"),
-    ).unionByName(silver_sales.select(
-        F.lit(0).cast("long").alias("missing_product"),
-        F.lit(0).cast("long").alias("missing_customer"),
-        F.lit(-1).cast("long").alias("delta"),
-    ))
-    fact_checks = tagged.agg(
-        F.coalesce(F.sum("missing_product"), F.lit(0)).alias("p"),
-        F.coalesce(F.sum("missing_customer"), F.lit(0)).alias("c"),
-        F.coalesce(F.sum("delta"), F.lit(0)).alias("d"),
-    ).select(F.expr("stack(3, 'fact_missing_product', p, 'fact_missing_customer', c,"
-                    " 'fact_rows_fanned_out', d) AS (check, violations)"))
-
-    def repeated(df: DataFrame, key, name: str) -> DataFrame:
-        counts = df.groupBy(key.alias("k")).count()
-        return counts.agg(F.count(F.when(F.col("count") > 1, 1)).alias("violations")) \
-            .select(F.lit(name).alias("check"), "violations")
-
-    return fact_checks.unionByName(
-        repeated(dim_customers, F.col("customer_id"), "repeated_customer_id")
-    ).unionByName(
-        repeated(dim_products, match_key(F.col("product_number")), "repeated_product_number")
-    ).select("check", F.col("violations").cast("long"))
+    return fact.sparkSession.sql(
+        f"""SELECT stack(3, 'fact_missing_product', p, 'fact_missing_customer', c,
+                         'fact_rows_fanned_out', d) AS (check, violations)
+            FROM (SELECT coalesce(sum(mp), 0) AS p, coalesce(sum(mc), 0) AS c, coalesce(sum(delta), 0) AS d
+                  FROM (SELECT CAST(product_key IS NULL AS BIGINT) AS mp,
+                               CAST(customer_key IS NULL AS BIGINT) AS mc, 1L AS delta FROM {{fact}}
+                        UNION ALL SELECT 0L, 0L, -1L FROM {{silver_sales}}))
+            UNION ALL
+            SELECT 'repeated_customer_id', count_if(n > 1)
+            FROM (SELECT count(1) AS n FROM {{dim_customers}} GROUP BY customer_id)
+            UNION ALL
+            SELECT 'repeated_product_number', count_if(n > 1)
+            FROM (SELECT count(1) AS n FROM {{dim_products}} GROUP BY {match_key('product_number')})""",
+        fact=fact, silver_sales=silver_sales, dim_customers=dim_customers, dim_products=dim_products)
 
 
 def sales_by_category(silver_sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Total amount, quantity and lines per category of the matching current product.
 
     Surrogate keys play no part, so the unnumbered product rows are used: no
-    checkpoint, one broadcast lookup and a partial aggregate before the only
-    shuffle.
+    checkpoint, a lookup join (broadcast when the product table is small by
+    Spark's size estimate) and a partial aggregate before the only shuffle.
     """
-    rows = product_rows(products, categories).select("product_number", "category")
-    matched = match_sales_to_dimensions(silver_sales, rows, None)
-    return matched.groupBy("category").agg(
-        F.sum("sls_sales").cast("long").alias("sales_amount"),
-        F.sum("sls_quantity").cast("long").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    rows = product_rows(products, categories)
+    matched = match_sales_to_dimensions(
+        silver_sales, rows, None, "p.category, s.sls_sales, s.sls_quantity")
+    return silver_sales.sparkSession.sql(
+        """SELECT category, CAST(sum(sls_sales) AS BIGINT) AS sales_amount,
+             CAST(sum(sls_quantity) AS BIGINT) AS quantity, count(1) AS lines
+           FROM {matched} GROUP BY category""", matched=matched)
 
 
-SALES_FLAT_COLUMNS_SQL = "SELECT * FROM sales_flat"
+SALES_FLAT_SQL = " SELECT * FROM sales_flat"
 
 SALES_SUMMARY_SQL = """
 SELECT date_trunc('month', order_date)::DATE AS order_month, country, category,

@@ -10,38 +10,36 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.functions import cleanse as rules
 from starforge.operators.dedup import latest_per_key
-from starforge.operators.history import asc_nulls_first, next_start_end
 from starforge.schemas import SILVER
 
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1)
 
 
-def _stamp(run_ts: dt.datetime):
-    return F.lit(run_ts).cast("timestamp_ntz").alias("dwh_create_date")
+def stamp(run_ts: dt.datetime) -> str:
+    """The load time as a SQL ``timestamp_ntz`` literal."""
+    return f"TIMESTAMP_NTZ'{run_ts.isoformat(sep=' ')}'"
 
 
-def clean_customer_columns(df: DataFrame) -> list:
+def clean_customer_sql() -> str:
     """Trimmed names and decoded codes; id, number and date pass through."""
-    return [
-        F.col("cst_id"),
-        F.col("cst_key"),
-        rules.trim_spaces(F.col("cst_firstname")).alias("cst_firstname"),
-        rules.trim_spaces(F.col("cst_lastname")).alias("cst_lastname"),
-        rules.decode(F.col("cst_marital_status"), rules.MARITAL_STATUS, rules.CRM_UNKNOWN)
-        .alias("cst_marital_status"),
-        rules.decode(F.col("cst_gndr"), rules.CRM_GENDER, rules.CRM_UNKNOWN).alias("cst_gndr"),
-        F.col("cst_create_date"),
-    ]
+    return ", ".join([
+        "cst_id", "cst_key",
+        f"{rules.trim_spaces('cst_firstname')} AS cst_firstname",
+        f"{rules.trim_spaces('cst_lastname')} AS cst_lastname",
+        f"{rules.decode('cst_marital_status', rules.MARITAL_STATUS, rules.CRM_UNKNOWN)} AS cst_marital_status",
+        f"{rules.decode('cst_gndr', rules.CRM_GENDER, rules.CRM_UNKNOWN)} AS cst_gndr",
+        "cst_create_date",
+    ])
 
 
 def silver_crm_cust_info(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Drop rows without id, keep the newest record per id, trim names, decode codes."""
     latest = latest_per_key(bronze, "cst_id", "cst_create_date")
-    return latest.select(*clean_customer_columns(latest), _stamp(run_ts))
+    return bronze.sparkSession.sql(
+        f"SELECT {clean_customer_sql()}, {stamp(run_ts)} AS dwh_create_date FROM {{latest}}", latest=latest)
 
 
 def silver_crm_sales_details(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
@@ -50,20 +48,21 @@ def silver_crm_sales_details(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RU
 
     Both repairs read the raw amount, quantity and price, so they are computed
     side by side in one projection: chaining them would feed one into the other.
+    No shuffle: the whole transform runs inside the scan stage.
     """
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    return bronze.select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id",
-        rules.parse_int_date(F.col("sls_order_dt"), strict_dates).alias("sls_order_dt"),
-        rules.parse_int_date(F.col("sls_ship_dt"), strict_dates).alias("sls_ship_dt"),
-        rules.parse_int_date(F.col("sls_due_dt"), strict_dates).alias("sls_due_dt"),
-        rules.repair_sales_amount(s, q, p).alias("sls_sales"),
-        q.alias("sls_quantity"),
-        rules.repair_unit_price(s, q, p).alias("sls_price"),
-        _stamp(run_ts),
-    )
-
-
+    raw = ("sls_sales", "sls_quantity", "sls_price")
+    dates = ", ".join(f"{rules.parse_int_date(c, strict_dates)} AS {c}"
+                      for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+    return bronze.sparkSession.sql(
+        f"""SELECT sls_ord_num, sls_prd_key, sls_cust_id, {dates},
+              {rules.repair_sales_amount(*raw)} AS sls_sales,
+              sls_quantity,
+              {rules.repair_unit_price(*raw)} AS sls_price,
+              {stamp(run_ts)} AS dwh_create_date
+            FROM {{bronze}}""", bronze=bronze)
+
+
+# Order of a product's versions: start first, then id, then the other raw columns.
 PRODUCT_VERSION_ORDER = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 
@@ -73,44 +72,47 @@ def silver_crm_prd_info(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
     Versions are grouped by the raw composite key and each one ends the day
     before the next one starts; the end date sent by the CRM is ignored.  The
     window reads the raw key and start, so it runs before they are rewritten.
+    The window shuffles by product key only; a product has few versions.
     """
-    raw_key, raw_start = F.col("prd_key"), F.col("prd_start_dt")
-    end = next_start_end(raw_start, [raw_key], asc_nulls_first(PRODUCT_VERSION_ORDER))
-    return bronze.select(
-        "prd_id",
-        rules.derive_category_id(raw_key).alias("cat_id"),
-        rules.derive_product_number(raw_key).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        rules.decode(F.col("prd_line"), rules.PRODUCT_LINE, rules.UNKNOWN).alias("prd_line"),
-        raw_start.cast("date").alias("prd_start_dt"),
-        end.alias("prd_end_dt"),
-        _stamp(run_ts),
-    )
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in PRODUCT_VERSION_ORDER)
+    return bronze.sparkSession.sql(
+        f"""SELECT prd_id,
+              {rules.derive_category_id('prd_key')} AS cat_id,
+              {rules.derive_product_number('prd_key')} AS prd_key,
+              prd_nm,
+              coalesce(prd_cost, 0) AS prd_cost,
+              {rules.decode('prd_line', rules.PRODUCT_LINE, rules.UNKNOWN)} AS prd_line,
+              CAST(prd_start_dt AS DATE) AS prd_start_dt,
+              date_sub(CAST(next_start AS DATE), 1) AS prd_end_dt,
+              {stamp(run_ts)} AS dwh_create_date
+            FROM (SELECT *, lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY {order}) AS next_start
+                  FROM {{bronze}})""", bronze=bronze)
 
 
 def silver_erp_cust_az12(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Strip the NAS id prefix, null out birth dates after the load date, decode gender."""
-    return bronze.select(
-        rules.strip_id_prefix(F.col("cid")).alias("cid"),
-        rules.null_future_dates(F.col("bdate"), run_ts.date()).alias("bdate"),
-        rules.decode(F.col("gen"), rules.ERP_GENDER, rules.UNKNOWN, rules.lower_trim).alias("gen"),
-        _stamp(run_ts),
-    )
+    return bronze.sparkSession.sql(
+        f"""SELECT {rules.strip_id_prefix('cid')} AS cid,
+              {rules.null_future_dates('bdate', run_ts.date())} AS bdate,
+              {rules.decode('gen', rules.ERP_GENDER, rules.UNKNOWN, rules.lower_trim)} AS gen,
+              {stamp(run_ts)} AS dwh_create_date
+            FROM {{bronze}}""", bronze=bronze)
 
 
 def silver_erp_loc_a101(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Remove hyphens from customer ids and standardise country codes to names."""
-    return bronze.select(
-        rules.strip_id_separators(F.col("cid")).alias("cid"),
-        rules.standardize_country(F.col("cntry")).alias("cntry"),
-        _stamp(run_ts),
-    )
+    return bronze.sparkSession.sql(
+        f"""SELECT {rules.strip_id_separators('cid')} AS cid,
+              {rules.standardize_country('cntry')} AS cntry,
+              {stamp(run_ts)} AS dwh_create_date
+            FROM {{bronze}}""", bronze=bronze)
 
 
 def silver_erp_cat_g1v2(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Categories copied unchanged, plus the load time."""
-    return bronze.select("id", "cat", "subcat", "maintenance", _stamp(run_ts))
+    return bronze.sparkSession.sql(
+        f"SELECT id, cat, subcat, maintenance, {stamp(run_ts)} AS dwh_create_date FROM {{bronze}}",
+        bronze=bronze)
 
 
 TRANSFORMS = {
@@ -125,10 +127,10 @@ TRANSFORMS = {
 
 def build_silver(bronze: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
     """All six silver tables from the six bronze tables."""
-    out = {name: fn(bronze[name], run_ts) for name, fn in TRANSFORMS.items()}
-    for name, df in out.items():
-        assert [f.name for f in df.schema.fields] == SILVER[name].names, name
-    return out
+    return {name: fn(bronze[name], run_ts) for name, fn in TRANSFORMS.items()}
+
+
+SILVER_SCHEMAS = SILVER
 
 
 # DuckDB SQL stating the silver rules over the raw tables (registered under
