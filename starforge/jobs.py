@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import gold, marts, silver
+from starforge.plans import customers, gold, marts, quality, reports, silver
 from starforge.sources.tables import read_raw_tables
 
 
@@ -118,3 +118,157 @@ def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return marts.sales_by_category(star.silver("crm_sales_details"), star.silver("crm_prd_info"),
                                    star.silver("erp_cat_g1v2"))
+
+
+# -- reports -------------------------------------------------------------------
+
+def monthly_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_sales_by_country(Star(spark, root).sales_flat)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_lifetime_value(Star(spark, root).fact_sales)
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_products_per_category(Star(spark, root).sales_flat)
+
+
+def top_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_customers_per_country(Star(spark, root).sales_flat)
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_totals(Star(spark, root).silver("crm_sales_details"))
+
+
+def shipping_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shipping_lead_times(Star(spark, root).silver("crm_sales_details"))
+
+
+def category_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_running_totals(Star(spark, root).sales_flat)
+
+
+def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.yearly_category_growth(Star(spark, root).sales_flat)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cohort_retention(Star(spark, root).fact_sales)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeat_purchase_rate(Star(spark, root).fact_sales)
+
+
+def sales_with_version_asof(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return reports.sales_with_version_asof(star.silver("crm_sales_details"), star.silver("crm_prd_info"))
+
+
+def sales_by_age_band_gender(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sales_by_age_band_gender(Star(spark, root).sales_flat)
+
+
+def new_customers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_customers_per_month(Star(spark, root).silver("crm_cust_info"))
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_pairs(Star(spark, root).raw["crm_sales_details"])
+
+
+def order_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_size_histogram(Star(spark, root).silver("crm_sales_details"))
+
+
+def revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_pareto(Star(spark, root).fact_sales)
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rfm_scores(Star(spark, root).fact_sales)
+
+
+def inter_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.inter_purchase_intervals(Star(spark, root).silver("crm_sales_details"))
+
+
+def product_line_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_line_mix(Star(spark, root).sales_flat)
+
+
+def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unit_price_history(Star(spark, root).silver("crm_sales_details"))
+
+
+def first_purchase_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.first_purchase_category(Star(spark, root).sales_flat)
+
+
+def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_active_customers(Star(spark, root).silver("crm_sales_details"))
+
+
+def late_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_delivery_by_category(Star(spark, root).sales_flat)
+
+
+def product_margin(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_margin(Star(spark, root).sales_flat)
+
+
+# -- data quality and customer history -------------------------------------------
+
+def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    products = gold.product_rows(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2"))
+    customers = gold.customer_rows(star.silver("crm_cust_info"), star.silver("erp_cust_az12"),
+                                   star.silver("erp_loc_a101"))
+    return quality.orphan_sales(star.silver("crm_sales_details"), products, customers)
+
+
+def duplicate_customer_matches(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return quality.duplicate_customer_matches(star.silver("crm_cust_info"), star.silver("erp_cust_az12"),
+                                              star.silver("erp_loc_a101"))
+
+
+def customer_match_rates(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return quality.customer_match_rates(star.silver("crm_cust_info"), star.silver("erp_cust_az12"),
+                                        star.silver("erp_loc_a101"))
+
+
+def category_coverage(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return quality.category_coverage(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2"))
+
+
+def product_version_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.product_version_anomalies(Star(spark, root).silver("crm_prd_info"))
+
+
+def sales_repair_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_repair_report(Star(spark, root).raw["crm_sales_details"])
+
+
+def invalid_date_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_date_report(Star(spark, root).raw["crm_sales_details"])
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(Star(spark, root).raw)
+
+
+def duplicate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_sales_lines(Star(spark, root).raw["crm_sales_details"])
+
+
+def latest_customer_record(spark: SparkSession, root: str) -> DataFrame:
+    return customers.latest_customer_record(Star(spark, root).raw["crm_cust_info"])
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_history(Star(spark, root).raw["crm_cust_info"])

@@ -64,3 +64,44 @@ def number_rows(df: DataFrame, key_name: str, ascending: Sequence[str],
         f"""SELECT CAST(element_at({offset_array}, CAST(_part AS INT) + 1) + _pos + 1 AS BIGINT)
               AS `{key_name}`, {cols} FROM {{pinned}}""", pinned=pinned)
     return Numbered(numbered, total)
+
+
+def rank_with_running_sum(df: DataFrame, rank_name: str, ascending: Sequence[str],
+                          measure: str, running_name: str) -> tuple[DataFrame, int, int | float]:
+    """Rows ranked 1..N in ``ascending`` order plus the running sum of ``measure`` up to each row.
+
+    Same layout as :func:`number_rows`: range partitions pinned by a checkpoint,
+    per-partition counts and sums collected (one pair per partition), and a
+    running sum within each partition by a window over that partition alone.
+    Returns the ranked rows, N and the grand total of ``measure``.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    mask = (1 << _POSITION_BITS) - 1
+    pinned = spark.sql(
+        f"""SELECT {cols},
+              shiftright(_id, {_POSITION_BITS}) AS _part, _id & {mask} AS _pos
+            FROM (SELECT *, monotonically_increasing_id() AS _id FROM (
+                    SELECT /*+ REPARTITION_BY_RANGE({n}, _order) */ *, struct({', '.join(ascending)}) AS _order
+                    FROM {{df}} SORT BY _order))""", df=df).checkpoint(eager=True)
+    stats = {r[0]: (r[1], r[2] or 0) for r in spark.sql(
+        f"SELECT _part, count(1), sum({measure}) FROM {{pinned}} GROUP BY _part", pinned=pinned).collect()}
+    row_offsets, sum_offsets, rows, total = [], [], 0, 0
+    for part in range(max(stats, default=-1) + 1):
+        row_offsets.append(rows)
+        sum_offsets.append(total)
+        cnt, s = stats.get(part, (0, 0))
+        rows, total = rows + cnt, total + s
+    as_array = lambda xs: "array(" + ", ".join(repr(x) if isinstance(x, float) else f"{x}L" for x in xs) + ")" \
+        if xs else "array(0L)"
+    ranked = spark.sql(
+        f"""SELECT CAST(element_at({as_array(row_offsets)}, CAST(_part AS INT) + 1) + _pos + 1 AS BIGINT)
+                AS `{rank_name}`,
+              element_at({as_array(sum_offsets)}, CAST(_part AS INT) + 1)
+                + sum({measure}) OVER (PARTITION BY _part ORDER BY _pos
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS `{running_name}`,
+              {cols}
+            FROM {{pinned}}""", pinned=pinned)
+    return ranked, rows, total

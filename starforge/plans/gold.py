@@ -175,3 +175,17 @@ DIM_PRODUCTS_SQL = """
 SELECT product_key, product_id, product_number, product_name, category_id, category, subcategory,
   maintenance, cost, product_line, start_date FROM dim_products"""
 FACT_SALES_SQL = " SELECT * FROM fact_sales"
+
+
+def with_star(sql: str) -> str:
+    """Reference SQL completed with the silver and star-schema expressions it reads.
+
+    ``sql`` is a final SELECT, or further common table expressions starting
+    with a comma, or a complete statement over the raw tables (starting WITH).
+    """
+    from starforge.plans.silver import SILVER_SQL
+    body = sql.lstrip()
+    if body.upper().startswith("WITH "):
+        return body
+    star = "WITH " + SILVER_SQL + "," + GOLD_SQL
+    return star + (body if body.startswith(",") else " " + body)

@@ -26,9 +26,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -41,7 +41,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 4) if isinstance(x, float) else x)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:

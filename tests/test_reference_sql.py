@@ -7,7 +7,9 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import gold, marts, silver
+from starforge.plans import customers, gold, marts, quality, reports, silver
+from starforge.plans.gold import with_star
+from starforge.schemas import BRONZE
 from tests.conftest import data_root
 from tests.oracle import compare
 
@@ -27,6 +29,41 @@ QUERIES = {
     "sales_summary": (jobs.sales_summary, STAR + marts.SALES_SUMMARY_SQL),
     "star_integrity": (jobs.star_integrity, STAR + marts.STAR_INTEGRITY_SQL),
     "sales_by_category": (jobs.sales_by_category, STAR + marts.SALES_BY_CATEGORY_SQL),
+    "monthly_sales_by_country": (jobs.monthly_sales_by_country, with_star(reports.MONTHLY_SALES_BY_COUNTRY_SQL)),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, with_star(reports.CUSTOMER_LIFETIME_VALUE_SQL)),
+    "top_products_per_category": (jobs.top_products_per_category, with_star(reports.TOP_PRODUCTS_PER_CATEGORY_SQL)),
+    "top_customers_per_country": (jobs.top_customers_per_country, with_star(reports.TOP_CUSTOMERS_PER_COUNTRY_SQL)),
+    "order_totals": (jobs.order_totals, with_star(reports.ORDER_TOTALS_SQL)),
+    "shipping_lead_times": (jobs.shipping_lead_times, with_star(reports.SHIPPING_LEAD_TIMES_SQL)),
+    "category_running_totals": (jobs.category_running_totals, with_star(reports.CATEGORY_RUNNING_TOTALS_SQL)),
+    "yearly_category_growth": (jobs.yearly_category_growth, with_star(reports.YEARLY_CATEGORY_GROWTH_SQL)),
+    "cohort_retention": (jobs.cohort_retention, with_star(reports.COHORT_RETENTION_SQL)),
+    "repeat_purchase_rate": (jobs.repeat_purchase_rate, with_star(reports.REPEAT_PURCHASE_RATE_SQL)),
+    "sales_with_version_asof": (jobs.sales_with_version_asof, with_star(reports.SALES_WITH_VERSION_ASOF_SQL)),
+    "sales_by_age_band_gender": (jobs.sales_by_age_band_gender, with_star(reports.SALES_BY_AGE_BAND_GENDER_SQL)),
+    "new_customers_per_month": (jobs.new_customers_per_month, with_star(reports.NEW_CUSTOMERS_PER_MONTH_SQL)),
+    "product_pairs": (jobs.product_pairs, with_star(reports.PRODUCT_PAIRS_SQL)),
+    "order_size_histogram": (jobs.order_size_histogram, with_star(reports.ORDER_SIZE_HISTOGRAM_SQL)),
+    "revenue_pareto": (jobs.revenue_pareto, with_star(reports.REVENUE_PARETO_SQL)),
+    "rfm_scores": (jobs.rfm_scores, with_star(reports.RFM_SCORES_SQL)),
+    "inter_purchase_intervals": (jobs.inter_purchase_intervals, with_star(reports.INTER_PURCHASE_INTERVALS_SQL)),
+    "product_line_mix": (jobs.product_line_mix, with_star(reports.PRODUCT_LINE_MIX_SQL)),
+    "unit_price_history": (jobs.unit_price_history, with_star(reports.UNIT_PRICE_HISTORY_SQL)),
+    "first_purchase_category": (jobs.first_purchase_category, with_star(reports.FIRST_PURCHASE_CATEGORY_SQL)),
+    "monthly_active_customers": (jobs.monthly_active_customers, with_star(reports.MONTHLY_ACTIVE_CUSTOMERS_SQL)),
+    "late_delivery_by_category": (jobs.late_delivery_by_category, with_star(reports.LATE_DELIVERY_BY_CATEGORY_SQL)),
+    "product_margin": (jobs.product_margin, with_star(reports.PRODUCT_MARGIN_SQL)),
+    "orphan_sales": (jobs.orphan_sales, with_star(quality.ORPHAN_SALES_SQL)),
+    "duplicate_customer_matches": (jobs.duplicate_customer_matches, with_star(quality.DUPLICATE_CUSTOMER_MATCHES_SQL)),
+    "customer_match_rates": (jobs.customer_match_rates, with_star(quality.CUSTOMER_MATCH_RATES_SQL)),
+    "category_coverage": (jobs.category_coverage, with_star(quality.CATEGORY_COVERAGE_SQL)),
+    "product_version_anomalies": (jobs.product_version_anomalies, with_star(quality.PRODUCT_VERSION_ANOMALIES_SQL)),
+    "sales_repair_report": (jobs.sales_repair_report, with_star(quality.SALES_REPAIR_REPORT_SQL)),
+    "invalid_date_report": (jobs.invalid_date_report, with_star(quality.INVALID_DATE_REPORT_SQL)),
+    "column_profile": (jobs.column_profile, with_star(quality.column_profile_sql(BRONZE))),
+    "duplicate_sales_lines": (jobs.duplicate_sales_lines, with_star(quality.DUPLICATE_SALES_LINES_SQL)),
+    "latest_customer_record": (jobs.latest_customer_record, with_star(customers.LATEST_CUSTOMER_RECORD_SQL)),
+    "customer_history": (jobs.customer_history, with_star(customers.CUSTOMER_HISTORY_SQL)),
 }
 
 
