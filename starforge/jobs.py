@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
 from starforge.plans import customers, gold, marts, quality, reports, silver
-from starforge.sources.tables import read_raw_tables
+from starforge.sources import deliveries
+from starforge.sources.tables import read_raw_tables, read_table
 
 
 class Star:
@@ -272,3 +273,29 @@ def latest_customer_record(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_history(Star(spark, root).raw["crm_cust_info"])
+
+
+# -- delivered CSV lines -------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_lines")
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.feed_quarantine(_lines(spark, root))
+
+
+def parse_sales_feed(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.parse_feed(_lines(spark, root), "sales_details")
+
+
+def parse_customer_feed(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.parse_feed(_lines(spark, root), "cust_info")
+
+
+def parse_product_feed(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.parse_feed(_lines(spark, root), "prd_info")
+
+
+def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.feed_file_inventory(_lines(spark, root))

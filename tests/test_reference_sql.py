@@ -10,6 +10,7 @@ from starforge import jobs
 from starforge.plans import customers, gold, marts, quality, reports, silver
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
+from starforge.sources import deliveries
 from tests.conftest import data_root
 from tests.oracle import compare
 
@@ -64,6 +65,11 @@ QUERIES = {
     "duplicate_sales_lines": (jobs.duplicate_sales_lines, with_star(quality.DUPLICATE_SALES_LINES_SQL)),
     "latest_customer_record": (jobs.latest_customer_record, with_star(customers.LATEST_CUSTOMER_RECORD_SQL)),
     "customer_history": (jobs.customer_history, with_star(customers.CUSTOMER_HISTORY_SQL)),
+    "feed_quarantine": (jobs.feed_quarantine, deliveries.FEED_QUARANTINE_SQL),
+    "parse_sales_feed": (jobs.parse_sales_feed, deliveries.parse_feed_sql('sales_details')),
+    "parse_customer_feed": (jobs.parse_customer_feed, deliveries.parse_feed_sql('cust_info')),
+    "parse_product_feed": (jobs.parse_product_feed, deliveries.parse_feed_sql('prd_info')),
+    "feed_file_inventory": (jobs.feed_file_inventory, deliveries.FEED_FILE_INVENTORY_SQL),
 }
 
 
