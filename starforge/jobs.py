@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import customers, gold, marts, quality, reports, silver
+from starforge.plans import customers, gold, marts, merges, quality, reports, silver
+from starforge.session import scratch_dir
 from starforge.sources import deliveries
 from starforge.sources.tables import read_raw_tables, read_table
 
@@ -299,3 +300,35 @@ def parse_product_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.feed_file_inventory(_lines(spark, root))
+
+
+# -- merges of delivered records -------------------------------------------------
+
+def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    return merges.customer_upsert_merge(read_table(spark, root, "crm_cust_info"), _lines(spark, root))
+
+
+def product_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    return merges.product_history_merge(read_table(spark, root, "crm_prd_info"), _lines(spark, root))
+
+
+def customer_change_report(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_table(spark, root, "crm_cust_info")
+    before = silver.silver_crm_cust_info(raw)
+    after = merges.customer_upsert_merge(raw, _lines(spark, root))
+    return merges.customer_change_report(before, after)
+
+
+def persistent_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_table(spark, root, "crm_cust_info")
+    merged = merges.customer_upsert_merge(raw, _lines(spark, root))
+    return merges.persistent_surrogate_keys(raw, merged, scratch_dir(spark, "customer-keys"))
+
+
+def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    appender = merges.FactAppender(spark, scratch_dir(spark, "fact-sales"))
+    appender.write_initial(star.fact_sales)
+    delivered = deliveries.parse_feed(deliveries.first_deliveries(_lines(spark, root)), "sales_details")
+    appender.append(delivered, star.dim_products, star.dim_customers)
+    return appender.read()

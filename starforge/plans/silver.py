@@ -135,9 +135,10 @@ SILVER_SCHEMAS = SILVER
 
 # DuckDB SQL stating the silver rules over the raw tables (registered under
 # their own names), with run_ts 2026-01-01.  Reports compose their reference
-# SQL from these common table expressions.
-SILVER_SQL = r"""
-s_cust AS (
+# SQL from these common table expressions; {src} is the raw input.
+SILVER_CTE_TEMPLATES = {
+    "crm_cust_info": r"""
+{name} AS (
   SELECT cst_id, cst_key,
     trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
     CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Maried' ELSE 'n\a' END AS cst_marital_status,
@@ -147,9 +148,10 @@ s_cust AS (
     SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
       cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
       cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL) t
-  WHERE rn = 1),
-s_sales AS (
+    FROM {src} WHERE cst_id IS NOT NULL) t
+  WHERE rn = 1)""",
+    "crm_sales_details": r"""
+{name} AS (
   SELECT sls_ord_num, sls_prd_key, sls_cust_id,
     CASE WHEN sls_order_dt IS NULL OR sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
          ELSE CAST(strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
@@ -164,8 +166,9 @@ s_sales AS (
            THEN CAST(trunc(CAST(sls_sales AS DOUBLE) / nullif(sls_quantity, 0)) AS INTEGER)
          WHEN sls_price < 0 THEN abs(sls_price) ELSE sls_price END AS sls_price,
     TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details),
-s_prd AS (
+  FROM {src})""",
+    "crm_prd_info": r"""
+{name} AS (
   SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
     substr(prd_key, 7) AS prd_key, prd_nm, coalesce(prd_cost, 0) AS prd_cost,
     CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Raod'
@@ -177,26 +180,44 @@ s_prd AS (
     SELECT *, lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST,
       prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST,
       prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST) AS next_start
-    FROM crm_prd_info) t),
-s_demo AS (
+    FROM {src}) t)""",
+    "erp_cust_az12": r"""
+{name} AS (
   SELECT CASE WHEN upper(substr(cid, 1, 3)) = 'NAS' THEN substr(cid, 4) ELSE cid END AS cid,
     CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
     CASE WHEN lower(trim(gen, ' ')) IN ('f', 'female') THEN 'Female'
          WHEN lower(trim(gen, ' ')) IN ('m', 'male') THEN 'Male' ELSE 'n/a' END AS gen,
     TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12),
-s_loc AS (
+  FROM {src})""",
+    "erp_loc_a101": r"""
+{name} AS (
   SELECT replace(cid, '-', '') AS cid,
     CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
          WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
          WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
          ELSE trim(cntry, ' ') END AS cntry,
     TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101),
-s_cat AS (
+  FROM {src})""",
+    "erp_cat_g1v2": r"""
+{name} AS (
   SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cat_g1v2)
-"""
+  FROM {src})""",
+}
+
+
+def silver_cte(table: str, source: str | None = None, name: str | None = None) -> str:
+    """The reference SQL common table expression of one silver table."""
+    default = {"crm_cust_info": "s_cust", "crm_sales_details": "s_sales", "crm_prd_info": "s_prd",
+               "erp_cust_az12": "s_demo", "erp_loc_a101": "s_loc", "erp_cat_g1v2": "s_cat"}[table]
+    return SILVER_CTE_TEMPLATES[table].replace("{src}", source or table).replace("{name}", name or default)
+
+
+def silver_sql_over(**sources: str) -> str:
+    """All six silver expressions, reading each raw table from ``sources`` when given."""
+    return ",\n".join(silver_cte(t, sources.get(t)) for t in SILVER_CTE_TEMPLATES) + "\n"
+
+
+SILVER_SQL = silver_sql_over()
 
 SILVER_CRM_CUST_INFO_SQL = "WITH " + SILVER_SQL + "SELECT * FROM s_cust"
 SILVER_CRM_SALES_DETAILS_SQL = "WITH " + SILVER_SQL + "SELECT * FROM s_sales"

@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import customers, gold, marts, quality, reports, silver
+from starforge.plans import customers, gold, marts, merges, quality, reports, silver
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
@@ -70,6 +70,11 @@ QUERIES = {
     "parse_customer_feed": (jobs.parse_customer_feed, deliveries.parse_feed_sql('cust_info')),
     "parse_product_feed": (jobs.parse_product_feed, deliveries.parse_feed_sql('prd_info')),
     "feed_file_inventory": (jobs.feed_file_inventory, deliveries.FEED_FILE_INVENTORY_SQL),
+    "customer_upsert_merge": (jobs.customer_upsert_merge, merges.CUSTOMER_UPSERT_MERGE_SQL),
+    "product_history_merge": (jobs.product_history_merge, merges.PRODUCT_HISTORY_MERGE_SQL),
+    "customer_change_report": (jobs.customer_change_report, merges.CUSTOMER_CHANGE_REPORT_SQL),
+    "persistent_surrogate_keys": (jobs.persistent_surrogate_keys, merges.PERSISTENT_SURROGATE_KEYS_SQL),
+    "incremental_fact_refresh": (jobs.incremental_fact_refresh, merges.incremental_fact_refresh_sql()),
 }
 
 
