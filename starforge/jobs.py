@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import customers, gold, marts, merges, quality, reports, silver
+from starforge.plans import customers, gold, layers, marts, merges, partitioned, quality, reports, silver
+from starforge.sources.storage import VersionedTable
 from starforge.session import scratch_dir
 from starforge.sources import deliveries
 from starforge.sources.tables import read_raw_tables, read_table
@@ -332,3 +333,26 @@ def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     delivered = deliveries.parse_feed(deliveries.first_deliveries(_lines(spark, root)), "sales_details")
     appender.append(delivered, star.dim_products, star.dim_customers)
     return appender.read()
+
+
+# -- layer jobs over the typed tables ------------------------------------------------
+
+def load_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the silver layer from the typed tables (taken as bronze); rows per table."""
+    house = layers.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    counts = house.load_silver(layers.new_run_id(), bronze=read_raw_tables(spark, root))
+    return layers.counts_frame(spark, counts, ("table_name",))
+
+
+def publish_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star schema from silver built over the typed tables; rows per object."""
+    house = layers.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    counts = house.publish_gold(layers.new_run_id(), silver_tables=silver.build_silver(read_raw_tables(spark, root)))
+    return layers.counts_frame(spark, counts, ("name",))
+
+
+def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact partitioned by order year and report rows per stored partition."""
+    table = VersionedTable(spark, scratch_dir(spark, "fact-by-year"))
+    table.write(partitioned.with_order_year(Star(spark, root).fact_sales), partition_by=["order_year"])
+    return partitioned.rows_per_partition(table.read())

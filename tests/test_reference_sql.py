@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import customers, gold, marts, merges, quality, reports, silver
+from starforge.plans import customers, gold, layers, marts, merges, partitioned, quality, reports, silver
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
@@ -75,6 +75,9 @@ QUERIES = {
     "customer_change_report": (jobs.customer_change_report, merges.CUSTOMER_CHANGE_REPORT_SQL),
     "persistent_surrogate_keys": (jobs.persistent_surrogate_keys, merges.PERSISTENT_SURROGATE_KEYS_SQL),
     "incremental_fact_refresh": (jobs.incremental_fact_refresh, merges.incremental_fact_refresh_sql()),
+    "load_silver": (jobs.load_silver, with_star(layers.LOAD_SILVER_SQL)),
+    "publish_gold": (jobs.publish_gold, with_star(layers.PUBLISH_GOLD_SQL)),
+    "partitioned_fact_write": (jobs.partitioned_fact_write, with_star(partitioned.PARTITIONED_FACT_WRITE_SQL)),
 }
 
 
