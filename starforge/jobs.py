@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import customers, gold, layers, marts, merges, partitioned, quality, reports, silver
+from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
+                             reports, silver)
 from starforge.sources.storage import VersionedTable
 from starforge.session import scratch_dir
 from starforge.sources import deliveries
@@ -356,3 +357,40 @@ def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
     table = VersionedTable(spark, scratch_dir(spark, "fact-by-year"))
     table.write(partitioned.with_order_year(Star(spark, root).fact_sales), partition_by=["order_year"])
     return partitioned.rows_per_partition(table.read())
+
+
+# -- approximate aggregates and identity clusters ------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(Star(spark, root).silver("crm_sales_details"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Star(spark, root).sales_flat)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(read_table(spark, root, "crm_sales_details"))
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_identity_clusters(read_table(spark, root, "crm_cust_info"))
+
+
+# -- models ------------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments_kmeans(Star(spark, root).fact_sales)
+
+
+def gender_imputation(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return models.gender_imputation(star.silver("crm_cust_info"), star.dim_customers.df)
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.sales_forecast(Star(spark, root).sales_flat)
+
+
+def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_propensity(Star(spark, root).sales_flat)
