@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
+from starforge.schemas import BRONZE
 from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
                              reports, silver)
 from starforge.sources.storage import VersionedTable
@@ -18,6 +19,25 @@ from starforge.sources import deliveries
 from starforge.sources.tables import read_raw_tables, read_table
 
 
+class RawTables:
+    """The raw tables of a ``Star``, each read only when first used."""
+
+    def __init__(self, star: "Star"):
+        self._star = star
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._star._get(f"raw.{name}", lambda: read_table(self._star.spark, self._star.root, name))
+
+    def keys(self):
+        return list(BRONZE)
+
+    def items(self):
+        return [(name, self[name]) for name in BRONZE]
+
+    def values(self):
+        return [self[name] for name in BRONZE]
+
+
 class Star:
     """Silver tables and the star schema of one run over the raw tables in ``root``.
 
@@ -35,10 +55,8 @@ class Star:
         return self._cache[name]
 
     @property
-    def raw(self) -> dict[str, DataFrame]:
-        if "_raw" not in self.__dict__:
-            self._raw = read_raw_tables(self.spark, self.root)
-        return self._raw
+    def raw(self) -> "RawTables":
+        return RawTables(self)
 
     def silver(self, name: str) -> DataFrame:
         return self._get(f"silver.{name}", lambda: silver.TRANSFORMS[name](self.raw[name], self.run_ts))

@@ -18,10 +18,37 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Inputs at least this large are spread over all task slots when their files
+# split into fewer scan tasks than there are slots.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread_input(df: DataFrame, path: str) -> DataFrame:
+    """Spread a large input whose files split into fewer scan tasks than there are slots.
+
+    A big table normally arrives as many files and splits into many scan tasks
+    on its own; an input stored as a few unsplittable files (one Parquet row
+    group, say) would otherwise run every following narrow stage - cleansing,
+    broadcast lookups, partial aggregates - in a handful of tasks.  Small
+    inputs are left alone: a shuffle costs them more than it saves.  Spark
+    makes round-robin repartitioning deterministic (rows are sorted locally
+    first), so a retried task gets the same rows.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(hadoop_path).getLength()
+    min_bytes = int(spark.conf.get("starforge.spread.minBytes", str(SPREAD_MIN_BYTES)))
+    return df.repartition(slots) if size >= min_bytes else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the six typed CRM/ERP tables (or ``feed_lines``) with its declared schema."""
     schema = FEED_LINES if name == "feed_lines" else BRONZE[name]
-    return conform(spark.read.parquet(table_path(root, name)), schema)
+    path = table_path(root, name)
+    return spread_input(conform(spark.read.parquet(path), schema), path)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
