@@ -12,7 +12,7 @@ from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
 from tests.conftest import data_root
-from tests.oracle import compare
+from tests.sql_compare import compare
 
 STAR = "WITH " + silver.SILVER_SQL + "," + gold.GOLD_SQL
 
