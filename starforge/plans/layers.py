@@ -58,6 +58,23 @@ class Warehouse:
             raise FileNotFoundError(f"no published {layer} run in {self.root}")
         return self.spark.read.parquet(self.table_path(run_id, layer, table))
 
+    def register_views(self, layers: tuple[str, ...] = LAYERS) -> list[str]:
+        """Session views over the published tables, named ``<layer>_<table>``; returns the names.
+
+        A view points at one run's files, so re-registering after a refresh
+        switches readers to the new run atomically per view.
+        """
+        names = []
+        for layer in layers:
+            run_id = self.published_run(layer)
+            if run_id is None:
+                continue
+            for table in (GOLD_OBJECTS if layer == "gold" else BRONZE_TABLES):
+                name = f"{layer}_{table}"
+                self.spark.read.parquet(self.table_path(run_id, layer, table)).createOrReplaceTempView(name)
+                names.append(name)
+        return names
+
     def _committed(self, path: str) -> bool:
         table = VersionedTable(self.spark, path)
         return table._fs.exists(table._Path(path + "/_SUCCESS"))
