@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.ordinal import Numbered
@@ -71,15 +73,30 @@ class Star:
         return self._get("dim_products", lambda: gold.gold_dim_products(
             self.silver("crm_prd_info"), self.silver("erp_cat_g1v2")))
 
+    def dimensions(self) -> tuple[Numbered, Numbered]:
+        """Both dimensions, numbered concurrently when neither is built yet.
+
+        Their numbering jobs are independent and small, so running them side by
+        side from two threads lets Spark schedule both at once.
+        """
+        if "dim_products" not in self._cache and "dim_customers" not in self._cache:
+            for name in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info", "erp_cat_g1v2"):
+                self.silver(name)
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                products = pool.submit(lambda: self.dim_products)
+                customers = pool.submit(lambda: self.dim_customers)
+                products.result(), customers.result()
+        return self.dim_products, self.dim_customers
+
     @property
     def fact_sales(self) -> DataFrame:
         return self._get("fact_sales", lambda: gold.gold_fact_sales(
-            self.silver("crm_sales_details"), self.dim_products, self.dim_customers))
+            self.silver("crm_sales_details"), *self.dimensions()))
 
     @property
     def sales_flat(self) -> DataFrame:
         return self._get("sales_flat", lambda: marts.sales_flat(
-            self.silver("crm_sales_details"), self.dim_products, self.dim_customers))
+            self.silver("crm_sales_details"), *self.dimensions()))
 
 
 # -- silver ------------------------------------------------------------------
