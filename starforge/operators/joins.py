@@ -1,9 +1,8 @@
-"""Lookups against dimension-sized tables, broadcast only behind a size check."""
+"""The row limit under which a lookup table is broadcast to every executor."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest number of rows broadcast to every executor by a lookup; beyond it the
 # join is a shuffled sort-merge join and AQE splits skewed partitions.
@@ -13,14 +12,3 @@ _CONF = "starforge.broadcast.maxRows"
 
 def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is an action, so call this on small, already materialised or
-    cheaply computed tables (dimensions after their checkpoint, lookup tables).
-    """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df

@@ -94,14 +94,19 @@ def rank_with_running_sum(df: DataFrame, rank_name: str, ascending: Sequence[str
         sum_offsets.append(total)
         cnt, s = stats.get(part, (0, 0))
         rows, total = rows + cnt, total + s
-    as_array = lambda xs: "array(" + ", ".join(repr(x) if isinstance(x, float) else f"{x}L" for x in xs) + ")" \
-        if xs else "array(0L)"
     ranked = spark.sql(
-        f"""SELECT CAST(element_at({as_array(row_offsets)}, CAST(_part AS INT) + 1) + _pos + 1 AS BIGINT)
+        f"""SELECT CAST(element_at({_sql_array(row_offsets)}, CAST(_part AS INT) + 1) + _pos + 1 AS BIGINT)
                 AS `{rank_name}`,
-              element_at({as_array(sum_offsets)}, CAST(_part AS INT) + 1)
+              element_at({_sql_array(sum_offsets)}, CAST(_part AS INT) + 1)
                 + sum({measure}) OVER (PARTITION BY _part ORDER BY _pos
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS `{running_name}`,
               {cols}
             FROM {{pinned}}""", pinned=pinned)
     return ranked, rows, total
+
+
+def _sql_array(values: list) -> str:
+    """A SQL array literal of per-partition numbers (one element per partition)."""
+    if not values:
+        return "array(0L)"
+    return "array(" + ", ".join(repr(v) if isinstance(v, float) else f"{v}L" for v in values) + ")"
