@@ -102,29 +102,41 @@ def ingested_sales(book: DeliveryStream) -> DataFrame:
 def start_customer_upserts(spark: SparkSession, landing: str, root: str, initial: DataFrame, once: bool = True):
     """Keep the newest record per customer up to date from delivered customer files.
 
-    The state (newest raw record per customer) is stored per batch; a batch
-    merges its records into the state of the latest earlier batch.
+    Merge on read: the starting state (newest raw record per customer) is
+    written once, and each micro-batch writes only the merged records of the
+    customers it touches, so a batch costs what it delivers, not the size of
+    the customer table.  The current table is, per customer, the record of the
+    latest batch that touched it.
     """
     book = DeliveryStream(spark, root, "cust_info")
-    start = book.path("state", -1)
-    latest_per_key(initial, "cst_id", "cst_create_date").write.mode("overwrite").parquet(start)
+    latest_per_key(initial, "cst_id", "cst_create_date").write.mode("overwrite").parquet(book.path("state", -1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = book._earlier("state", batch_id, batch.sparkSession)
-        last = previous.agg({"batch": "max"}).collect()[0][0]
-        state = previous.where(f"batch = {last}").drop("batch")
+        session = batch.sparkSession
         lines = book.new_deliveries(batch, batch_id)
         incoming = deliveries.parse_feed(lines, "cust_info").select(*BRONZE["crm_cust_info"].names)
-        book.write("state", batch_id, merge_latest_records(state, incoming))
+        touched = session.sql("""SELECT s.* FROM {s} s LEFT SEMI JOIN
+                                   (SELECT DISTINCT cst_id FROM {i} WHERE cst_id IS NOT NULL) i
+                                 ON s.cst_id = i.cst_id""",
+                              s=book._earlier("state", batch_id, session), i=incoming)
+        book.write("state", batch_id, merge_latest_records(newest_state(touched), incoming))
         book.finish(batch_id, lines)
 
     return _run(read_deliveries(spark, landing), handle, f"{root}/_checkpoint", once), book
 
 
+def newest_state(states: DataFrame) -> DataFrame:
+    """Per customer, the record written by the latest batch (a partial aggregate, no full sort)."""
+    cols = [c for c in states.columns if c != "batch"]
+    packed = ", ".join(cols)
+    picked = ", ".join(f"_r.{c} AS {c}" for c in cols)
+    return states.sparkSession.sql(
+        f"SELECT {picked} FROM (SELECT max_by(struct({packed}), batch) AS _r FROM {{s}} GROUP BY cst_id)",
+        s=states)
+
+
 def current_customers(book: DeliveryStream, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    states = book.read("state")
-    last = states.agg({"batch": "max"}).collect()[0][0]
-    return cleaned_customers(states.where(f"batch = {last}").drop("batch"), run_ts)
+    return cleaned_customers(newest_state(book.read("state")), run_ts)
 
 
 def start_daily_revenue(spark: SparkSession, landing: str, root: str, lateness_days: int = 7,
