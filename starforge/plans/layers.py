@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import gold, silver
-from starforge.schemas import AUDIT, BRONZE, BRONZE_TABLES, FEED_FILES, GOLD_OBJECTS
+from starforge.schemas import AUDIT, BRONZE, BRONZE_TABLES, FEED_FILES, GOLD, GOLD_OBJECTS, SILVER
 from starforge.sources.csv_feeds import read_feed
 from starforge.sources.storage import VersionedTable
 
@@ -58,6 +58,19 @@ class Warehouse:
             raise FileNotFoundError(f"no published {layer} run in {self.root}")
         return self.spark.read.parquet(self.table_path(run_id, layer, table))
 
+    def create_empty(self, run_id: str = "empty") -> None:
+        """Create every table of every layer empty, with its declared schema, and publish them.
+
+        A new warehouse is then readable (with no rows) before its first load;
+        creating again only adds a new run, never touching earlier ones.
+        """
+        schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+        for layer in LAYERS:
+            for table, schema in schemas[layer].items():
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                    self.table_path(run_id, layer, table))
+            self.publish(layer, run_id)
+
     def register_views(self, layers: tuple[str, ...] = LAYERS) -> list[str]:
         """Session views over the published tables, named ``<layer>_<table>``; returns the names.
 

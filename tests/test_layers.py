@@ -78,3 +78,13 @@ def test_restart_with_same_run_id_keeps_committed_tables(spark):
     counts = house.refresh(source, run_id="resume")
     assert counts[("gold", "fact_sales")] == 2
     assert house.published_run("silver") == "resume"
+
+
+def test_new_warehouse_is_readable_and_empty(spark):
+    from starforge.schemas import GOLD
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    house.create_empty()
+    fact = house.read("gold", "fact_sales")
+    assert fact.count() == 0 and fact.schema.names == GOLD["fact_sales"].names
+    assert set(house.register_views()) >= {"gold_fact_sales", "silver_crm_cust_info", "bronze_erp_loc_a101"}
+    assert spark.sql("SELECT count(*) FROM gold_dim_customers").collect()[0][0] == 0
