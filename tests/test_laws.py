@@ -109,3 +109,8 @@ def test_product_pairs_brute_force_with_low_threshold(spark):
         for a, b in combinations(sorted(items), 2):
             counts[(a, b)] += 1
     assert got == {p: n for p, n in counts.items() if n >= 2}
+
+
+def test_churn_model_ranks_held_out_customers(spark):
+    flat = jobs.sales_flat(spark, data_root("sf0.01"))
+    assert models.churn_holdout_auc(flat) >= 0.55
