@@ -2,7 +2,8 @@
 
 Storage layout below a warehouse root:
 
-* ``runs/<run_id>/<layer>/<table>/`` - each run's tables, written apart;
+* ``runs/<run_id>/<layer>/<table>/attempt=<id>/`` - each run's tables, written
+  apart and once: a table's data is its committed attempt;
 * ``current/<layer>/`` - a versioned one-row pointer naming the run whose
   tables readers see; a layer is published by committing a new pointer
   version, so readers switch from one complete run to the next and never see a
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from starforge.plans import gold, silver
 from starforge.schemas import AUDIT, BRONZE, BRONZE_TABLES, FEED_FILES, GOLD, GOLD_OBJECTS, SILVER
 from starforge.sources.csv_feeds import read_feed
-from starforge.sources.storage import VersionedTable
+from starforge.sources.storage import VersionedTable, committed_attempt, write_once
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -51,12 +52,19 @@ class Warehouse:
     def publish(self, layer: str, run_id: str) -> None:
         self._pointer(layer).write(self.spark.createDataFrame([(run_id,)], "run_id string"))
 
+    def table_data(self, run_id: str, layer: str, table: str) -> str:
+        """The committed data folder of one table of a run."""
+        found = committed_attempt(self.spark, self.table_path(run_id, layer, table))
+        if found is None:
+            raise FileNotFoundError(f"{layer}.{table} of run {run_id} is not complete")
+        return found
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A table of the published run of ``layer``."""
         run_id = self.published_run(layer)
         if run_id is None:
             raise FileNotFoundError(f"no published {layer} run in {self.root}")
-        return self.spark.read.parquet(self.table_path(run_id, layer, table))
+        return self.spark.read.parquet(self.table_data(run_id, layer, table))
 
     def create_empty(self, run_id: str = "empty") -> None:
         """Create every table of every layer empty, with its declared schema, and publish them.
@@ -67,8 +75,7 @@ class Warehouse:
         schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
         for layer in LAYERS:
             for table, schema in schemas[layer].items():
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                    self.table_path(run_id, layer, table))
+                write_once(self.spark.createDataFrame([], schema), self.table_path(run_id, layer, table))
             self.publish(layer, run_id)
 
     def register_views(self, layers: tuple[str, ...] = LAYERS) -> list[str]:
@@ -84,14 +91,10 @@ class Warehouse:
                 continue
             for table in (GOLD_OBJECTS if layer == "gold" else BRONZE_TABLES):
                 name = f"{layer}_{table}"
-                self.spark.read.parquet(self.table_path(run_id, layer, table)).createOrReplaceTempView(name)
+                self.spark.read.parquet(self.table_data(run_id, layer, table)).createOrReplaceTempView(name)
                 names.append(name)
         return names
 
-    def _committed(self, path: str) -> bool:
-        table = VersionedTable(self.spark, path)
-        return table._fs.exists(table._Path(path + "/_SUCCESS"))
-
     # -- audit -------------------------------------------------------------------
 
     def audit(self) -> DataFrame:
@@ -107,11 +110,12 @@ class Warehouse:
         path = self.table_path(run_id, layer, table)
         started = time.monotonic()
         try:
-            if self._committed(path):
-                rows = self.spark.read.parquet(path).count()
+            existing = committed_attempt(self.spark, path)
+            if existing:
+                rows = self.spark.read.parquet(existing).count()
             else:
                 obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+                write_once(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
                 rows = obs.get["rows"]
         except Exception as err:
             self._record([(run_id, layer, table, None, time.monotonic() - started, "failed",
@@ -149,7 +153,7 @@ class Warehouse:
         """Six silver tables of run ``run_id`` from bronze (given frames, a run, or the published one)."""
         if bronze is None:
             source = bronze_run or self.published_run("bronze")
-            bronze = {t: self.spark.read.parquet(self.table_path(source, "bronze", t)) for t in BRONZE_TABLES}
+            bronze = {t: self.spark.read.parquet(self.table_data(source, "bronze", t)) for t in BRONZE_TABLES}
         frames = {t: (lambda t=t: silver.TRANSFORMS[t](bronze[t], run_ts)) for t in BRONZE_TABLES}
         return self._load_layer(run_id, "silver", frames, publish)
 
@@ -162,7 +166,7 @@ class Warehouse:
         """
         if silver_tables is None:
             source = silver_run or self.published_run("silver")
-            silver_tables = {t: self.spark.read.parquet(self.table_path(source, "silver", t))
+            silver_tables = {t: self.spark.read.parquet(self.table_data(source, "silver", t))
                              for t in BRONZE_TABLES}
         dims: dict[str, gold.Numbered] = {}
 
@@ -179,7 +183,7 @@ class Warehouse:
         def fact_sales():
             written = {}
             for name in ("dim_products", "dim_customers"):
-                df = self.spark.read.parquet(self.table_path(run_id, "gold", name))
+                df = self.spark.read.parquet(self.table_data(run_id, "gold", name))
                 rows = dims[name].rows if name in dims else df.count()
                 written[name] = gold.Numbered(df, rows)
             return gold.gold_fact_sales(silver_tables["crm_sales_details"], written["dim_products"],

@@ -9,6 +9,8 @@ writes the next version.  Nothing is ever deleted here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -59,3 +61,56 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
         return version
+
+
+# -- write-once tables ----------------------------------------------------------------------
+#
+# A write-once table is a folder whose data lives in one committed attempt
+# (``attempt=<id>/`` with Spark's ``_SUCCESS`` marker).  Writing when a committed
+# attempt exists does nothing, so a replayed or resumed step is idempotent; an
+# attempt that failed part way stays uncommitted and is ignored by readers.
+# Nothing is overwritten or deleted.
+
+def _hadoop(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt folder of a write-once table, or None."""
+    root, fs = _hadoop(spark, path)
+    if not fs.exists(root):
+        return None
+    done = sorted(s.getPath().toString() for s in fs.listStatus(root)
+                  if s.isDirectory() and s.getPath().getName().startswith("attempt=")
+                  and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    return done[0] if done else None
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the table at ``path`` unless a committed attempt exists; returns its folder."""
+    existing = committed_attempt(df.sparkSession, path)
+    if existing:
+        return existing
+    target = f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed batches of a batch-keyed folder (``batch=<n>/attempt=<id>/``), with ``batch``."""
+    root, fs = _hadoop(spark, path)
+    if not fs.exists(root):
+        return None
+    folders = []
+    for s in fs.listStatus(root):
+        if s.isDirectory() and s.getPath().getName().startswith("batch="):
+            found = committed_attempt(spark, s.getPath().toString())
+            if found:
+                folders.append(found)
+    if not folders:
+        return None
+    return spark.read.option("basePath", path.rstrip("/")).parquet(*folders).drop("attempt")

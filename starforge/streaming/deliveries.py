@@ -3,9 +3,9 @@
 The source is a landing folder of delivered lines (the ``feed_lines`` layout:
 file name, line number, text, arrival time), read with ``readStream`` so Spark
 tracks which files were consumed in the query's checkpoint.  Each micro-batch
-is handled by ``foreachBatch`` with writes named after the batch id: a batch
-replayed after a stop overwrites exactly what it wrote before, so a restart
-neither loses nor repeats a delivery.  A small log of consumed deliveries makes
+is handled by ``foreachBatch`` with write-once outputs named after the batch
+id: a batch replayed after a stop finds what it already committed and adds
+nothing, so a restart neither loses nor repeats a delivery.  A small log of consumed deliveries makes
 later deliveries of an already ingested file name add nothing.
 """
 
@@ -22,6 +22,7 @@ from starforge.plans.merges import cleaned_customers, merge_latest_records
 from starforge.plans.silver import DEFAULT_RUN_TS
 from starforge.schemas import BRONZE, FEED_LINES
 from starforge.sources import deliveries
+from starforge.sources.storage import read_batches, write_once
 
 
 def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -40,16 +41,10 @@ class DeliveryStream:
         base = f"{self.root}/{name}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
-
     def _earlier(self, name: str, batch_id: int, session: SparkSession | None = None) -> DataFrame | None:
         """What batches before ``batch_id`` wrote under ``name`` (a replayed batch ignores its own)."""
-        if not self._exists(self.path(name)):
-            return None
-        return (session or self.spark).read.parquet(self.path(name)).where(f"batch < {int(batch_id)}")
+        written = read_batches(session or self.spark, self.path(name))
+        return None if written is None else written.where(f"batch < {int(batch_id)}")
 
     def new_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Lines of this feed from deliveries of file names not ingested by earlier batches,
@@ -65,7 +60,8 @@ class DeliveryStream:
         return lines
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        """Write a batch's output once; a replayed batch finds it committed and adds nothing."""
+        write_once(df, self.path(name, batch_id))
 
     def finish(self, batch_id: int, lines: DataFrame) -> None:
         """Quarantine the batch's rejected lines and log its deliveries as ingested."""
@@ -73,7 +69,7 @@ class DeliveryStream:
         self.write("ingested", batch_id, lines.selectExpr("file_name", "received_at").distinct())
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_batches(self.spark, self.path(name))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool):
@@ -109,7 +105,7 @@ def start_customer_upserts(spark: SparkSession, landing: str, root: str, initial
     latest batch that touched it.
     """
     book = DeliveryStream(spark, root, "cust_info")
-    latest_per_key(initial, "cst_id", "cst_create_date").write.mode("overwrite").parquet(book.path("state", -1))
+    write_once(latest_per_key(initial, "cst_id", "cst_create_date"), book.path("state", -1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
