@@ -7,7 +7,8 @@ of the forest, read from left to right).  Next to a document stand those that
 share the longest prefix of its key, so a sparse region is compared at a short
 common prefix and a crowded one only at the long prefixes of its closest
 neighbours: the number of candidates stays in proportion to the documents.
-Candidates are confirmed on their full sets.
+Candidates are confirmed on their full sets, closest neighbours first; the others
+only where that has not yet put both documents into one group.
 
 In a large family, copies of one original may be similar to it but hardly to one
 another.  A candidate that fails is therefore compared with the centre of its
@@ -105,10 +106,11 @@ def _neighbours(batches):
             shared = np.cumprod(key[step:] == key[:-step], axis=1, dtype=np.int8).sum(axis=1)
             differ = np.bitwise_count(bits[step:] ^ bits[:-step]).sum(axis=1)
             hit = (shared >= LEAST_PREFIX) & (differ <= MOST_BITS) & (tree[step:] == tree[:-step])
-            found.append(np.stack([doc[step:][hit], doc[:-step][hit]]))
+            a, b = np.sort([doc[step:][hit], doc[:-step][hit]], axis=0)
+            found.append(np.stack([a, b, np.full(len(a), step)]))
         held = tuple(x[-NEIGHBOURS:] for x in (tree, doc, key, bits))
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1) if found else np.zeros((2, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
 
 
 def _sets(column: pa.Array) -> list[pa.Array]:
@@ -157,19 +159,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             FROM (SELECT s.doc_id, s.signature, s.bits, explode(sequence(0, {TREES - 1})) AS tree
                   FROM {{s}} s JOIN {{c}} c ON s.doc_id = c.doc_id AND s.set_id = c.set_id)""", s=signed, c=classes)
     pairs = (trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
-             .mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct())
+             .mapInArrow(_neighbours, "a long, b long, apart long").where("a <> b")
+             .groupBy("a", "b").agg({"apart": "min"}).toDF("a", "b", "apart"))
+
+    # Later comparisons are between documents of these pairs too.
+    pairs = pairs.checkpoint()
+    needed = spark.sql("""SELECT t.* FROM {t} t LEFT SEMI JOIN (SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}) p
+                          ON t.doc_id = p.doc_id""", t=texts, p=pairs)
+    sets = add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"]).checkpoint()
 
     def confirm(candidates: DataFrame) -> DataFrame:
         """The candidates with the column ``linked``, decided on the full sets of both documents."""
-        candidates = candidates.checkpoint()
-        needed = spark.sql("""SELECT t.* FROM {t} t LEFT SEMI JOIN (SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}) p
-                              ON t.doc_id = p.doc_id""", t=texts, p=candidates)
-        sets = add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"])
         both = spark.sql("""SELECT p.a, p.b, x.shingles AS x, y.shingles AS y FROM {p} p
                             JOIN {s} x ON p.a = x.doc_id JOIN {s} y ON p.b = y.doc_id""", p=candidates, s=sets)
         return both.mapInArrow(_similar(least_percent), "a long, b long, linked boolean").checkpoint()
 
-    tested = confirm(pairs)
+    tested = confirm(pairs.where("apart = 1"))
     while True:
         links = tested.where("linked").select("a", "b")
         groups = connected_components(links).checkpoint()
@@ -178,13 +183,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                JOIN (SELECT node, count(1) AS degree FROM (SELECT a AS node FROM {l} UNION ALL SELECT b FROM {l})
                      GROUP BY node) d ON g.node = d.node GROUP BY g.component""", g=groups, l=links)
         retry = spark.sql(
-            """WITH failed AS (SELECT t.a, t.b, coalesce(x.component, t.a) AS ca, coalesce(y.component, t.b) AS cb
-                               FROM {t} t LEFT JOIN {g} x ON t.a = x.node LEFT JOIN {g} y ON t.b = y.node
-                               WHERE NOT t.linked),
-                    apart AS (SELECT a AS node, cb AS other FROM failed WHERE ca <> cb
-                              UNION SELECT b, ca FROM failed WHERE ca <> cb)
-               SELECT DISTINCT least(n.node, c.centre) AS a, greatest(n.node, c.centre) AS b
-               FROM apart n JOIN {c} c ON n.other = c.component""", t=tested, g=groups, c=centres)
+            """WITH both AS (SELECT a, b, false AS failed FROM {p} UNION ALL SELECT a, b, true FROM {t} WHERE NOT linked),
+                    open AS (SELECT p.*, coalesce(x.component, p.a) AS ca, coalesce(y.component, p.b) AS cb
+                             FROM both p LEFT JOIN {g} x ON p.a = x.node LEFT JOIN {g} y ON p.b = y.node
+                             WHERE coalesce(x.component, p.a) <> coalesce(y.component, p.b)),
+                    centred AS (SELECT a AS node, cb AS other FROM open WHERE failed UNION SELECT b, ca FROM open WHERE failed)
+               SELECT a, b FROM open WHERE NOT failed
+               UNION SELECT least(n.node, c.centre), greatest(n.node, c.centre)
+               FROM centred n JOIN {c} c ON n.other = c.component""", p=pairs, t=tested, g=groups, c=centres)
         retry = spark.sql("SELECT r.* FROM {r} r LEFT ANTI JOIN {t} t ON r.a = t.a AND r.b = t.b", r=retry, t=tested)
         again = confirm(retry)
         if again.where("linked").isEmpty():
