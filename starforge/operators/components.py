@@ -6,8 +6,7 @@ neighbours are.  The graph shrinks towards one star per component, whatever the
 order of the ids, so a chain of a million nodes needs a few dozen rounds and not
 a million.  Each half round is a grouped minimum (combined before the shuffle)
 and one equi-join, which Spark splits when a node has very many neighbours.
-Every round is pinned by a reliable checkpoint; only a count and a checksum of
-the edges reach the driver.
+Every round is pinned by a reliable checkpoint, and no edge reaches the driver.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ def _larger_neighbours_to_minimum(edges: DataFrame) -> DataFrame:
     return edges.sparkSession.sql(
         """WITH both AS (SELECT a AS u, b AS v FROM {e} UNION ALL SELECT b, a FROM {e}),
                 least AS (SELECT u, least(u, min(v)) AS m FROM both GROUP BY u)
-           SELECT DISTINCT both.v AS a, least.m AS b FROM both JOIN least ON both.u = least.u
+           SELECT both.v AS a, least.m AS b FROM both JOIN least ON both.u = least.u
            WHERE both.v > both.u""", e=edges)
 
 
@@ -33,6 +32,13 @@ def _smaller_neighbours_to_minimum(edges: DataFrame) -> DataFrame:
              UNION ALL SELECT a, m FROM least)""", e=edges)
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either one centre or linked to a single one."""
+    return edges.sparkSession.sql(
+        """SELECT 1 FROM (SELECT a AS node, 1 AS up, 0 AS down FROM {e} UNION ALL SELECT b, 0, 1 FROM {e})
+           GROUP BY node HAVING sum(up) > 1 OR (sum(up) = 1 AND sum(down) > 0)""", e=edges).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component is its smallest reachable node.
 
@@ -45,12 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = edges.sparkSession.sql(
         f"""SELECT DISTINCT greatest(`{left}`, `{right}`) AS a, least(`{left}`, `{right}`) AS b FROM {{e}}
             WHERE `{left}` <> `{right}`""", e=edges).checkpoint()
-    before = None
-    while True:
+    while not _are_stars(stars):
         stars = _smaller_neighbours_to_minimum(_larger_neighbours_to_minimum(stars)).checkpoint()
-        after = stars.selectExpr("count(1)", "bit_xor(xxhash64(a, b))", "sum(CAST(xxhash64(b, a) AS DECIMAL(38, 0)))").first()
-        if after == before:
-            break
-        before = after
     return stars.sparkSession.sql(
         "SELECT a AS node, b AS component FROM {s} UNION ALL SELECT DISTINCT b, b FROM {s}", s=stars)
