@@ -175,9 +175,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return both.mapInArrow(_similar(least_percent), "a long, b long, linked boolean").checkpoint()
 
     tested = confirm(pairs.where("apart = 1"))
+    links = tested.where("linked").select("a", "b")
+    groups = connected_components(links).checkpoint()
     while True:
-        links = tested.where("linked").select("a", "b")
-        groups = connected_components(links).checkpoint()
         centres = spark.sql(
             """SELECT g.component, max_by(d.node, struct(d.degree, -d.node)) AS centre FROM {g} g
                JOIN (SELECT node, count(1) AS degree FROM (SELECT a AS node FROM {l} UNION ALL SELECT b FROM {l})
@@ -193,9 +193,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                FROM centred n JOIN {c} c ON n.other = c.component""", p=pairs, t=tested, g=groups, c=centres)
         retry = spark.sql("SELECT r.* FROM {r} r LEFT ANTI JOIN {t} t ON r.a = t.a AND r.b = t.b", r=retry, t=tested)
         again = confirm(retry)
-        if again.where("linked").isEmpty():
+        new = again.where("linked").select("a", "b")
+        if new.isEmpty():
             break
-        tested = tested.unionByName(again)
+        tested, links = tested.unionByName(again), links.union(new)
+        groups = connected_components(groups.union(new)).checkpoint()
     return spark.sql(
         """SELECT s.doc_id, s.n_shingles, coalesce(g.component, c.doc_id, s.doc_id) AS component_id,
                   coalesce(s.doc_id = coalesce(g.component, c.doc_id, s.doc_id), true) AS kept

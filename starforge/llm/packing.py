@@ -26,10 +26,10 @@ from starforge.session import shared_root
 LENGTH = 4096
 END_OF_TEXT = 2
 # Lengths are rounded up to multiples of this for the histogram.
-STEP = 64
+STEP = 32
 PARTS = 4
 GROUP = 50_000
-MOST_PADDING = 64
+MOST_PADDING = 128
 ROUNDS = 300
 
 PIECES = "array<struct<start: long, length: long, ids_crc32: long, cuts: array<long>>>"

@@ -20,6 +20,16 @@ def tokenizer_path(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: itself if printable, else the next from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return {b: chr(b if b in plain else next(others)) for b in range(256)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class WordTokens(dict):
     """Ids (unsigned 32-bit, little-endian) of words, filled as they are asked for.
 
@@ -31,6 +41,7 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         plain = word.lower()
@@ -39,7 +50,14 @@ class WordTokens(dict):
         elif plain != word and b"<|" not in word:
             ids = self[plain]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            text = word.decode()
+            lower = text.lower()
+            if lower.isalpha() and max(lower) < "\u0250":
+                # One run of Latin letters, which nothing but lower-casing and the model's merges can change.
+                ids = [t.id for t in self.model.tokenize(lower.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
