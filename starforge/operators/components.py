@@ -6,14 +6,14 @@ neighbours are.  The graph shrinks towards one star per component, whatever the
 order of the ids, so a chain of a million nodes needs a few dozen rounds and not
 a million.  Each half round is a grouped minimum (combined before the shuffle)
 and one equi-join, which Spark splits when a node has very many neighbours.
-Every round is pinned by a reliable checkpoint, and no edge reaches the driver.
+Every round is stored in the shared folder, and no edge reaches the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starforge.session import shared_root
+from starforge.session import pin
 
 
 def _larger_neighbours_to_minimum(edges: DataFrame) -> DataFrame:
@@ -46,12 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Self-links and links with a null end are ignored, repeated ones count once;
     a node without a link to another node is not returned.
     """
-    shared_root(edges.sparkSession)
     left, right = edges.columns
-    stars = edges.sparkSession.sql(
+    stars = pin(edges.sparkSession.sql(
         f"""SELECT DISTINCT greatest(`{left}`, `{right}`) AS a, least(`{left}`, `{right}`) AS b FROM {{e}}
-            WHERE `{left}` <> `{right}`""", e=edges).checkpoint()
+            WHERE `{left}` <> `{right}`""", e=edges), "components")
     while not _are_stars(stars):
-        stars = _smaller_neighbours_to_minimum(_larger_neighbours_to_minimum(stars)).checkpoint()
+        stars = pin(_smaller_neighbours_to_minimum(_larger_neighbours_to_minimum(stars)), "components")
     return stars.sparkSession.sql(
         "SELECT a AS node, b AS component FROM {s} UNION ALL SELECT DISTINCT b, b FROM {s}", s=stars)

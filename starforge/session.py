@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder shared by all executors below which jobs keep intermediate results.
 
-    Jobs that pin intermediate results or stage tables write below it, so what
-    they write survives the loss of any executor.  A local session without the
-    setting gets a fresh folder of its own; a cluster session without it is an
-    error, because a machine-local folder is not visible to other executors.
+    This is the session's ``spark.checkpoint.dir``, or a folder in its warehouse
+    if that is not set.  What jobs write there survives the loss of any executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-ckpt-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse.rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -35,6 +25,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def pin(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a stored table below the shared root, read back.
+
+    This cuts the lineage like a checkpoint, but Spark knows the size of what it
+    reads: it packs small results into few tasks and can broadcast them.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str | None = None, app_name: str = "starforge", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE, UTC, no UI)."""
     builder = SparkSession.builder.appName(app_name)
