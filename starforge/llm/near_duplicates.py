@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from starforge.llm.words import add_columns, blocks, byte_class, mix, split_words, text_bytes
 from starforge.operators.components import connected_components
-from starforge.session import shared_root
+from starforge.session import pin
 
 WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 SHINGLE = 5
@@ -148,10 +148,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     that id; rows with a null id are linked with nothing.
     """
     spark = docs.sparkSession
-    shared_root(spark)
     texts = docs.selectExpr(f"CAST(`{doc_id}` AS BIGINT) AS doc_id", f"`{text}` AS text")
-    signed = add_columns(texts, "text", "n_shingles long, set_id binary, signature binary, bits binary", _sign,
-                         keep=["doc_id"]).checkpoint()
+    signed = pin(add_columns(texts, "text", "n_shingles long, set_id binary, signature binary, bits binary", _sign,
+                             keep=["doc_id"]), "signatures")
     classes = spark.sql("""SELECT set_id, min(doc_id) AS doc_id FROM {s}
                            WHERE set_id IS NOT NULL AND doc_id IS NOT NULL GROUP BY set_id""", s=signed)
     trees = spark.sql(
@@ -163,20 +162,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .groupBy("a", "b").agg({"apart": "min"}).toDF("a", "b", "apart"))
 
     # Later comparisons are between documents of these pairs too.
-    pairs = pairs.checkpoint()
+    pairs = pin(pairs, "pairs")
     needed = spark.sql("""SELECT t.* FROM {t} t LEFT SEMI JOIN (SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}) p
                           ON t.doc_id = p.doc_id""", t=texts, p=pairs)
-    sets = add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"]).checkpoint()
+    sets = pin(add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"]), "shingles")
 
     def confirm(candidates: DataFrame) -> DataFrame:
         """The candidates with the column ``linked``, decided on the full sets of both documents."""
         both = spark.sql("""SELECT p.a, p.b, x.shingles AS x, y.shingles AS y FROM {p} p
                             JOIN {s} x ON p.a = x.doc_id JOIN {s} y ON p.b = y.doc_id""", p=candidates, s=sets)
-        return both.mapInArrow(_similar(least_percent), "a long, b long, linked boolean").checkpoint()
+        return pin(both.mapInArrow(_similar(least_percent), "a long, b long, linked boolean"), "links")
 
     tested = confirm(pairs.where("apart = 1"))
     links = tested.where("linked").select("a", "b")
-    groups = connected_components(links).checkpoint()
+    groups = pin(connected_components(links), "groups")
     while True:
         centres = spark.sql(
             """SELECT g.component, max_by(d.node, struct(d.degree, -d.node)) AS centre FROM {g} g
@@ -197,7 +196,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if new.isEmpty():
             break
         tested, links = tested.unionByName(again), links.union(new)
-        groups = connected_components(groups.union(new)).checkpoint()
+        groups = pin(connected_components(groups.union(new)), "groups")
     return spark.sql(
         """SELECT s.doc_id, s.n_shingles, coalesce(g.component, c.doc_id, s.doc_id) AS component_id,
                   coalesce(s.doc_id = coalesce(g.component, c.doc_id, s.doc_id), true) AS kept

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from starforge.llm.tokens import token_ids
 from starforge.llm.words import add_columns
-from starforge.session import shared_root
+from starforge.session import pin
 
 LENGTH = 4096
 END_OF_TEXT = 2
@@ -210,10 +210,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     none, are packed like others.
     """
     spark = docs.sparkSession
-    shared_root(spark)
     slim = docs.selectExpr(f"CAST(`{doc_id}` AS BIGINT) AS doc_id", f"`{text}` AS text")
-    pieces = add_columns(slim, "text", f"doc_tokens long, pieces {PIECES}", _pieces(tokenizer_path, length),
-                         keep=["doc_id"]).selectExpr("doc_id", "doc_tokens", "inline(pieces)").checkpoint()
+    pieces = pin(add_columns(slim, "text", f"doc_tokens long, pieces {PIECES}", _pieces(tokenizer_path, length),
+                         keep=["doc_id"]).selectExpr("doc_id", "doc_tokens", "inline(pieces)"), "pieces")
     groups = max(1, round(pieces.count() / group))
     dealt = pieces.selectExpr("*", f"pmod(xxhash64(doc_id, start, ids_crc32), {groups}L) AS part")
     return dealt.groupBy("part").applyInArrow(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starforge.session import shared_root
+from starforge.session import pin
 
 LEAST_SITES = 10
 SKETCH_BITS = 10
@@ -30,11 +30,11 @@ def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """
     spark = docs.sparkSession
     low, high = least_sites * (1 - MARGIN), least_sites * (1 + MARGIN)
-    spread = spark.sql(
+    spread = pin(spark.sql(
         f"""SELECT line, first_doc, hll_sketch_estimate(sites) AS sites FROM (
               SELECT xxhash64(trim(line)) AS line, hll_sketch_agg(site, {SKETCH_BITS}) AS sites, min(doc_id) AS first_doc
               FROM ({_LINES}) WHERE trim(line) <> '' AND site IS NOT NULL GROUP BY 1)
-            WHERE hll_sketch_estimate(sites) >= {low}""", docs=docs).checkpoint()
+            WHERE hll_sketch_estimate(sites) >= {low}""", docs=docs), "line-spread")
     exact = spark.sql(
         f"""SELECT line, count(1) AS sites FROM (
               SELECT DISTINCT l.line, l.site FROM (SELECT xxhash64(trim(line)) AS line, site FROM ({_LINES})
@@ -58,9 +58,8 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     are replaced.
     """
     spark = docs.sparkSession
-    shared_root(spark)
     slim = docs.selectExpr(f"`{doc_id}` AS doc_id", f"CAST(`{site}` AS STRING) AS site", f"`{text}` AS text")
-    shared = shared_lines(slim, least_sites).checkpoint()
+    shared = pin(shared_lines(slim, least_sites), "shared-lines")
     cuts = spark.sql(
         f"""SELECT l.doc_id, collect_set(l.at) AS cuts
             FROM (SELECT doc_id, at, xxhash64(trim(line)) AS line FROM ({_LINES}) WHERE trim(line) <> '') l

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starforge.operators.components import connected_components
-from starforge.session import shared_root
+from starforge.session import pin
 
 TILE = 2048
 # Products of this many 8-bit codes are exact in single precision.
@@ -98,15 +98,14 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98, tile: int = TIL
     is linked with nothing, and so is a row without an id.
     """
     spark = vectors.sparkSession
-    shared_root(spark)
     rows = spark.sql(
         """SELECT CAST(vec_id AS BIGINT) AS vec_id, label, CAST(embedding AS ARRAY<DOUBLE>) AS embedding,
              coalesce(vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> coalesce(x <> 0, false))
                       AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')),
                       false) AS usable
            FROM {v}""", v=vectors)
-    classes = spark.sql("""SELECT label, embedding, min(vec_id) AS class_id, count(1) AS copies FROM {r}
-                           WHERE usable GROUP BY label, embedding""", r=rows).checkpoint()
+    classes = pin(spark.sql("""SELECT label, embedding, min(vec_id) AS class_id, count(1) AS copies FROM {r}
+                           WHERE usable GROUP BY label, embedding""", r=rows), "classes")
     tiles = spark.sql(
         f"""WITH sized AS (SELECT label AS l, size(embedding) AS d, CAST(ceil(count(1) / {tile}) AS INT) AS tiles
                            FROM {{c}} GROUP BY label, size(embedding)),
@@ -115,8 +114,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98, tile: int = TIL
             SELECT label, d, class_id AS vec_id, copies, embedding, tile,
                    least(tile, other) AS low, greatest(tile, other) AS high
             FROM (SELECT *, explode(sequence(0, tiles - 1)) AS other FROM dealt)""", c=classes)
-    found = tiles.groupBy("label", "d", "low", "high").applyInArrow(
-        _tile_links(threshold), "vec_id long, links long, root long").checkpoint()
+    found = pin(tiles.groupBy("label", "d", "low", "high").applyInArrow(
+        _tile_links(threshold), "vec_id long, links long, root long"), "links")
     groups = connected_components(found.select("vec_id", "root"))
     return spark.sql(
         """WITH links AS (SELECT vec_id, sum(links) AS links FROM {f} GROUP BY vec_id),
