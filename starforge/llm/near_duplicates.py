@@ -31,7 +31,7 @@ SHINGLE = 5
 TREES, DEPTH = 16, 8
 HASHES = TREES * DEPTH
 LEAST_PREFIX = 2
-NEIGHBOURS = 4
+NEIGHBOURS = 3
 # Of 128 one-bit hashes, two documents of similarity 0.75 differ in 16 on average; over 34 lies 5 deviations off.
 MOST_BITS = 34
 
@@ -176,27 +176,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     tested = confirm(pairs.where("apart = 1"))
     links = tested.where("linked").select("a", "b")
     groups = pin(connected_components(links), "groups")
+    waiting = spark.sql("""SELECT a, b, false AS failed FROM {p} WHERE apart > 1
+                           UNION ALL SELECT a, b, true FROM {t} WHERE NOT linked""", p=pairs, t=tested)
     while True:
+        # Comparisons that could still join two groups.
+        waiting = pin(spark.sql(
+            """SELECT * FROM (SELECT w.a, w.b, w.failed, coalesce(x.component, w.a) AS ca, coalesce(y.component, w.b) AS cb
+                              FROM {w} w LEFT JOIN {g} x ON w.a = x.node LEFT JOIN {g} y ON w.b = y.node)
+               WHERE ca <> cb""", w=waiting, g=groups), "waiting")
         centres = spark.sql(
             """SELECT g.component, max_by(d.node, struct(d.degree, -d.node)) AS centre FROM {g} g
                JOIN (SELECT node, count(1) AS degree FROM (SELECT a AS node FROM {l} UNION ALL SELECT b FROM {l})
                      GROUP BY node) d ON g.node = d.node GROUP BY g.component""", g=groups, l=links)
         retry = spark.sql(
-            """WITH both AS (SELECT a, b, false AS failed FROM {p} UNION ALL SELECT a, b, true FROM {t} WHERE NOT linked),
-                    open AS (SELECT p.*, coalesce(x.component, p.a) AS ca, coalesce(y.component, p.b) AS cb
-                             FROM both p LEFT JOIN {g} x ON p.a = x.node LEFT JOIN {g} y ON p.b = y.node
-                             WHERE coalesce(x.component, p.a) <> coalesce(y.component, p.b)),
-                    centred AS (SELECT a AS node, cb AS other FROM open WHERE failed UNION SELECT b, ca FROM open WHERE failed)
-               SELECT a, b FROM open WHERE NOT failed
-               UNION SELECT least(n.node, c.centre), greatest(n.node, c.centre)
-               FROM centred n JOIN {c} c ON n.other = c.component""", p=pairs, t=tested, g=groups, c=centres)
-        retry = spark.sql("SELECT r.* FROM {r} r LEFT ANTI JOIN {t} t ON r.a = t.a AND r.b = t.b", r=retry, t=tested)
+            """SELECT r.* FROM (
+                 SELECT a, b FROM {w} WHERE NOT failed
+                 UNION SELECT least(n.node, c.centre), greatest(n.node, c.centre)
+                 FROM (SELECT a AS node, cb AS other FROM {w} WHERE failed UNION SELECT b, ca FROM {w} WHERE failed) n
+                 JOIN {c} c ON n.other = c.component) r
+               LEFT ANTI JOIN {t} t ON r.a = t.a AND r.b = t.b""", w=waiting, c=centres, t=tested)
         again = confirm(retry)
         new = again.where("linked").select("a", "b")
         if new.isEmpty():
             break
         tested, links = tested.unionByName(again), links.union(new)
         groups = pin(connected_components(groups.union(new)), "groups")
+        waiting = spark.sql("""SELECT a, b, failed FROM {w} WHERE failed
+                               UNION SELECT a, b, true FROM {n} WHERE NOT linked""", w=waiting, n=again)
     return spark.sql(
         """SELECT s.doc_id, s.n_shingles, coalesce(g.component, c.doc_id, s.doc_id) AS component_id,
                   coalesce(s.doc_id = coalesce(g.component, c.doc_id, s.doc_id), true) AS kept
