@@ -1,2 +1,2 @@
 """Table-level operators reused by the layers: deduplication, distributed
-numbering and ranking, and the broadcast limit of lookups."""
+numbering and ranking, and connected components."""

@@ -4,7 +4,7 @@
 Instead the rows are range-partitioned on the full sort key and sorted within
 each partition; a row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper 31 bits, position
-in the lower 33).  The partitioned rows are pinned with a reliable checkpoint,
+in the lower 33).  The partitioned rows are stored in the shared folder,
 because range bounds are sampled and a recomputation could place rows
 differently.  The row count of each partition (one number per partition, so
 bounded by the partition count, not by the data) is collected, and a running
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starforge.session import shared_root
+from starforge.session import pin
 
 _POSITION_BITS = 33
 
@@ -42,17 +42,16 @@ def number_rows(df: DataFrame, key_name: str, ascending: Sequence[str],
     number does not matter.
     """
     spark = df.sparkSession
-    shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ", ".join(f"`{c}`" for c in df.columns)
     order = ", ".join(ascending)
     mask = (1 << _POSITION_BITS) - 1
-    pinned = spark.sql(
+    pinned = pin(spark.sql(
         f"""SELECT {cols},
               shiftright(_id, {_POSITION_BITS}) AS _part, _id & {mask} AS _pos
             FROM (SELECT *, monotonically_increasing_id() AS _id FROM (
                     SELECT /*+ REPARTITION_BY_RANGE({n}, _order) */ *, struct({order}) AS _order
-                    FROM {{df}} SORT BY _order))""", df=df).checkpoint(eager=True)
+                    FROM {{df}} SORT BY _order))""", df=df), "numbered")
 
     counts = dict(pinned.groupBy("_part").count().collect())
     offsets, total = [], 0
@@ -70,22 +69,21 @@ def rank_with_running_sum(df: DataFrame, rank_name: str, ascending: Sequence[str
                           measure: str, running_name: str) -> tuple[DataFrame, int, int | float]:
     """Rows ranked 1..N in ``ascending`` order plus the running sum of ``measure`` up to each row.
 
-    Same layout as :func:`number_rows`: range partitions pinned by a checkpoint,
+    Same layout as :func:`number_rows`: range partitions stored in the shared folder,
     per-partition counts and sums collected (one pair per partition), and a
     running sum within each partition by a window over that partition alone.
     Returns the ranked rows, N and the grand total of ``measure``.
     """
     spark = df.sparkSession
-    shared_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ", ".join(f"`{c}`" for c in df.columns)
     mask = (1 << _POSITION_BITS) - 1
-    pinned = spark.sql(
+    pinned = pin(spark.sql(
         f"""SELECT {cols},
               shiftright(_id, {_POSITION_BITS}) AS _part, _id & {mask} AS _pos
             FROM (SELECT *, monotonically_increasing_id() AS _id FROM (
                     SELECT /*+ REPARTITION_BY_RANGE({n}, _order) */ *, struct({', '.join(ascending)}) AS _order
-                    FROM {{df}} SORT BY _order))""", df=df).checkpoint(eager=True)
+                    FROM {{df}} SORT BY _order))""", df=df), "numbered")
     stats = {r[0]: (r[1], r[2] or 0) for r in spark.sql(
         f"SELECT _part, count(1), sum({measure}) FROM {{pinned}} GROUP BY _part", pinned=pinned).collect()}
     row_offsets, sum_offsets, rows, total = [], [], 0, 0

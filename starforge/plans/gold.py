@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starforge.functions.cleanse import match_key, resolve_gender
-from starforge.operators.joins import broadcast_limit
 from starforge.operators.ordinal import Numbered, number_rows
 from starforge.schemas import GOLD
 
@@ -82,27 +81,21 @@ def match_sales_to_dimensions(sales: DataFrame, products: DataFrame | Numbered |
     """Silver sales ``s`` left-joined to every matching product row ``p`` and customer row ``c``.
 
     ``products`` must carry ``product_number`` and ``customers`` ``customer_id``;
-    ``select`` is the SQL projection over the aliases.  A side whose row count is
-    known and within the broadcast limit is broadcast; otherwise Spark plans a
-    shuffled join, and AQE splits partitions skewed by hot keys (such as one
-    very large account, or lines without a key).
+    ``select`` is the SQL projection over the aliases.  Numbered dimensions are
+    stored tables, so Spark knows their size: it broadcasts a small one and
+    otherwise plans a shuffled join, whose partitions it splits when a key (such
+    as one very large account) has very many lines.
     """
-    hints, joins, frames = [], [], {"sales": sales}
-    limit = broadcast_limit(sales)
+    joins, frames = [], {"sales": sales}
     if products is not None:
         frames["products"] = products.df if isinstance(products, Numbered) else products
-        if isinstance(products, Numbered) and products.rows <= limit:
-            hints.append("BROADCAST(p)")
         joins.append(f"LEFT JOIN (SELECT *, {match_key('product_number')} AS _pk FROM {{products}}) p "
                      f"ON {match_key('s.sls_prd_key')} = p._pk")
     if customers is not None:
         frames["customers"] = customers.df if isinstance(customers, Numbered) else customers
-        if isinstance(customers, Numbered) and customers.rows <= limit:
-            hints.append("BROADCAST(c)")
         joins.append("LEFT JOIN {customers} c ON s.sls_cust_id = c.customer_id")
-    hint = f"/*+ {', '.join(hints)} */" if hints else ""
     return sales.sparkSession.sql(
-        f"SELECT {hint} {select} FROM {{sales}} s " + " ".join(joins), **frames)
+        f"SELECT {select} FROM {{sales}} s " + " ".join(joins), **frames)
 
 
 def gold_fact_sales(sales: DataFrame, dim_products: Numbered, dim_customers: Numbered) -> DataFrame:

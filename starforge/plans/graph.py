@@ -1,20 +1,11 @@
-"""Customer identity clusters: connected components of customer ids linked by shared numbers.
-
-Label propagation on the bipartite id-number graph: every id starts with its
-own id as label, each number takes the smallest label of its ids, each id the
-smallest label of its numbers, and a shortcut step replaces a label by its own
-label so long chains collapse in a logarithmic number of rounds.  Each round
-is a few joins and partial aggregates over edges; its result is written to the
-shared checkpoint folder so lineage stays short and a lost executor recomputes
-one round only.  A number shared by a huge number of ids is reduced by the
-partial aggregate before it moves.
-"""
+"""Customer identity clusters: customer ids that share a number in any record version, through any chain."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-MAX_ROUNDS = 100
+from starforge.operators.components import connected_components
+from starforge.session import pin
 
 
 def identity_edges(raw_customers: DataFrame) -> DataFrame:
@@ -24,32 +15,24 @@ def identity_edges(raw_customers: DataFrame) -> DataFrame:
            WHERE cst_id IS NOT NULL AND cst_key IS NOT NULL""", raw=raw_customers)
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, label) where label is the smallest id of the id's connected component."""
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the smallest id of the id's connected component.
+
+    Every id of a number is linked to the number's smallest id, so a number that
+    very many ids share costs one link for each of them.
+    """
     spark = edges.sparkSession
-    edges = edges.checkpoint(eager=True)
-    labels = spark.sql("SELECT DISTINCT id, id AS label FROM {e}", e=edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_keys = spark.sql(
-            """WITH key_label AS (SELECT e.k, min(l.label) AS label FROM {e} e JOIN {l} l ON e.id = l.id
-                                  GROUP BY e.k),
-                    id_label AS (SELECT e.id, min(kl.label) AS label FROM {e} e JOIN key_label kl ON e.k = kl.k
-                                 GROUP BY e.id)
-               SELECT a.id, least(a.label, coalesce(b.label, a.label)) AS label
-               FROM id_label a LEFT JOIN id_label b ON a.label = b.id""", e=edges, l=labels)
-        updated = via_keys.checkpoint(eager=True)
-        changed = spark.sql("SELECT count(1) FROM {n} n JOIN {o} o ON n.id = o.id WHERE n.label <> o.label",
-                            n=updated, o=labels).collect()[0][0]
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    links = spark.sql("""SELECT e.id, m.least FROM {e} e JOIN (SELECT k, min(id) AS least FROM {e} GROUP BY k) m
+                         ON e.k = m.k""", e=edges)
+    return spark.sql("""SELECT i.id, coalesce(c.component, i.id) AS label
+                        FROM (SELECT DISTINCT id FROM {e}) i LEFT JOIN {c} c ON i.id = c.node""",
+                     e=edges, c=connected_components(links))
 
 
 def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """Per customer id: its cluster (smallest id), the cluster's distinct ids and numbers."""
-    edges = identity_edges(raw_customers)
-    labels = connected_labels(edges)
+    edges = pin(identity_edges(raw_customers), "identity-edges")
+    labels = pin(connected_labels(edges), "identity-labels")
     return raw_customers.sparkSession.sql(
         """WITH sizes AS (SELECT label, count(1) AS cluster_size FROM {l} GROUP BY label),
                 keys AS (SELECT l.label, count(DISTINCT e.k) AS keys FROM {e} e JOIN {l} l ON e.id = l.id

@@ -4,10 +4,10 @@ Storage layout below a warehouse root:
 
 * ``runs/<run_id>/<layer>/<table>/attempt=<id>/`` - each run's tables, written
   apart and once: a table's data is its committed attempt;
-* ``current/<layer>/`` - a versioned one-row pointer naming the run whose
-  tables readers see; a layer is published by committing a new pointer
-  version, so readers switch from one complete run to the next and never see a
-  partly written table or a mix of runs;
+* ``current/`` - a versioned pointer with one row per layer, naming the run whose
+  tables readers see; all layers of a run are published by committing one new
+  version, so readers switch from one complete run to the next.  A ``Snapshot``
+  reads the pointer once and never mixes runs;
 * ``audit/`` - one appended row per table load and per layer.
 
 Rows are counted while they are written (a Spark ``Observation`` on the write
@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +44,23 @@ class Warehouse:
     def table_path(self, run_id: str, layer: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{layer}/{table}"
 
-    def _pointer(self, layer: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/current/{layer}")
+    def published_runs(self) -> dict[str, str]:
+        """The published run of each layer that has one."""
+        pointer = VersionedTable(self.spark, f"{self.root}/current").read()
+        return {} if pointer is None else {r.layer: r.run_id for r in pointer.collect()}
 
     def published_run(self, layer: str) -> str | None:
-        ptr = self._pointer(layer).read()
-        return None if ptr is None else ptr.collect()[0]["run_id"]
+        return self.published_runs().get(layer)
 
-    def publish(self, layer: str, run_id: str) -> None:
-        self._pointer(layer).write(self.spark.createDataFrame([(run_id,)], "run_id string"))
+    def publish(self, run_id: str, *layers: str) -> None:
+        """Show readers the tables of ``run_id`` in these layers, all at once."""
+        runs = self.published_runs() | dict.fromkeys(layers, run_id)
+        VersionedTable(self.spark, f"{self.root}/current").write(
+            self.spark.createDataFrame(sorted(runs.items()), "layer string, run_id string").coalesce(1))
+
+    def snapshot(self) -> Snapshot:
+        """The warehouse as published now, whatever is loaded later."""
+        return Snapshot(self, self.published_runs())
 
     def table_data(self, run_id: str, layer: str, table: str) -> str:
         """The committed data folder of one table of a run."""
@@ -60,11 +70,8 @@ class Warehouse:
         return found
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """A table of the published run of ``layer``."""
-        run_id = self.published_run(layer)
-        if run_id is None:
-            raise FileNotFoundError(f"no published {layer} run in {self.root}")
-        return self.spark.read.parquet(self.table_data(run_id, layer, table))
+        """A table of the published run of ``layer``; take a ``snapshot`` to read several that belong together."""
+        return self.snapshot().read(layer, table)
 
     def create_empty(self, run_id: str = "empty") -> None:
         """Create every table of every layer empty, with its declared schema, and publish them.
@@ -76,7 +83,7 @@ class Warehouse:
         for layer in LAYERS:
             for table, schema in schemas[layer].items():
                 write_once(self.spark.createDataFrame([], schema), self.table_path(run_id, layer, table))
-            self.publish(layer, run_id)
+        self.publish(run_id, *LAYERS)
 
     def register_views(self, layers: tuple[str, ...] = LAYERS) -> list[str]:
         """Session views over the published tables, named ``<layer>_<table>``; returns the names.
@@ -84,29 +91,43 @@ class Warehouse:
         A view points at one run's files, so re-registering after a refresh
         switches readers to the new run atomically per view.
         """
-        names = []
+        names, now = [], self.snapshot()
+        for layer in layers:
+            for table in now.tables(layer):
+                now.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
+                names.append(f"{layer}_{table}")
+        return names
+
+    def publish_views(self, layers: tuple[str, ...] = ("gold",)) -> list[str]:
+        """Catalog views named ``<layer>.<table>`` over the published tables, for any SQL user of the catalog."""
+        names, now = [], self.snapshot()
         for layer in layers:
-            run_id = self.published_run(layer)
-            if run_id is None:
-                continue
-            for table in (GOLD_OBJECTS if layer == "gold" else BRONZE_TABLES):
-                name = f"{layer}_{table}"
-                self.spark.read.parquet(self.table_data(run_id, layer, table)).createOrReplaceTempView(name)
-                names.append(name)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+            for table in now.tables(layer):
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT * FROM parquet.`{now.path(layer, table)}`")
+                names.append(f"{layer}.{table}")
         return names
 
     # -- audit -------------------------------------------------------------------
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT).parquet(f"{self.root}/audit")
+        """The latest record of each table and layer of each run."""
+        return self.spark.sql(
+            f"""SELECT latest.* FROM (SELECT max_by(struct({', '.join(AUDIT.names)}), recorded_at) AS latest FROM {{a}}
+                                      GROUP BY run_id, layer, table_name)""",
+            a=self.spark.read.parquet(f"{self.root}/audit"))
 
     def _record(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, AUDIT).coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+        self.spark.createDataFrame(rows, AUDIT).selectExpr("*", "current_timestamp() AS recorded_at").coalesce(
+            1).write.mode("append").parquet(f"{self.root}/audit")
 
     # -- loading -------------------------------------------------------------------
 
-    def _write_table(self, run_id: str, layer: str, table: str, df: DataFrame) -> int:
-        """Write one table of a run, count its rows during the write, audit it; returns the count."""
+    def write_table(self, run_id: str, layer: str, table: str, build: Callable[[], DataFrame]) -> int:
+        """Build and write one table of a run, count its rows during the write, audit it; returns the count.
+
+        A table that the run already has is not built again.
+        """
         path = self.table_path(run_id, layer, table)
         started = time.monotonic()
         try:
@@ -115,7 +136,7 @@ class Warehouse:
                 rows = self.spark.read.parquet(existing).count()
             else:
                 obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-                write_once(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+                write_once(build().observe(obs, F.count(F.lit(1)).alias("rows")), path)
                 rows = obs.get["rows"]
         except Exception as err:
             self._record([(run_id, layer, table, None, time.monotonic() - started, "failed",
@@ -129,7 +150,7 @@ class Warehouse:
         counts: dict[str, int] = {}
         try:
             for table, build in frames.items():
-                counts[table] = self._write_table(run_id, layer, table, build())
+                counts[table] = self.write_table(run_id, layer, table, build)
         except Exception as err:
             self._record([(run_id, layer, None, None, time.monotonic() - started, "failed",
                            *_error_details(err))])
@@ -137,7 +158,7 @@ class Warehouse:
         self._record([(run_id, layer, None, sum(counts.values()), time.monotonic() - started, "ok",
                        None, None, None)])
         if publish:
-            self.publish(layer, run_id)
+            self.publish(run_id, layer)
         return counts
 
     def load_bronze(self, source_root: str, run_id: str, publish: bool = True) -> dict[str, int]:
@@ -203,11 +224,29 @@ class Warehouse:
             counts[("silver", table)] = n
         for table, n in self.publish_gold(run_id, silver_run=run_id, publish=False).items():
             counts[("gold", table)] = n
-        for layer in LAYERS:
-            self.publish(layer, run_id)
+        self.publish(run_id, *LAYERS)
         return counts
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """Tables of the runs that were published at one moment."""
+
+    warehouse: Warehouse
+    runs: dict[str, str]
+
+    def tables(self, layer: str) -> tuple[str, ...]:
+        return () if layer not in self.runs else tuple(GOLD_OBJECTS if layer == "gold" else BRONZE_TABLES)
+
+    def path(self, layer: str, table: str) -> str:
+        if layer not in self.runs:
+            raise FileNotFoundError(f"no published {layer} run in {self.warehouse.root}")
+        return self.warehouse.table_data(self.runs[layer], layer, table)
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        return self.warehouse.spark.read.parquet(self.path(layer, table))
+
+
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -217,7 +256,7 @@ def _error_details(err: Exception) -> tuple:
     sql_state = getattr(err, "getSqlState", None)
     return ((error_class() if callable(error_class) else type(err).__name__) or type(err).__name__,
             sql_state() if callable(sql_state) else None,
-            str(err)[:2000])
+            str(err))
 
 
 def counts_frame(spark: SparkSession, counts: dict, names: tuple[str, ...]) -> DataFrame:

@@ -9,7 +9,7 @@ arrive: records of other customers or products pass through untouched.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +18,9 @@ from starforge.operators.ordinal import Numbered, number_rows
 from starforge.plans import silver
 from starforge.plans.gold import FACT_SELECT, match_sales_to_dimensions
 from starforge.schemas import BRONZE
+from starforge.session import pin
 from starforge.sources import deliveries
-from starforge.sources.storage import VersionedTable
+from starforge.sources.storage import VersionedTable, committed_folders
 
 
 def _sql(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
@@ -141,47 +142,46 @@ def persistent_surrogate_keys(raw_customers: DataFrame, merged_customers: DataFr
 class FactAppender:
     """Appends delivered sales lines to a stored sales fact, exactly once per delivered file.
 
-    The fact is a folder of batches.  Each batch is named after the files it
-    applies and written before its manifest of file names: a stop between the
-    two is repaired by the next run, which finds the same files, the same
-    (already committed) batch, and only writes the manifest.
+    A batch is a folder of fact rows and a list of the files they came from,
+    written in that order.  Only batches whose list is complete are read or count
+    as applied, so a run that stops in between leaves nothing behind that readers
+    see, and the next run applies the same files again, with any new ones.
     """
 
     def __init__(self, spark, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _batch(self, kind: str, batch: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{kind}/{batch}")
+    def _committed(self, kind: str) -> list[str]:
+        """Folders of one kind (``fact`` or ``files``) of all complete batches."""
+        batches = committed_folders(self.spark, f"{self.path}/files")
+        return [f"{self.path}/{kind}/{b}" for b in batches]
 
-    def _applied_files(self) -> DataFrame | None:
-        root = VersionedTable(self.spark, f"{self.path}/manifests")
-        if not root._fs.exists(root._root):
-            return None
-        return self.spark.read.parquet(f"{self.path}/manifests/*/v=*")
+    def _commit(self, fact: DataFrame, files: DataFrame) -> None:
+        batch = uuid.uuid4().hex
+        fact.write.parquet(f"{self.path}/fact/{batch}")
+        files.write.parquet(f"{self.path}/files/{batch}")
 
     def write_initial(self, fact: DataFrame) -> None:
-        self._batch("fact", "initial").write(fact)
+        self._commit(fact, self.spark.createDataFrame([], "file_name string"))
 
     def append(self, delivered_sales: DataFrame, dim_products: Numbered, dim_customers: Numbered,
                run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> None:
         """Apply the delivered lines (with ``file_name``) of files not applied before."""
-        applied = self._applied_files()
-        new = delivered_sales if applied is None else _sql(delivered_sales, """
-            SELECT d.* FROM {d} d LEFT ANTI JOIN {a} a ON d.file_name = a.file_name""",
-                                                           d=delivered_sales, a=applied)
-        files = sorted(r[0] for r in _sql(new, "SELECT DISTINCT file_name FROM {n}", n=new).collect())
-        if not files:
+        done = self._committed("files")
+        new = delivered_sales
+        if done:
+            applied = self.spark.read.schema("file_name string").parquet(*done)
+            new = _sql(new, "SELECT d.* FROM {d} d LEFT ANTI JOIN {a} a ON d.file_name = a.file_name", d=new, a=applied)
+        files = pin(_sql(new, "SELECT DISTINCT file_name FROM {n}", n=new), "delivered-files")
+        if files.isEmpty():
             return
-        batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:20]
-        fact_batch = self._batch("fact", batch)
-        if fact_batch.latest() is None:
-            cleaned = silver.silver_crm_sales_details(new.select(*BRONZE["crm_sales_details"].names), run_ts)
-            fact_batch.write(match_sales_to_dimensions(cleaned, dim_products, dim_customers, FACT_SELECT))
-        self._batch("manifests", batch).write(
-            self.spark.createDataFrame([(f,) for f in files], "file_name string"))
+        # Only files on the list, whatever else arrives meanwhile.
+        lines = _sql(new, "SELECT n.* FROM {n} n LEFT SEMI JOIN {f} f ON n.file_name = f.file_name", n=new, f=files)
+        cleaned = silver.silver_crm_sales_details(lines.select(*BRONZE["crm_sales_details"].names), run_ts)
+        self._commit(match_sales_to_dimensions(cleaned, dim_products, dim_customers, FACT_SELECT), files)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/fact/*/v=*")
+        return self.spark.read.parquet(*self._committed("fact"))
 
 
 # Reference SQL (DuckDB) of the merges, over the raw tables and ``feed_lines``.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 def with_order_year(fact: DataFrame) -> DataFrame:
     """The fact plus ``order_year`` (null for lines without an order date, their own partition).
 
-    Rows are clustered by year before the write so each task writes few
-    partition folders instead of one small file per year.
+    Rows are clustered by year before the write, so each task writes few
+    partition folders; Spark splits a year that is too large for one task.
     """
     return fact.sparkSession.sql(
-        "SELECT *, year(order_date) AS order_year FROM {fact} DISTRIBUTE BY order_year", fact=fact)
+        """SELECT /*+ REBALANCE(order_year) */ * FROM (SELECT *, year(order_date) AS order_year FROM {fact})""", fact=fact)
 
 
 def rows_per_partition(stored: DataFrame) -> DataFrame:

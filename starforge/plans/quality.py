@@ -247,8 +247,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     feeds one aggregate per column.  Values compare exactly: non-text values
     are compared by their text form, which is one-to-one for these types.
     """
-    parts, frames = [], {}
+    parts, frames, declared = [], {}, []
     for name, df in tables.items():
+        declared += [f"('{name}', '{f.name}', {str(isinstance(f.dataType, StringType)).lower()})" for f in df.schema.fields]
         frames[name] = df
         stacked = ", ".join(
             f"'{f.name}', {str(isinstance(f.dataType, StringType)).lower()}, CAST(`{f.name}` AS STRING)"
@@ -257,16 +258,18 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                      f"AS (column_name, is_text, value) FROM {{{name}}}")
     first = next(iter(tables.values()))
     return _sql(first, f"""
-        SELECT table_name, column_name, sum(n) AS rows,
-          sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS nulls,
+        SELECT d.table_name, d.column_name, coalesce(sum(n), 0L) AS rows,
+          coalesce(sum(CASE WHEN value IS NULL THEN n ELSE 0 END), 0L) AS nulls,
           count(value) AS distinct_values,
-          CASE WHEN first(is_text) THEN sum(CASE WHEN rtrim(value) = '' THEN n ELSE 0 END) END AS blanks,
-          CASE WHEN first(is_text) THEN sum(CASE WHEN rtrim(value) <> '' AND
+          CASE WHEN first(d.is_text) THEN sum(CASE WHEN rtrim(value) = '' THEN n ELSE 0 END) END AS blanks,
+          CASE WHEN first(d.is_text) THEN sum(CASE WHEN rtrim(value) <> '' AND
                 (startswith(value, ' ') OR endswith(value, ' ')) THEN n ELSE 0 END) END AS padded,
-          CASE WHEN first(is_text) THEN max(char_length(value)) END AS max_length
-        FROM (SELECT table_name, column_name, is_text, value, count(1) AS n
-              FROM ({' UNION ALL '.join(parts)}) GROUP BY table_name, column_name, is_text, value)
-        GROUP BY table_name, column_name""", **frames)
+          CASE WHEN first(d.is_text) THEN max(char_length(value)) END AS max_length
+        FROM VALUES {', '.join(declared)} AS d(table_name, column_name, is_text)
+        LEFT JOIN (SELECT table_name, column_name, is_text, value, count(1) AS n
+              FROM ({' UNION ALL '.join(parts)}) GROUP BY table_name, column_name, is_text, value) v
+          ON v.table_name = d.table_name AND v.column_name = d.column_name
+        GROUP BY d.table_name, d.column_name""", **frames)
 
 
 def _duck_profile(table: str, columns: list[tuple[str, bool]]) -> str:

@@ -406,8 +406,8 @@ def revenue_pareto(fact: DataFrame) -> DataFrame:
         FROM {fact} WHERE customer_key IS NOT NULL GROUP BY customer_key""", fact=fact)
     ranked, _, total = rank_with_running_sum(
         per_customer, "rank", ["-sales_amount", "customer_key"], "sales_amount", "_running")
-    share = "NULL" if total == 0 else f"_running / {float(total)!r}"
-    prev = "NULL" if total == 0 else f"(_running - sales_amount) / {float(total)!r}"
+    share = "CAST(NULL AS DOUBLE)" if total == 0 else f"_running / {float(total)!r}"
+    prev = "CAST(NULL AS DOUBLE)" if total == 0 else f"(_running - sales_amount) / {float(total)!r}"
     return _sql(ranked, f"""
         SELECT customer_key, rank, sales_amount, {share} AS cumulative_share,
           (rank = 1 OR coalesce({prev} < 0.8, false)) AS in_top_80

@@ -32,7 +32,7 @@ def _field(i: int) -> str:
 
 
 def _number_ok(v: str, sql_type: str) -> str:
-    return f"({v} = '' OR ({v} RLIKE '^-?[0-9]+$' AND try_cast({v} AS {sql_type}) IS NOT NULL))"
+    return f"({v} = '' OR ({v} RLIKE '^-?[0-9]+\\\\z' AND try_cast({v} AS {sql_type}) IS NOT NULL))"
 
 
 # Shapes of date and timestamp text, spelled without brace quantifiers so the
@@ -43,11 +43,11 @@ TIMESTAMP_SHAPE = f"{DATE_SHAPE}( {_D2}:{_D2}:{_D2})?"
 
 
 def _date_ok(v: str) -> str:
-    return f"({v} = '' OR ({v} RLIKE '^{DATE_SHAPE}$' AND try_cast({v} AS DATE) IS NOT NULL))"
+    return f"({v} = '' OR ({v} RLIKE '^{DATE_SHAPE}\\\\z' AND try_cast({v} AS DATE) IS NOT NULL))"
 
 
 def _timestamp_ok(v: str) -> str:
-    shape = f"^{TIMESTAMP_SHAPE}$"
+    shape = f"^{TIMESTAMP_SHAPE}\\\\z"
     return f"({v} = '' OR ({v} RLIKE '{shape}' AND try_cast({v} AS TIMESTAMP_NTZ) IS NOT NULL))"
 
 
@@ -74,8 +74,8 @@ def reject_reason(feed: str) -> str:
     branches.append(f"WHEN {' OR '.join(texts)} THEN 'too_long'")
     if feed == "sales_details":
         q, p = _field(7), _field(8)
-        branches.append(f"WHEN abs(try_cast({q} AS BIGINT) * try_cast({p} AS BIGINT)) > {INT_RANGE} "
-                        "THEN 'overflow'")
+        branches.append(f"WHEN try_cast({q} AS BIGINT) * abs(try_cast({p} AS BIGINT)) "
+                        f"NOT BETWEEN {-INT_RANGE - 1} AND {INT_RANGE} THEN 'overflow'")
     return "CASE " + " ".join(branches) + " END"
 
 
@@ -181,8 +181,8 @@ def _duck_reason(feed: str) -> str:
         branches.append(f"WHEN NOT ({' AND '.join(dates)}) THEN 'bad_date'")
     branches.append(f"WHEN {' OR '.join(texts)} THEN 'too_long'")
     if feed == "sales_details":
-        branches.append(f"WHEN abs(TRY_CAST(_f[8] AS BIGINT) * TRY_CAST(_f[9] AS BIGINT)) > {INT_RANGE} "
-                        "THEN 'overflow'")
+        branches.append(f"WHEN TRY_CAST(_f[8] AS BIGINT) * abs(TRY_CAST(_f[9] AS BIGINT)) "
+                        f"NOT BETWEEN {-INT_RANGE - 1} AND {INT_RANGE} THEN 'overflow'")
     return "CASE " + " ".join(branches) + " END"
 
 

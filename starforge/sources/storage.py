@@ -76,6 +76,15 @@ def _hadoop(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has finished writing."""
+    root, fs = _hadoop(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+
+
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The committed attempt folder of a write-once table, or None."""
     root, fs = _hadoop(spark, path)

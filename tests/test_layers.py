@@ -88,3 +88,26 @@ def test_new_warehouse_is_readable_and_empty(spark):
     assert fact.count() == 0 and fact.schema.names == GOLD["fact_sales"].names
     assert set(house.register_views()) >= {"gold_fact_sales", "silver_crm_cust_info", "bronze_erp_loc_a101"}
     assert spark.sql("SELECT count(*) FROM gold_dim_customers").collect()[0][0] == 0
+
+
+def test_a_snapshot_keeps_reading_one_run(spark):
+    house, source = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), write_feeds(FEEDS)
+    house.refresh(source, run_id="first")
+    before = house.snapshot()
+    house.refresh(source, run_id="second")
+    files = [f for t in before.tables("gold") for f in before.read("gold", t).inputFiles()]
+    assert files and all("/runs/first/" in f for f in files)
+    assert set(house.published_runs().values()) == {"second"}
+    assert "gold.fact_sales" in house.publish_views()
+    assert spark.sql("SELECT * FROM gold.fact_sales").count() == 2
+
+
+def test_a_missing_feed_is_audited_and_a_resumed_run_has_one_row_per_table(spark):
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    with pytest.raises(PySparkException):
+        house.load_bronze(write_feeds({t: lines for t, lines in FEEDS.items() if t != "erp_loc_a101"}), "run")
+    failed = house.audit().where("status = 'failed' AND table_name = 'erp_loc_a101'").collect()
+    assert len(failed) == 1 and FEED_FILES["erp_loc_a101"] in failed[0].message
+    house.load_bronze(write_feeds(FEEDS), "run")
+    audit = house.audit().collect()
+    assert len(audit) == 7 and {a.status for a in audit} == {"ok"}

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from starforge import jobs
 from starforge.operators.dedup import latest_per_key
 from starforge.plans import merges
@@ -38,3 +40,29 @@ def test_fact_appends_each_file_once(spark):
     appender.append(delivered, star.dim_products, star.dim_customers)
     assert appender.read().count() == after_first
     assert after_first > star.fact_sales.count()
+
+
+def test_a_stop_after_the_fact_write_repeats_no_line(spark, monkeypatch):
+    """Stop between the rows and their file list, let another file arrive, and run again."""
+    star = jobs.Star(spark, data_root("sf0.001"))
+    lines = deliveries.parse_feed(deliveries.first_deliveries(
+        read_table(spark, data_root("sf0.001"), "feed_lines")), "sales_details")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())[:2]
+    appender = merges.FactAppender(spark, tempfile.mkdtemp(prefix="fact-") + "/fact")
+    appender.write_initial(star.fact_sales.limit(0))
+
+    def stopped(fact, files):
+        fact.write.parquet(f"{appender.path}/fact/stopped")
+        raise KeyboardInterrupt
+
+    first = lines.where(lines.file_name == names[0])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(appender, "_commit", stopped)
+        appender.append(first, star.dim_products, star.dim_customers)
+    assert appender.read().isEmpty()
+    both = lines.where(lines.file_name.isin(names))
+    for _ in range(2):
+        appender.append(both, star.dim_products, star.dim_customers)
+    expected = merges.FactAppender(spark, tempfile.mkdtemp(prefix="fact-") + "/fact")
+    expected.append(both, star.dim_products, star.dim_customers)
+    assert rows(appender.read()) == rows(expected.read()) != []
