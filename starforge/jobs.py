@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators.ordinal import Numbered
 from starforge.schemas import BRONZE
 from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
-                             reports, silver)
+                             reports, silver, versions)
 from starforge.sources.storage import VersionedTable
-from starforge.session import scratch_dir
+from starforge.session import pin, scratch_dir
 from starforge.sources import deliveries
 from starforge.sources.tables import read_raw_tables, read_table
 
@@ -429,3 +429,44 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_propensity(Star(spark, root).sales_flat)
+
+
+# -- versions, shares and reconciliation ------------------------------------------------
+
+def _customer_versions(star: Star) -> DataFrame:
+    return pin(versions.customer_versions(customers.customer_history(star.raw["crm_cust_info"]),
+                                          star.silver("erp_cust_az12"), star.silver("erp_loc_a101")), "customer-versions")
+
+
+def _product_versions(star: Star) -> DataFrame:
+    return pin(versions.product_versions(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2")), "product-versions")
+
+
+def customer_scd2_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the customer dimension with one key per version and read it back."""
+    return _customer_versions(Star(spark, root))
+
+
+def product_scd2_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the product dimension with one key per version and read it back."""
+    return _product_versions(Star(spark, root))
+
+
+def fact_sales_asof_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Store both versioned dimensions and the fact keyed to the versions valid on each order date."""
+    star = Star(spark, root)
+    return pin(versions.fact_by_version(star.silver("crm_sales_details"), _product_versions(star),
+                                        _customer_versions(star)), "fact-by-version")
+
+
+def category_share_of_wallet(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_share_of_wallet(Star(spark, root).sales_flat)
+
+
+def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return reports.sales_reconciliation(star.raw["crm_sales_details"], star.silver("crm_sales_details"), star.fact_sales)
+
+
+def delivery_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.delivery_latency(_lines(spark, root))

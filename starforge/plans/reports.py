@@ -14,6 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from starforge.functions.cleanse import parse_int_date
+
 from starforge.functions.cleanse import match_key
 from starforge.operators.ordinal import number_rows, rank_with_running_sum
 
@@ -640,3 +642,30 @@ FROM (SELECT product_key, product_number, category,
         coalesce(CAST(sum(CAST(cost AS BIGINT) * quantity) AS BIGINT), 0) AS cost_amount
       FROM sales_flat WHERE product_key IS NOT NULL GROUP BY product_key, product_number, category)
 """
+
+
+def category_share_of_wallet(flat: DataFrame) -> DataFrame:
+    """Per customer and category: the amount spent and its share of the customer's total (null when that is 0)."""
+    return _sql(flat, """
+        WITH spent AS (SELECT customer_key, category, coalesce(CAST(sum(sales_amount) AS BIGINT), 0L) AS sales_amount
+                       FROM {flat} WHERE customer_key IS NOT NULL GROUP BY customer_key, category)
+        SELECT customer_key, category, sales_amount,
+          CAST(sales_amount AS DOUBLE) / nullif(sum(sales_amount) OVER (PARTITION BY customer_key), 0) AS share
+        FROM spent""", flat=flat)
+
+
+def sales_reconciliation(raw: DataFrame, cleaned: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per order month: recorded revenue, what repairs changed, what repeated dimension rows added, and the result.
+
+    Cleaning keeps a line's dates apart from its amounts, so the recorded amounts
+    get their month from the same integer date that the cleaned ones do.
+    """
+    month = "trunc(" + parse_int_date("sls_order_dt") + ", 'MM')"
+    return _sql(raw, f"""
+        SELECT order_month, sum(recorded) AS recorded_amount, sum(repaired) - sum(recorded) AS repair_change,
+          sum(gold) - sum(repaired) AS fanout_change, sum(gold) AS gold_amount
+        FROM (SELECT {month} AS order_month, coalesce(CAST(sls_sales AS BIGINT), 0L) AS recorded, 0L AS repaired, 0L AS gold
+              FROM {{raw}}
+              UNION ALL SELECT trunc(sls_order_dt, 'MM'), 0L, coalesce(CAST(sls_sales AS BIGINT), 0L), 0L FROM {{cleaned}}
+              UNION ALL SELECT trunc(order_date, 'MM'), 0L, 0L, coalesce(CAST(sales_amount AS BIGINT), 0L) FROM {{fact}})
+        GROUP BY order_month""", raw=raw, cleaned=cleaned, fact=fact)

@@ -156,6 +156,19 @@ def feed_file_inventory(lines: DataFrame) -> DataFrame:
            GROUP BY x.file_name""", lines=lines, reasons=reasons)
 
 
+def delivery_latency(lines: DataFrame) -> DataFrame:
+    """Per feed and delivery day: days from order date to arrival of the accepted sales lines of first deliveries."""
+    return lines.sparkSession.sql(
+        """SELECT regexp_extract(file_name, '^source_crm/([^/]+)/', 1) AS feed,
+             try_cast(regexp_extract(file_name, '^source_crm/[^/]+/([^/]+)/', 1) AS DATE) AS delivery_date,
+             count(1) AS lines, count(lag) AS dated_lines, min(lag) AS min_lag_days,
+             CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY lag) AS INT) AS median_lag_days,
+             avg(lag) AS avg_lag_days, max(lag) AS max_lag_days
+           FROM (SELECT file_name, datediff(CAST(received_at AS DATE), CASE WHEN length(sls_order_dt) = 8
+                          THEN to_date(CAST(sls_order_dt AS STRING), 'yyyyMMdd') END) AS lag FROM {sales})
+           GROUP BY 1, 2""", sales=parse_feed(first_deliveries(lines), "sales_details"))
+
+
 # DuckDB SQL stating the same rules over the ``feed_lines`` table.
 def _duck_reason(feed: str) -> str:
     fields = FEEDS[feed].fields
