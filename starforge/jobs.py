@@ -2,7 +2,10 @@
 CRM/ERP tables (and ``feed_lines``) as Parquet, and returns its result DataFrame.
 
 These are the entry points a scheduler or notebook calls; the logic lives in
-``starforge.plans`` and friends, which work on DataFrames.
+``starforge.plans`` and friends, which work on DataFrames.  Jobs that build a
+table of the warehouse store it and return it as stored: each run adds a complete
+version, which takes the place of the one before, below the folder ``warehouse``
+or else in a new scratch folder.
 """
 
 from __future__ import annotations
@@ -93,58 +96,73 @@ class Star:
         return self._get("fact_sales", lambda: gold.gold_fact_sales(
             self.silver("crm_sales_details"), *self.dimensions()))
 
+    @property
+    def sales_attributes(self) -> DataFrame:
+        """The flat sales table without surrogate keys; neither dimension is numbered for it."""
+        return self._get("sales_attributes", lambda: marts.sales_attributes(
+            self.silver("crm_sales_details"),
+            gold.product_rows(self.silver("crm_prd_info"), self.silver("erp_cat_g1v2")),
+            gold.customer_rows(self.silver("crm_cust_info"), self.silver("erp_cust_az12"), self.silver("erp_loc_a101"))))
+
     @property
     def sales_flat(self) -> DataFrame:
         return self._get("sales_flat", lambda: marts.sales_flat(
             self.silver("crm_sales_details"), *self.dimensions()))
 
 
+def _stored(df: DataFrame, layer: str, table: str, warehouse: str | None = None) -> DataFrame:
+    """``df`` as the new version of a stored table, read back."""
+    folder = warehouse or scratch_dir(df.sparkSession, "warehouse")
+    store = VersionedTable(df.sparkSession, f"{folder.rstrip('/')}/{layer}/{table}")
+    return store.read(store.write(df))
+
+
 # -- silver ------------------------------------------------------------------
 
-def silver_crm_cust_info(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("crm_cust_info")
+def silver_crm_cust_info(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("crm_cust_info"), "silver", "crm_cust_info", warehouse)
 
 
-def silver_crm_prd_info(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("crm_prd_info")
+def silver_crm_prd_info(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("crm_prd_info"), "silver", "crm_prd_info", warehouse)
 
 
-def silver_crm_sales_details(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("crm_sales_details")
+def silver_crm_sales_details(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("crm_sales_details"), "silver", "crm_sales_details", warehouse)
 
 
-def silver_erp_cust_az12(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("erp_cust_az12")
+def silver_erp_cust_az12(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("erp_cust_az12"), "silver", "erp_cust_az12", warehouse)
 
 
-def silver_erp_loc_a101(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("erp_loc_a101")
+def silver_erp_loc_a101(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("erp_loc_a101"), "silver", "erp_loc_a101", warehouse)
 
 
-def silver_erp_cat_g1v2(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).silver("erp_cat_g1v2")
+def silver_erp_cat_g1v2(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).silver("erp_cat_g1v2"), "silver", "erp_cat_g1v2", warehouse)
 
 
 # -- gold --------------------------------------------------------------------
 
-def gold_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).dim_customers.df
+def gold_dim_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).dim_customers.df, "gold", "dim_customers", warehouse)
 
 
-def gold_dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).dim_products.df
+def gold_dim_products(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).dim_products.df, "gold", "dim_products", warehouse)
 
 
-def gold_fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).fact_sales
+def gold_fact_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).fact_sales, "gold", "fact_sales", warehouse)
 
 
-def sales_flat(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).sales_flat
+def sales_flat(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(Star(spark, root).sales_flat, "gold", "sales_flat", warehouse)
 
 
-def sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.sales_summary(Star(spark, root).sales_flat)
+def sales_summary(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(marts.sales_summary(Star(spark, root).sales_flat), "gold", "sales_summary", warehouse)
 
 
 def star_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -186,11 +204,11 @@ def shipping_lead_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_running_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_running_totals(Star(spark, root).sales_flat)
+    return reports.category_running_totals(Star(spark, root).sales_attributes)
 
 
 def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_category_growth(Star(spark, root).sales_flat)
+    return reports.yearly_category_growth(Star(spark, root).sales_attributes)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +253,7 @@ def inter_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_line_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_line_mix(Star(spark, root).sales_flat)
+    return reports.product_line_mix(Star(spark, root).sales_attributes)
 
 
 def unit_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +269,7 @@ def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_delivery_by_category(Star(spark, root).sales_flat)
+    return reports.late_delivery_by_category(Star(spark, root).sales_attributes)
 
 
 def product_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +327,8 @@ def latest_customer_record(spark: SparkSession, root: str) -> DataFrame:
     return customers.latest_customer_record(Star(spark, root).raw["crm_cust_info"])
 
 
-def customer_history(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_history(Star(spark, root).raw["crm_cust_info"])
+def customer_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(customers.customer_history(Star(spark, root).raw["crm_cust_info"]), "silver", "customer_history", warehouse)
 
 
 # -- delivered CSV lines -------------------------------------------------------
@@ -319,20 +337,27 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.feed_quarantine(_lines(spark, root))
+def feed_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(deliveries.feed_quarantine(_lines(spark, root)), "bronze", "feed_quarantine", warehouse)
+
+
+def _parsed(spark: SparkSession, root: str, feed: str, warehouse: str | None) -> DataFrame:
+    """Typed rows of one feed; its rejected lines go to the table ``<feed>_quarantine``."""
+    lines = _lines(spark, root)
+    _stored(deliveries.feed_quarantine(lines).where(f"feed = '{feed}'"), "bronze", f"{feed}_quarantine", warehouse)
+    return deliveries.parse_feed(lines, feed)
 
 
-def parse_sales_feed(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.parse_feed(_lines(spark, root), "sales_details")
+def parse_sales_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _parsed(spark, root, "sales_details", warehouse)
 
 
-def parse_customer_feed(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.parse_feed(_lines(spark, root), "cust_info")
+def parse_customer_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _parsed(spark, root, "cust_info", warehouse)
 
 
-def parse_product_feed(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.parse_feed(_lines(spark, root), "prd_info")
+def parse_product_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _parsed(spark, root, "prd_info", warehouse)
 
 
 def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -387,6 +412,13 @@ def publish_gold(spark: SparkSession, root: str) -> DataFrame:
     return layers.counts_frame(spark, counts, ("name",))
 
 
+def publish_marts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the star schema, store its flat and summary tables with it; rows and amount of each."""
+    house = layers.Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
+    house.publish_gold(layers.new_run_id(), silver_tables=silver.build_silver(read_raw_tables(spark, root)))
+    return house.publish_marts()
+
+
 def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact partitioned by order year and report rows per stored partition."""
     table = VersionedTable(spark, scratch_dir(spark, "fact-by-year"))
@@ -401,7 +433,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_order_value_quantiles(Star(spark, root).sales_flat)
+    return approx.approx_order_value_quantiles(Star(spark, root).sales_attributes)
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -412,19 +444,30 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return graph.customer_identity_clusters(read_table(spark, root, "crm_cust_info"))
 
 
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return graph.customer_master(graph.customer_identity_clusters(star.raw["crm_cust_info"]),
+                                 star.silver("crm_cust_info"), star.silver("crm_sales_details"))
+
+
 # -- models ------------------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments_kmeans(Star(spark, root).fact_sales)
 
 
-def gender_imputation(spark: SparkSession, root: str) -> DataFrame:
+def gender_imputation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Predicted genders, stored beside the dimension, with the model's held-out accuracy in a table of its own."""
     star = Star(spark, root)
-    return models.gender_imputation(star.silver("crm_cust_info"), star.dim_customers.df)
+    people = pin(star.silver("crm_cust_info"), "customers")
+    accuracy = models.gender_model_accuracy(people)
+    _stored(spark.createDataFrame([(accuracy,)], "held_out_accuracy double"), "gold", "gender_accuracy", warehouse)
+    rows = gold.customer_rows(people, star.silver("erp_cust_az12"), star.silver("erp_loc_a101"))
+    return _stored(models.gender_imputation(people, rows), "gold", "gender_predictions", warehouse)
 
 
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.sales_forecast(Star(spark, root).sales_flat)
+    return models.sales_forecast(Star(spark, root).sales_attributes)
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:

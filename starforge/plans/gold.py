@@ -71,9 +71,9 @@ def gold_dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
     return number_rows(rows, "product_key", order)
 
 
-FACT_SELECT = """s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-  s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+MEASURES_SELECT = """s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
   s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price"""
+FACT_SELECT = "s.sls_ord_num AS order_number, p.product_key, c.customer_key, " + MEASURES_SELECT
 
 
 def match_sales_to_dimensions(sales: DataFrame, products: DataFrame | Numbered | None,

@@ -27,12 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans import gold, silver
+from starforge.plans import gold, marts, silver
 from starforge.schemas import AUDIT, BRONZE, BRONZE_TABLES, FEED_FILES, GOLD, GOLD_OBJECTS, SILVER
 from starforge.sources.csv_feeds import read_feed
 from starforge.sources.storage import VersionedTable, committed_attempt, write_once
 
 LAYERS = ("bronze", "silver", "gold")
+MARTS = ("sales_flat", "sales_summary")
 
 
 class Warehouse:
@@ -213,6 +214,26 @@ class Warehouse:
         frames = {"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact_sales}
         return self._load_layer(run_id, "gold", frames, publish)
 
+    def publish_marts(self) -> DataFrame:
+        """Store the flat and the summary sales table of the published gold run; rows and amount of each.
+
+        Both are stored in the gold run that they come from, so readers of a run see
+        marts that fit its star, and those of a newer run take their place with it.
+        A run that has its marts already keeps them.
+        """
+        now = self.snapshot()
+        run_id = now.runs["gold"]
+
+        def flat():
+            return marts.flat_from_star(*[now.read("gold", t) for t in ("fact_sales", "dim_products", "dim_customers")])
+
+        self.write_table(run_id, "gold", "sales_flat", flat)
+        self.write_table(run_id, "gold", "sales_summary", lambda: marts.sales_summary(now.read("gold", "sales_flat")))
+        return self.spark.sql(
+            " UNION ALL ".join(f"""SELECT '{t}' AS name, count(1) AS row_count,
+                                     coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS sales_amount FROM {{{t}}}"""
+                               for t in MARTS), **{t: now.read("gold", t) for t in MARTS})
+
     def refresh(self, source_root: str, run_id: str | None = None,
                 run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> dict[tuple[str, str], int]:
         """The whole warehouse from CSV feeds, published only once all three layers are complete."""
@@ -236,7 +257,13 @@ class Snapshot:
     runs: dict[str, str]
 
     def tables(self, layer: str) -> tuple[str, ...]:
-        return () if layer not in self.runs else tuple(GOLD_OBJECTS if layer == "gold" else BRONZE_TABLES)
+        if layer not in self.runs:
+            return ()
+        if layer != "gold":
+            return tuple(BRONZE_TABLES)
+        house = self.warehouse
+        return (*GOLD_OBJECTS, *[t for t in MARTS if committed_attempt(
+            house.spark, house.table_path(self.runs[layer], layer, t))])
 
     def path(self, layer: str, table: str) -> str:
         if layer not in self.runs:

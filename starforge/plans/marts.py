@@ -9,13 +9,14 @@ from starforge.operators.ordinal import Numbered
 from starforge.plans.gold import (
     CUSTOMER_COLUMNS,
     FACT_SELECT,
+    MEASURES_SELECT,
     PRODUCT_COLUMNS,
     match_sales_to_dimensions,
     product_rows,
 )
 
-FLAT_SELECT = FACT_SELECT + ", " + ", ".join(
-    [f"c.{c}" for c in CUSTOMER_COLUMNS] + [f"p.{c}" for c in PRODUCT_COLUMNS])
+ATTRIBUTES_SELECT = ", ".join([f"c.{c}" for c in CUSTOMER_COLUMNS] + [f"p.{c}" for c in PRODUCT_COLUMNS])
+FLAT_SELECT = f"{FACT_SELECT}, {ATTRIBUTES_SELECT}"
 
 
 def sales_flat(sales: DataFrame, dim_products: Numbered, dim_customers: Numbered) -> DataFrame:
@@ -28,6 +29,24 @@ def sales_flat(sales: DataFrame, dim_products: Numbered, dim_customers: Numbered
     return match_sales_to_dimensions(sales, dim_products, dim_customers, FLAT_SELECT)
 
 
+def sales_attributes(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of :func:`sales_flat` without surrogate keys, from dimension rows that are not numbered.
+
+    Reports that use no key read this, and so need neither dimension sorted and stored.
+    """
+    return match_sales_to_dimensions(sales, products, customers,
+                                     f"s.sls_ord_num AS order_number, {MEASURES_SELECT}, {ATTRIBUTES_SELECT}")
+
+
+def flat_from_star(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The flat sales table from a stored fact and its stored dimensions, matched by surrogate key."""
+    return fact.sparkSession.sql(
+        f"""SELECT s.*, {ATTRIBUTES_SELECT} FROM {{fact}} s
+            LEFT JOIN {{products}} p ON s.product_key = p.product_key
+            LEFT JOIN {{customers}} c ON s.customer_key = c.customer_key""",
+        fact=fact, products=dim_products, customers=dim_customers)
+
+
 def sales_summary(flat: DataFrame) -> DataFrame:
     """Amount, quantity, lines, distinct orders and distinct customers per month, country, category."""
     return flat.sparkSession.sql(
@@ -87,6 +106,12 @@ SELECT date_trunc('month', order_date)::DATE AS order_month, country, category,
 FROM sales_flat GROUP BY ALL
 """
 
+PUBLISH_MARTS_SQL = f"""
+SELECT 'sales_flat' AS name, count(*) AS row_count, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS sales_amount
+FROM sales_flat
+UNION ALL SELECT 'sales_summary', count(*), CAST(coalesce(sum(sales_amount), 0) AS BIGINT) FROM ({SALES_SUMMARY_SQL})
+"""
+
 STAR_INTEGRITY_SQL = """
 SELECT 'fact_missing_product' AS "check", (SELECT count(*) FROM fact_sales WHERE product_key IS NULL) AS violations
 UNION ALL SELECT 'fact_missing_customer', (SELECT count(*) FROM fact_sales WHERE customer_key IS NULL)

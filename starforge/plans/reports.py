@@ -14,10 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from starforge.functions.cleanse import parse_int_date
-
-from starforge.functions.cleanse import match_key
+from starforge.functions.cleanse import match_key, parse_int_date
 from starforge.operators.ordinal import number_rows, rank_with_running_sum
+from starforge.session import pin
 
 
 def _sql(df: DataFrame, text: str, **frames: DataFrame) -> DataFrame:
@@ -265,24 +264,23 @@ GROUP BY first_year
 def sales_with_version_asof(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line with the product version valid on its order date (an as-of join).
 
-    Lines are equi-joined to the versions of their product number (few per
-    product) with the validity interval as a join condition; the latest start
-    wins, ties to the lowest version id, picked by a window over each line's
-    candidates.  Lines carry a row id so repeated lines stay apart.
+    The versions of a product number travel as one array, latest start first and
+    ties by lowest version id; a line takes the first one valid on its order
+    date.  Each line meets one row, so lines are neither multiplied nor sorted.
     """
     return _sql(sales, f"""
-        SELECT order_number, product_number, order_date, sales_amount,
-               product_id, category_id, cost, product_line
+        SELECT order_number, product_number, order_date, sales_amount, version.prd_id AS product_id,
+          version.cat_id AS category_id, version.prd_cost AS cost, version.prd_line AS product_line
         FROM (SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number,
                 s.sls_order_dt AS order_date, s.sls_sales AS sales_amount,
-                v.prd_id AS product_id, v.cat_id AS category_id, v.prd_cost AS cost, v.prd_line AS product_line,
-                row_number() OVER (PARTITION BY s._line ORDER BY v.prd_start_dt DESC, v.prd_id ASC) AS _pick
-              FROM (SELECT *, monotonically_increasing_id() AS _line FROM {{sales}}) s
-              LEFT JOIN (SELECT *, {match_key('prd_key')} AS _k FROM {{products}}
-                         WHERE prd_start_dt IS NOT NULL) v
-                ON {match_key('s.sls_prd_key')} = v._k AND v.prd_start_dt <= s.sls_order_dt
-                   AND (v.prd_end_dt IS NULL OR v.prd_end_dt >= s.sls_order_dt))
-        WHERE _pick = 1""", sales=sales, products=products)
+                get(filter(p.versions, v -> v.prd_start_dt <= s.sls_order_dt
+                                            AND coalesce(v.prd_end_dt >= s.sls_order_dt, true)), 0) AS version
+              FROM {{sales}} s
+              LEFT JOIN (SELECT {match_key('prd_key')} AS k,
+                           sort_array(collect_list(struct(-unix_date(prd_start_dt) AS latest, prd_id, cat_id,
+                             prd_cost, prd_line, prd_start_dt, prd_end_dt))) AS versions
+                         FROM {{products}} WHERE prd_start_dt IS NOT NULL AND prd_key IS NOT NULL GROUP BY 1) p
+                ON {match_key('s.sls_prd_key')} = p.k)""", sales=sales, products=products)
 
 
 SALES_WITH_VERSION_ASOF_SQL = """
@@ -357,17 +355,19 @@ def product_pairs(raw_sales: DataFrame, min_orders: int = 20) -> DataFrame:
 
     A pair can only reach ``min_orders`` if each of its products does, so
     orders are first reduced to their distinct products and then to products
-    that are frequent on their own; only those are paired within an order.
+    that are frequent on their own; only those are paired within an order.  The
+    distinct products of all orders are stored, as they are read several times.
     """
+    bought = pin(_sql(raw_sales, f"""
+        SELECT DISTINCT sls_ord_num AS o, {match_key('sls_prd_key')} AS p FROM {{raw_sales}}
+        WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL""", raw_sales=raw_sales), "order-products")
     return _sql(raw_sales, f"""
-        WITH op AS (SELECT DISTINCT sls_ord_num AS o, {match_key('sls_prd_key')} AS p FROM {{raw_sales}}
-                    WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
-             frequent AS (SELECT p FROM op GROUP BY p HAVING count(1) >= {int(min_orders)}),
-             fop AS (SELECT op.o, op.p FROM op LEFT SEMI JOIN frequent f ON op.p = f.p)
+        WITH frequent AS (SELECT p FROM {{op}} GROUP BY p HAVING count(1) >= {int(min_orders)}),
+             fop AS (SELECT op.o, op.p FROM {{op}} op LEFT SEMI JOIN frequent f ON op.p = f.p)
         SELECT a.p AS product_a, b.p AS product_b, count(1) AS orders,
-          count(1) / (SELECT count(DISTINCT o) FROM op) AS support
+          count(1) / (SELECT count(DISTINCT o) FROM {{op}}) AS support
         FROM fop a JOIN fop b ON a.o = b.o AND a.p < b.p
-        GROUP BY a.p, b.p HAVING count(1) >= {int(min_orders)}""", raw_sales=raw_sales)
+        GROUP BY a.p, b.p HAVING count(1) >= {int(min_orders)}""", op=bought)
 
 
 PRODUCT_PAIRS_SQL = """
@@ -437,12 +437,12 @@ def rfm_scores(fact: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFra
     Each measure ranks all customers (best first, ties by key) with the
     distributed numbering operator; score = 5 - floor(5 * (rank - 1) / N).
     """
-    base = _sql(fact, f"""
+    base = pin(_sql(fact, f"""
         SELECT customer_key, datediff(DATE'{as_of.isoformat()}', max(order_date)) AS recency_days,
           count(DISTINCT order_number) AS frequency,
           coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS monetary
         FROM {{fact}} WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
-        GROUP BY customer_key""", fact=fact)
+        GROUP BY customer_key""", fact=fact), "rfm")
     r = number_rows(base, "_rank", ["recency_days", "customer_key"])
     f = number_rows(base.select("customer_key", "frequency"), "_rank", ["-frequency", "customer_key"])
     m = number_rows(base.select("customer_key", "monetary"), "_rank", ["-monetary", "customer_key"])

@@ -111,3 +111,18 @@ def test_a_missing_feed_is_audited_and_a_resumed_run_has_one_row_per_table(spark
     house.load_bronze(write_feeds(FEEDS), "run")
     audit = house.audit().collect()
     assert len(audit) == 7 and {a.status for a in audit} == {"ok"}
+
+
+def test_marts_belong_to_their_gold_run(spark):
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    house.refresh(write_feeds(FEEDS), run_id="run-a")
+    first = sorted(tuple(r) for r in house.publish_marts().collect())
+    total = sum(r.sales_amount for r in house.read("gold", "fact_sales").collect())
+    assert first == [("sales_flat", 2, total), ("sales_summary", 2, total)]
+    assert sorted(tuple(r) for r in house.publish_marts().collect()) == first
+    before = house.snapshot()
+    house.refresh(write_feeds(FEEDS | {"crm_sales_details": FEEDS["crm_sales_details"][:2]}), run_id="run-b")
+    assert "sales_flat" not in house.snapshot().tables("gold")
+    house.publish_marts()
+    assert before.read("gold", "sales_flat").count() == 2
+    assert house.read("gold", "sales_flat").count() == house.read("gold", "fact_sales").count() == 1

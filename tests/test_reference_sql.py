@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import customers, gold, layers, marts, merges, partitioned, quality, reports, silver
+from starforge.plans import customers, gold, graph, layers, marts, merges, partitioned, quality, reports, silver
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
@@ -77,6 +77,8 @@ QUERIES = {
     "incremental_fact_refresh": (jobs.incremental_fact_refresh, merges.incremental_fact_refresh_sql()),
     "load_silver": (jobs.load_silver, with_star(layers.LOAD_SILVER_SQL)),
     "publish_gold": (jobs.publish_gold, with_star(layers.PUBLISH_GOLD_SQL)),
+    "publish_marts": (jobs.publish_marts, with_star(marts.PUBLISH_MARTS_SQL)),
+    "customer_master": (jobs.customer_master, with_star(graph.CUSTOMER_MASTER_SQL)),
     "partitioned_fact_write": (jobs.partitioned_fact_write, with_star(partitioned.PARTITIONED_FACT_WRITE_SQL)),
 }
 
