@@ -96,6 +96,20 @@ def _frames(data: memoryview) -> Iterator[bytes]:
             yield body
 
 
+def dictionary_sample(rows: DataFrame) -> DataFrame:
+    """At most ``SAMPLE_PAGES`` pages with the beginning of their text, spread evenly over all pages.
+
+    Pages fall into that many buckets by a hash of id and address, and each
+    bucket gives the page with the smallest hash.  Only the hashes are compared,
+    so texts are read for the chosen pages alone.
+    """
+    return rows.sparkSession.sql(
+        f"""WITH r AS (SELECT *, xxhash64(page_id, url) AS place FROM {{r}}),
+                 c AS (SELECT min(place) AS place FROM r GROUP BY pmod(place, {SAMPLE_PAGES}))
+            SELECT /*+ BROADCAST(c) */ r.place, first(struct(r.page_id, r.url, left(r.html, {SAMPLE_BYTES}) AS html)) AS page
+            FROM r JOIN c ON r.place = c.place GROUP BY r.place""", r=rows).select("place", "page.*")
+
+
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write one record for each page to archive files in the new folder ``path``.
 
@@ -107,9 +121,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     spark = pages.sparkSession
     rows = pages.selectExpr(f"CAST(`{page_id}` AS BIGINT) AS page_id", f"CAST(`{url}` AS STRING) AS url",
                             f"coalesce(CAST(`{html}` AS STRING), '') AS html")
-    sample = rows.selectExpr("page_id", "url", f"left(html, {SAMPLE_BYTES}) AS html", "xxhash64(page_id, url) AS place"
-                             ).orderBy("place").limit(SAMPLE_PAGES).collect()
-    dictionary = build_dictionary([warc_record(r.page_id, r.url, r.html.encode(), None) for r in sample])
+    dictionary = build_dictionary([warc_record(r.page_id, r.url, r.html.encode(), None)
+                                   for r in sorted(dictionary_sample(rows).collect(), key=lambda r: r.place)])
     kept = spark.sql("""SELECT digest, page_id AS kept_id FROM (
                           SELECT sha1(html) AS digest, max(page_id) AS page_id, count(1) AS n FROM {r} GROUP BY 1)
                         WHERE n > 1""", r=rows)

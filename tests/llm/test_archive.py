@@ -3,7 +3,7 @@
 import hashlib
 from base64 import b32encode
 
-from starforge.llm.archive import read_archives, write_archives
+from starforge.llm.archive import SAMPLE_PAGES, dictionary_sample, read_archives, write_archives
 
 
 def test_round_trip(spark, tmp_path):
@@ -27,3 +27,11 @@ def test_round_trip(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archives")
     assert read_archives(spark, f"{tmp_path}/archives").isEmpty()
+
+
+def test_dictionary_sample_is_bounded_and_takes_repeated_pages_once(spark):
+    pages = spark.sql("""SELECT id AS page_id, 'u' AS url, 'text' AS html FROM range(5000)
+                         UNION ALL SELECT 1, 'same', 'text' FROM range(5000)""")
+    found = dictionary_sample(pages).collect()
+    assert SAMPLE_PAGES * 0.9 < len(found) <= SAMPLE_PAGES
+    assert len({(r.page_id, r.url) for r in found}) == len(found)
