@@ -163,8 +163,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Later comparisons are between documents of these pairs too.
     pairs = pin(pairs, "pairs")
-    needed = spark.sql("""SELECT t.* FROM {t} t LEFT SEMI JOIN (SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}) p
-                          ON t.doc_id = p.doc_id""", t=texts, p=pairs)
+    # Their ids are stored first: as long as those are few, Spark then need not shuffle every text to find them.
+    paired = pin(spark.sql("SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}", p=pairs), "paired")
+    needed = spark.sql("SELECT t.* FROM {t} t LEFT SEMI JOIN {p} p ON t.doc_id = p.doc_id", t=texts, p=paired)
     sets = pin(add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"]), "shingles")
 
     def confirm(candidates: DataFrame) -> DataFrame:
