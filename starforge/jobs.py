@@ -419,6 +419,16 @@ def publish_marts(spark: SparkSession, root: str, warehouse: str | None = None)
     return house.publish_marts()
 
 
+def warehouse_delivery_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Build all layers from the typed tables, apply every delivered file to them, and summarise the sales."""
+    house = layers.Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
+    house.rebuild({t: (lambda df=df: df) for t, df in read_raw_tables(spark, root).items()}, layers.new_run_id())
+    house.apply_deliveries(_lines(spark, root))
+    now = house.snapshot()
+    return marts.sales_summary(marts.flat_from_star(
+        *[now.read("gold", t) for t in ("fact_sales", "dim_products", "dim_customers")]))
+
+
 def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact partitioned by order year and report rows per stored partition."""
     table = VersionedTable(spark, scratch_dir(spark, "fact-by-year"))

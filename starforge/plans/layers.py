@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans import gold, marts, silver
 from starforge.schemas import AUDIT, BRONZE, BRONZE_TABLES, FEED_FILES, GOLD, GOLD_OBJECTS, SILVER
+from starforge.sources import deliveries
 from starforge.sources.csv_feeds import read_feed
 from starforge.sources.storage import VersionedTable, committed_attempt, write_once
 
@@ -164,10 +165,11 @@ class Warehouse:
 
     def load_bronze(self, source_root: str, run_id: str, publish: bool = True) -> dict[str, int]:
         """The six CSV feeds under ``source_root`` as typed bronze tables of run ``run_id``."""
+        return self._load_layer(run_id, "bronze", self._feeds(source_root), publish)
+
+    def _feeds(self, source_root: str) -> dict[str, Callable[[], DataFrame]]:
         src = source_root.rstrip("/")
-        frames = {t: (lambda t=t: read_feed(self.spark, f"{src}/{FEED_FILES[t]}", BRONZE[t]))
-                  for t in BRONZE_TABLES}
-        return self._load_layer(run_id, "bronze", frames, publish)
+        return {t: (lambda t=t: read_feed(self.spark, f"{src}/{FEED_FILES[t]}", BRONZE[t])) for t in BRONZE_TABLES}
 
     def load_silver(self, run_id: str, run_ts: dt.datetime = silver.DEFAULT_RUN_TS,
                     bronze: dict[str, DataFrame] | None = None, bronze_run: str | None = None,
@@ -237,16 +239,57 @@ class Warehouse:
     def refresh(self, source_root: str, run_id: str | None = None,
                 run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> dict[tuple[str, str], int]:
         """The whole warehouse from CSV feeds, published only once all three layers are complete."""
-        run_id = run_id or new_run_id()
-        counts = {}
-        for table, n in self.load_bronze(source_root, run_id, publish=False).items():
-            counts[("bronze", table)] = n
-        for table, n in self.load_silver(run_id, run_ts, bronze_run=run_id, publish=False).items():
-            counts[("silver", table)] = n
-        for table, n in self.publish_gold(run_id, silver_run=run_id, publish=False).items():
-            counts[("gold", table)] = n
+        return self.rebuild(self._feeds(source_root), run_id or new_run_id(), run_ts)
+
+    def rebuild(self, bronze: dict[str, Callable[[], DataFrame]], run_id: str,
+                run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> dict[tuple[str, str], int]:
+        """All layers of run ``run_id`` from functions that give its bronze tables, published together."""
+        counts = {"bronze": self._load_layer(run_id, "bronze", bronze, publish=False),
+                  "silver": self.load_silver(run_id, run_ts, bronze_run=run_id, publish=False),
+                  "gold": self.publish_gold(run_id, silver_run=run_id, publish=False)}
         self.publish(run_id, *LAYERS)
-        return counts
+        return {(layer, table): n for layer, tables in counts.items() for table, n in tables.items()}
+
+    def apply_deliveries(self, lines: DataFrame, run_id: str | None = None,
+                         run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> bool:
+        """Add delivered CRM files to the published warehouse as a new run; False if all were applied before.
+
+        Each file name counts once, from its earliest delivery.  The run first
+        stores the list of its files, so when it is stopped and started again
+        under its id it applies just those, whatever has arrived since.  The list
+        and the rejected lines (``feed_quarantine``) are published with the run's
+        tables.  Dimensions and fact are keyed anew: a sale stored earlier finds
+        its customer or product once that is delivered.
+        """
+        run_id, before, sql = run_id or new_run_id(), self.snapshot(), self.spark.sql
+
+        def with_earlier(table: str, new: DataFrame) -> DataFrame:
+            earlier = committed_attempt(self.spark, self.table_path(before.runs["bronze"], "bronze", table))
+            return self.spark.read.parquet(earlier).unionByName(new) if earlier else new
+
+        def applied_files() -> DataFrame:
+            arrived = sql("SELECT DISTINCT file_name FROM {l}", l=deliveries.data_lines(lines))
+            return sql("SELECT file_name, min(run_id) AS run_id FROM {a} GROUP BY file_name",
+                       a=with_earlier("applied_files", arrived.selectExpr("file_name", "'~' AS run_id"))).selectExpr(
+                "file_name", f"CASE run_id WHEN '~' THEN '{run_id}' ELSE run_id END AS run_id")
+
+        self.write_table(run_id, "bronze", "applied_files", applied_files)
+        files = self.spark.read.parquet(self.table_data(run_id, "bronze", "applied_files")).where(f"run_id = '{run_id}'")
+        if files.isEmpty():
+            return False
+        new = sql("SELECT l.* FROM {l} l LEFT SEMI JOIN {f} f ON l.file_name = f.file_name",
+                  l=deliveries.first_deliveries(lines), f=files)
+
+        def table_with_deliveries(table: str) -> DataFrame:
+            stored, feed = before.read("bronze", table), table.removeprefix("crm_")
+            if feed not in deliveries.FEEDS:
+                return stored
+            return stored.unionByName(deliveries.parse_feed(new, feed).select(*BRONZE[table].names))
+
+        self.write_table(run_id, "bronze", "feed_quarantine",
+                         lambda: with_earlier("feed_quarantine", deliveries.feed_quarantine(new)))
+        self.rebuild({t: (lambda t=t: table_with_deliveries(t)) for t in BRONZE_TABLES}, run_id, run_ts)
+        return True
 
 
 @dataclass(frozen=True)

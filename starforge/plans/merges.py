@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.ordinal import Numbered, number_rows
 from starforge.plans import silver
-from starforge.plans.gold import FACT_SELECT, match_sales_to_dimensions
+from starforge.plans.gold import FACT_SELECT, GOLD_SQL, match_sales_to_dimensions
+from starforge.plans.marts import SALES_SUMMARY_SQL
 from starforge.schemas import BRONZE
 from starforge.session import pin
 from starforge.sources import deliveries
@@ -229,7 +230,15 @@ FROM run2
 
 
 def incremental_fact_refresh_sql() -> str:
-    from starforge.plans.gold import GOLD_SQL
     return ("WITH " + _merged("sales_details", "crm_sales_details", "merged_sales") + ", "
             + silver.silver_sql_over(crm_sales_details="merged_sales") + "," + GOLD_SQL
             + " SELECT * FROM fact_sales")
+
+
+WAREHOUSE_DELIVERY_REFRESH_SQL = (
+    "WITH " + _merged("cust_info", "crm_cust_info", "merged_cust_info") + "".join(
+        ", " + deliveries.accepted_sql(feed, f"delivered_{feed}")
+        + f", merged_{feed} AS (SELECT * FROM crm_{feed} UNION ALL SELECT * FROM delivered_{feed})"
+        for feed in ("prd_info", "sales_details"))
+    + ", " + silver.silver_sql_over(**{f"crm_{feed}": f"merged_{feed}" for feed in deliveries.FEEDS})
+    + "," + GOLD_SQL + SALES_SUMMARY_SQL)

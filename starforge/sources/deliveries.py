@@ -246,14 +246,18 @@ GROUP BY x.file_name
 def delivered_sql(feed: str, name: str) -> str:
     """Reference SQL common table expressions ending in ``name``: the accepted lines of the
     earliest delivery of each ``feed`` file, as raw table rows."""
+    first = ("first_lines AS (SELECT l.* FROM feed_lines l JOIN (SELECT file_name, min(received_at) AS m "
+             "FROM feed_lines GROUP BY file_name) f ON l.file_name = f.file_name AND l.received_at = f.m), ")
+    ctes = DATA_LINES_SQL.strip()[len("WITH "):].replace("FROM feed_lines WHERE line_no > 1",
+                                                          "FROM first_lines WHERE line_no > 1")
+    return first + ctes + ", " + accepted_sql(feed, name)
+
+
+def accepted_sql(feed: str, name: str) -> str:
+    """Reference SQL common table expression ``name``: accepted lines of ``feed`` among parsed lines ``r``."""
     cols = []
     for i, f in enumerate(FEEDS[feed].fields):
         t = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "date": "DATE",
              "timestamp_ntz": "TIMESTAMP"}[f.dataType.simpleString()]
         cols.append(f"CAST(nullif(_f[{i + 1}], '') AS {t}) AS {f.name}")
-    first = ("first_lines AS (SELECT l.* FROM feed_lines l JOIN (SELECT file_name, min(received_at) AS m "
-             "FROM feed_lines GROUP BY file_name) f ON l.file_name = f.file_name AND l.received_at = f.m), ")
-    ctes = DATA_LINES_SQL.strip()[len("WITH "):].replace("FROM feed_lines WHERE line_no > 1",
-                                                          "FROM first_lines WHERE line_no > 1")
-    return (first + ctes + f", {name} AS (SELECT {', '.join(cols)} FROM r "
-            f"WHERE feed = '{feed}' AND reason IS NULL)")
+    return f"{name} AS (SELECT {', '.join(cols)} FROM r WHERE feed = '{feed}' AND reason IS NULL)"

@@ -126,3 +126,39 @@ def test_marts_belong_to_their_gold_run(spark):
     house.publish_marts()
     assert before.read("gold", "sales_flat").count() == 2
     assert house.read("gold", "sales_flat").count() == house.read("gold", "fact_sales").count() == 1
+
+
+# Made-up deliveries: a customer (with one bad line), a sale to that customer, and the product of a sale stored before.
+DELIVERED = {
+    "source_crm/cust_info/2021-04-01/a.csv": ["3,CU3,Cy,Dahl,S,M,2021-02-01", "4,CU4"],
+    "source_crm/sales_details/2021-04-02/b.csv": ["SO3,P-1,3,20210301,20210305,20210310,12,2,6"],
+    "source_crm/prd_info/2021-04-03/c.csv": ["12,AB-CD-P-9,Rope,3,S,2021-01-01 00:00:00,"],
+}
+
+
+def test_deliveries_reach_stored_sales_once_also_after_a_stop(spark, monkeypatch):
+    rows = [(name, n, line, f"2021-04-0{day} 00:00:00") for name, lines in DELIVERED.items() for day in (5, 6)
+            for n, line in enumerate(["header", *lines], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, received_at string").selectExpr(
+        "file_name", "line_no", "line", "CAST(received_at AS TIMESTAMP_NTZ) AS received_at")
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    house.refresh(write_feeds(FEEDS), run_id="full")
+
+    def keyed():
+        """Order numbers with whether they have a product and a customer."""
+        return sorted((r.order_number, r.product_key is not None, r.customer_key is not None)
+                      for r in house.read("gold", "fact_sales").collect())
+
+    assert keyed() == [("SO1", True, True), ("SO2", False, True)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(house, "load_silver", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt))
+        house.apply_deliveries(lines.where("file_name LIKE '%/c.csv'"), "stopped")
+    assert house.published_run("bronze") == "full"
+    # More files have arrived by the restart; they wait for the next run.
+    assert house.apply_deliveries(lines, "stopped")
+    assert keyed() == [("SO1", True, True), ("SO2", True, True)]
+    assert house.apply_deliveries(lines, "rest")
+    assert keyed() == [("SO1", True, True), ("SO2", True, True), ("SO3", True, True)]
+    assert not house.apply_deliveries(lines) and house.published_run("gold") == "rest"
+    quarantine = spark.read.parquet(house.table_data("rest", "bronze", "feed_quarantine"))
+    assert [r.line for r in quarantine.collect()] == ["4,CU4"]

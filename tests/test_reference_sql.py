@@ -79,6 +79,7 @@ QUERIES = {
     "publish_gold": (jobs.publish_gold, with_star(layers.PUBLISH_GOLD_SQL)),
     "publish_marts": (jobs.publish_marts, with_star(marts.PUBLISH_MARTS_SQL)),
     "customer_master": (jobs.customer_master, with_star(graph.CUSTOMER_MASTER_SQL)),
+    "warehouse_delivery_refresh": (jobs.warehouse_delivery_refresh, merges.WAREHOUSE_DELIVERY_REFRESH_SQL),
     "partitioned_fact_write": (jobs.partitioned_fact_write, with_star(partitioned.PARTITIONED_FACT_WRITE_SQL)),
 }
 
