@@ -14,6 +14,13 @@ In a large family, copies of one original may be similar to it but hardly to one
 another.  A candidate that fails is therefore compared with the centre of its
 neighbour's group, the document with the most confirmed links, until no such
 comparison links anything new.
+
+Where very many documents resemble one another, as around a long common passage,
+the closest neighbours of a document can hide a copy of it.  Documents that have
+more neighbours in some tree than were looked at are therefore searched by their
+words: those from different groups that share a run of words are compared too,
+except for runs of passages so common that this means very many comparisons for
+each document.
 """
 
 from __future__ import annotations
@@ -31,9 +38,13 @@ SHINGLE = 5
 TREES, DEPTH = 16, 8
 HASHES = TREES * DEPTH
 LEAST_PREFIX = 2
-NEIGHBOURS = 3
+NEIGHBOURS = 4
 # Of 128 one-bit hashes, two documents of similarity 0.75 differ in 16 on average; over 34 lies 5 deviations off.
 MOST_BITS = 34
+# A run of words is part of a common passage if it asks for more comparisons than this for each document that has it.
+MOST_COMPARED = 50
+# The documents of one run are listed in one row, which must fit into memory.
+LONGEST_LIST = 100_000
 
 _RNG = np.random.default_rng(75)
 _SLOPES = _RNG.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -93,7 +104,10 @@ def _sign(column: pa.Array) -> list[pa.Array]:
 
 
 def _neighbours(batches):
-    """Pairs of neighbours in sorted keys that share a long enough prefix and whose bits mostly agree."""
+    """Pairs of neighbours in sorted keys that share a long enough prefix and whose bits mostly agree.
+
+    A row with ``apart`` 0 marks a document that may have more such neighbours than were looked at.
+    """
     held = None
     for batch in batches:
         tree, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -108,6 +122,10 @@ def _neighbours(batches):
             hit = (shared >= LEAST_PREFIX) & (differ <= MOST_BITS) & (tree[step:] == tree[:-step])
             a, b = np.sort([doc[step:][hit], doc[:-step][hit]], axis=0)
             found.append(np.stack([a, b, np.full(len(a), step)]))
+            if step == NEIGHBOURS:
+                full = (shared >= LEAST_PREFIX) & (tree[step:] == tree[:-step])
+                crowded = np.unique([doc[step:][full], doc[:-step][full]])
+                found.append(np.stack([crowded, crowded, np.zeros(len(crowded), np.int64)]))
         held = tuple(x[-NEIGHBOURS:] for x in (tree, doc, key, bits))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
@@ -123,6 +141,32 @@ def _sets(column: pa.Array) -> list[pa.Array]:
     return [pa.array(out, pa.binary())]
 
 
+def _runs(batches):
+    """One row for each shingle of each document."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(2))
+        counts = np.diff(offsets) // 8
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.frombuffer(data, np.int64)), *(pa.array(np.repeat(batch.column(k).to_numpy(), counts)) for k in (0, 1))],
+            names=["run", "doc_id", "component"])
+
+
+def _across(batches):
+    """Pairs of documents from different components in lists sorted by component."""
+    for batch in batches:
+        lists = batch.column(0)
+        component, doc = (x.to_numpy() for x in lists.flatten().flatten())
+        found, ends = [np.zeros((2, 0), np.int64)], np.cumsum(lists.value_lengths().to_numpy())
+        for i, j in zip(np.concatenate([[0], ends[:-1]]), ends):
+            after = i + np.searchsorted(component[i:j], component[i:j], side="right")
+            many = j - after
+            left = np.repeat(np.arange(i, j), many)
+            right = np.arange(len(left)) + np.repeat(after - np.cumsum(many) + many, many)
+            found.append(np.unique(np.sort([doc[left], doc[right]], axis=0), axis=1))
+        a, b = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def _similar(least: int):
     def run(batches):
         for batch in batches:
@@ -157,14 +201,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         f"""SELECT tree, doc_id, substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH}) AS prefix, bits
             FROM (SELECT s.doc_id, s.signature, s.bits, explode(sequence(0, {TREES - 1})) AS tree
                   FROM {{s}} s JOIN {{c}} c ON s.doc_id = c.doc_id AND s.set_id = c.set_id)""", s=signed, c=classes)
-    pairs = (trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
-             .mapInArrow(_neighbours, "a long, b long, apart long").where("a <> b")
-             .groupBy("a", "b").agg({"apart": "min"}).toDF("a", "b", "apart"))
-
-    # Later comparisons are between documents of these pairs too.
-    pairs = pin(pairs, "pairs")
-    # Their ids are stored first: as long as those are few, Spark then need not shuffle every text to find them.
-    paired = pin(spark.sql("SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p}", p=pairs), "paired")
+    found = pin(trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
+                .mapInArrow(_neighbours, "a long, b long, apart long")
+                .groupBy("a", "b").agg({"apart": "min"}).toDF("a", "b", "apart"), "pairs")
+    pairs, crowded = found.where("a <> b"), found.where("apart = 0").selectExpr("a AS doc_id")
+
+    # Later comparisons are between these documents too.  Their ids are stored first: as long as those are few,
+    # Spark then need not shuffle every text to find them.
+    paired = pin(spark.sql("SELECT a AS doc_id FROM {p} UNION SELECT b FROM {p} UNION SELECT doc_id FROM {c}",
+                           p=pairs, c=crowded), "paired")
     needed = spark.sql("SELECT t.* FROM {t} t LEFT SEMI JOIN {p} p ON t.doc_id = p.doc_id", t=texts, p=paired)
     sets = pin(add_columns(needed, "text", "shingles binary", _sets, keep=["doc_id"]), "shingles")
 
@@ -204,6 +249,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         groups = pin(connected_components(groups.union(new)), "groups")
         waiting = spark.sql("""SELECT a, b, failed FROM {w} WHERE failed
                                UNION SELECT a, b, true FROM {n} WHERE NOT linked""", w=waiting, n=again)
+
+    runs = spark.sql(
+        """SELECT s.doc_id, coalesce(g.component, s.doc_id) AS component, s.shingles FROM {s} s
+           LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id LEFT JOIN {g} g ON s.doc_id = g.node""",
+        s=sets, c=crowded, g=groups).mapInArrow(_runs, "run long, doc_id long, component long")
+    # Comparisons between the components of a run: half of (all documents squared - the sum of each component's squared).
+    telling = pin(spark.sql(
+        f"""SELECT run FROM (SELECT run, component, count(1) AS n FROM {{r}} GROUP BY run, component)
+            GROUP BY run HAVING count(1) > 1 AND sum(n) <= {LONGEST_LIST}
+            AND sum(n) * sum(n) - sum(n * n) <= 2 * {MOST_COMPARED} * sum(n)""", r=runs), "telling-runs")
+    # Runs of one passage stand in the same documents, whose pairs are then listed once.
+    sharing = spark.sql(
+        """SELECT DISTINCT docs FROM (
+             SELECT array_sort(collect_set(struct(r.component, r.doc_id))) AS docs
+             FROM {r} r JOIN {t} t ON r.run = t.run GROUP BY r.run)""", r=runs, t=telling)
+    hidden = spark.sql(
+        f"""SELECT p.a, p.b FROM (SELECT DISTINCT a, b FROM {{d}}) p
+            JOIN {{s}} x ON p.a = x.doc_id JOIN {{s}} y ON p.b = y.doc_id
+            WHERE 100 * least(x.n_shingles, y.n_shingles) >= {least_percent} * greatest(x.n_shingles, y.n_shingles)
+              AND bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high) <= {MOST_BITS}""",
+        d=sharing.mapInArrow(_across, "a long, b long"), s=spark.sql(
+            """SELECT DISTINCT s.doc_id, s.n_shingles, CAST(conv(hex(substring(s.bits, 1, 8)), 16, -10) AS BIGINT) AS low,
+                      CAST(conv(hex(substring(s.bits, 9, 8)), 16, -10) AS BIGINT) AS high
+               FROM {s} s LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id""", s=signed, c=crowded))
+    new = confirm(hidden).where("linked").select("a", "b")
+    if not new.isEmpty():
+        groups = pin(connected_components(groups.union(new)), "groups")
     return spark.sql(
         """SELECT s.doc_id, s.n_shingles, coalesce(g.component, c.doc_id, s.doc_id) AS component_id,
                   coalesce(s.doc_id = coalesce(g.component, c.doc_id, s.doc_id), true) AS kept

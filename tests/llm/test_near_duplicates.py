@@ -47,6 +47,22 @@ def test_groups_match_all_pairs(spark):
     assert found == brute_force(rows)
 
 
+def test_copies_are_found_in_a_crowd_that_shares_a_long_passage(spark):
+    rng = random.Random(5)
+    words = lambda n: ["%08x" % rng.getrandbits(32) for _ in range(n)]
+    passage, texts, pairs = words(169), [], 100
+    for _ in range(pairs):
+        own = words(35)
+        texts += [passage + own, passage + own[:9] + words(26)]
+    texts += [passage + words(35) for _ in range(2500)]
+    # Any two share 70% of their runs, and the two of a pair 77%.
+    order = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(order, texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    expected = {i: min(order[k - k % 2:k - k % 2 + 2]) if k < 2 * pairs else i for k, i in enumerate(order)}
+    assert found == expected
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a b c")]
