@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from starforge.session import pin
 
-LEAST_SITES = 10
+# Low enough for a passage in a dozen or more documents even if a third of all documents come from one site.
+LEAST_SITES = 5
 SKETCH_BITS = 10
 # Three standard errors of a sketch with 2^10 registers.
 MARGIN = 0.1

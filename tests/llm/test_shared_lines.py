@@ -34,5 +34,17 @@ def test_lines_on_many_sites_stay_in_one_document(spark):
         assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found.collect()} == brute_force(rows, least)
 
 
+def test_long_passages_go_although_one_site_has_a_third_of_the_documents(spark):
+    rng = random.Random(3)
+    passages = [" ".join("%06x" % rng.getrandbits(24) for _ in range(60)) for _ in range(11)]
+    # Passage k is in 10 + k documents.
+    texts = [f"{passage}\nown line {k} {copy}" for k, passage in enumerate(passages) for copy in range(10 + k)]
+    rows = [(i, text, "large" if i % 3 == 0 else f"s{rng.randrange(19)}") for i, text in enumerate(texts)]
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    left = "\n".join(r.text for r in found)
+    assert [left.count(passage) for passage in passages] == [1] * len(passages)
+    assert left.count("own line") == len(rows)
+
+
 def test_no_documents(spark):
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string, source string")).isEmpty()
