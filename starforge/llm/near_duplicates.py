@@ -39,8 +39,6 @@ TREES, DEPTH = 16, 8
 HASHES = TREES * DEPTH
 LEAST_PREFIX = 2
 NEIGHBOURS = 4
-# Of 128 one-bit hashes, two documents of similarity 0.75 differ in 16 on average; over 34 lies 5 deviations off.
-MOST_BITS = 34
 # A run of words is part of a common passage if it asks for more comparisons than this for each document that has it.
 MOST_COMPARED = 50
 # The documents of one run are listed in one row, which must fit into memory.
@@ -103,32 +101,40 @@ def _sign(column: pa.Array) -> list[pa.Array]:
             _binary(bits, HASHES // 8, valid)]
 
 
-def _neighbours(batches):
+def _most_bits(least_percent: int) -> int:
+    """In how many one-bit hashes two documents of this similarity may differ: the average and five deviations."""
+    differ = (1 - least_percent / 100) / 2
+    return int(HASHES * differ + 5 * (HASHES * differ * (1 - differ)) ** 0.5)
+
+
+def _neighbours(most_bits: int):
     """Pairs of neighbours in sorted keys that share a long enough prefix and whose bits mostly agree.
 
     A row with ``apart`` 0 marks a document that may have more such neighbours than were looked at.
     """
-    held = None
-    for batch in batches:
-        tree, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        key = np.frombuffer(text_bytes(batch.column(2))[0], np.uint32).reshape(-1, DEPTH)
-        bits = np.frombuffer(text_bytes(batch.column(3))[0], np.uint64).reshape(-1, HASHES // 64)
-        if held:
-            tree, doc, key, bits = (np.concatenate(x) for x in zip(held, (tree, doc, key, bits)))
-        found = []
-        for step in range(1, min(NEIGHBOURS + 1, len(doc))):
-            shared = np.cumprod(key[step:] == key[:-step], axis=1, dtype=np.int8).sum(axis=1)
-            differ = np.bitwise_count(bits[step:] ^ bits[:-step]).sum(axis=1)
-            hit = (shared >= LEAST_PREFIX) & (differ <= MOST_BITS) & (tree[step:] == tree[:-step])
-            a, b = np.sort([doc[step:][hit], doc[:-step][hit]], axis=0)
-            found.append(np.stack([a, b, np.full(len(a), step)]))
-            if step == NEIGHBOURS:
-                full = (shared >= LEAST_PREFIX) & (tree[step:] == tree[:-step])
-                crowded = np.unique([doc[step:][full], doc[:-step][full]])
-                found.append(np.stack([crowded, crowded, np.zeros(len(crowded), np.int64)]))
-        held = tuple(x[-NEIGHBOURS:] for x in (tree, doc, key, bits))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
+    def run(batches):
+        held = None
+        for batch in batches:
+            tree, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            key = np.frombuffer(text_bytes(batch.column(2))[0], np.uint32).reshape(-1, DEPTH)
+            bits = np.frombuffer(text_bytes(batch.column(3))[0], np.uint64).reshape(-1, HASHES // 64)
+            if held:
+                tree, doc, key, bits = (np.concatenate(x) for x in zip(held, (tree, doc, key, bits)))
+            found = []
+            for step in range(1, min(NEIGHBOURS + 1, len(doc))):
+                shared = np.cumprod(key[step:] == key[:-step], axis=1, dtype=np.int8).sum(axis=1)
+                differ = np.bitwise_count(bits[step:] ^ bits[:-step]).sum(axis=1)
+                hit = (shared >= LEAST_PREFIX) & (differ <= most_bits) & (tree[step:] == tree[:-step])
+                a, b = np.sort([doc[step:][hit], doc[:-step][hit]], axis=0)
+                found.append(np.stack([a, b, np.full(len(a), step)]))
+                if step == NEIGHBOURS:
+                    full = (shared >= LEAST_PREFIX) & (tree[step:] == tree[:-step])
+                    crowded = np.unique([doc[step:][full], doc[:-step][full]])
+                    found.append(np.stack([crowded, crowded, np.zeros(len(crowded), np.int64)]))
+            held = tuple(x[-NEIGHBOURS:] for x in (tree, doc, key, bits))
+            pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
+    return run
 
 
 def _sets(column: pa.Array) -> list[pa.Array]:
@@ -191,7 +197,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked with nothing.  Rows that repeat an id with the same text all keep
     that id; rows with a null id are linked with nothing.
     """
-    spark = docs.sparkSession
+    spark, most_bits = docs.sparkSession, _most_bits(least_percent)
     texts = docs.selectExpr(f"CAST(`{doc_id}` AS BIGINT) AS doc_id", f"`{text}` AS text")
     signed = pin(add_columns(texts, "text", "n_shingles long, set_id binary, signature binary, bits binary", _sign,
                              keep=["doc_id"]), "signatures")
@@ -202,7 +208,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             FROM (SELECT s.doc_id, s.signature, s.bits, explode(sequence(0, {TREES - 1})) AS tree
                   FROM {{s}} s JOIN {{c}} c ON s.doc_id = c.doc_id AND s.set_id = c.set_id)""", s=signed, c=classes)
     found = pin(trees.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
-                .mapInArrow(_neighbours, "a long, b long, apart long")
+                .mapInArrow(_neighbours(most_bits), "a long, b long, apart long")
                 .groupBy("a", "b").agg({"apart": "min"}).toDF("a", "b", "apart"), "pairs")
     pairs, crowded = found.where("a <> b"), found.where("apart = 0").selectExpr("a AS doc_id")
 
@@ -268,7 +274,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         f"""SELECT p.a, p.b FROM (SELECT DISTINCT a, b FROM {{d}}) p
             JOIN {{s}} x ON p.a = x.doc_id JOIN {{s}} y ON p.b = y.doc_id
             WHERE 100 * least(x.n_shingles, y.n_shingles) >= {least_percent} * greatest(x.n_shingles, y.n_shingles)
-              AND bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high) <= {MOST_BITS}""",
+              AND bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high) <= {most_bits}""",
         d=sharing.mapInArrow(_across, "a long, b long"), s=spark.sql(
             """SELECT DISTINCT s.doc_id, s.n_shingles, CAST(conv(hex(substring(s.bits, 1, 8)), 16, -10) AS BIGINT) AS low,
                       CAST(conv(hex(substring(s.bits, 9, 8)), 16, -10) AS BIGINT) AS high

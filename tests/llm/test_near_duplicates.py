@@ -63,6 +63,19 @@ def test_copies_are_found_in_a_crowd_that_shares_a_long_passage(spark):
     assert found == expected
 
 
+def test_lower_similarity_finds_its_pairs(spark):
+    rng = random.Random(6)
+    words = lambda n: ["%08x" % rng.getrandbits(32) for _ in range(n)]
+    texts = []
+    for _ in range(100):
+        own = words(104)
+        texts += [own, own[:75] + words(29)]
+    # The two of a pair share 55% of their runs.
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, least_percent=50).collect()}
+    assert found == {i: i - i % 2 for i in range(200)}
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a b c")]
