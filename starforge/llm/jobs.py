@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.llm import archive, token_totals
+from starforge.llm.byte_pairs import decode_texts, encode_texts
 from starforge.llm.decontaminate import find_contamination
+from starforge.llm.divergence import source_divergence
 from starforge.llm.language import identify_languages, train_languages
 from starforge.llm.near_duplicates import near_duplicates
 from starforge.llm.packing import pack_documents
 from starforge.llm.secrets import KINDS, scan_secrets
 from starforge.llm.shared_lines import remove_shared_lines
 from starforge.llm.similar_vectors import similar_vectors
-from starforge.llm.tokens import TOKENIZER, tokenizer_path
+from starforge.llm.tokens import BYTE_TOKENIZER, TOKENIZER, tokenizer_path
 from starforge.session import scratch_dir
 from starforge.sources.tables import table_path
 
@@ -84,3 +86,17 @@ def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, root, "documents"), tokenizer_path())
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and the digest of the text decoded from them."""
+    path = tokenizer_path(BYTE_TOKENIZER)
+    encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), path)
+    return decode_texts(encoded.select("doc_id", "ids"), path).selectExpr(
+        "doc_id", "CAST(octet_length(ids) DIV 4 AS BIGINT) AS n_tokens", "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256")
+
+
+def document_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words mark each source."""
+    return source_divergence(_table(spark, root, "documents"))

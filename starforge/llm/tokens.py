@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from starforge.llm.words import text_bytes
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Words remembered by a process before it starts afresh.
 MOST_WORDS = 600_000
 
