@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
+import os
 
 import duckdb
 
-TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-          "erp_loc_a101", "erp_cat_g1v2", "feed_lines"]
-
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for path in glob.glob(f"{root}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(path).removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
