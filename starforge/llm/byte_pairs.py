@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import ahocorasick
@@ -30,23 +31,40 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _CUT = regex.compile(r"(?<=\S)(?= )")
 CUT_LETTERS = 1 << 20
 # Words and pairs of tokens that a process remembers before it starts afresh, and the longest word remembered.
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 150_000
 LONGEST_REMEMBERED = 64
 
 _NEVER = 1 << 62
 
 
-class BytePairs:
-    """A byte-level vocabulary with its merges, read from a file of the ``tokenizers`` library."""
+class TokenTexts:
+    """What each id stands for, read from a file of the ``tokenizers`` library with a byte-level vocabulary."""
 
     def __init__(self, path: str):
+        self._read(path)
+
+    def _read(self, path: str) -> dict:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        model, ids = content["model"], content["model"]["vocab"]
         letter_bytes = {letter: bytes([byte]) for byte, letter in BYTE_LETTERS.items()}
-        self.text = {i: b"".join(map(letter_bytes.__getitem__, token)) for token, i in ids.items()}
+        self.text = {i: b"".join(map(letter_bytes.__getitem__, token)) for token, i in content["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.text |= {i: token.encode() for token, i in self.special.items()}
+        return content["model"]
+
+    def decode(self, ids: bytes) -> str:
+        """The text of encoded ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
+        parts = (map(self.text.get, np.frombuffer(ids[k:k + CUT_LETTERS], "<u4").tolist())
+                 for k in range(0, len(ids), CUT_LETTERS))
+        return b"".join(filter(None, chain.from_iterable(parts))).decode("utf-8", "replace")
+
+
+class BytePairs(TokenTexts):
+    """A vocabulary with its merges and an automaton that finds its tokens."""
+
+    def __init__(self, path: str):
+        model = self._read(path)
+        ids = model["vocab"]
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
         for rank, (left, right) in enumerate(model["merges"]):
@@ -144,12 +162,6 @@ class BytePairs:
                 ids.append(self._word_ids(word) if found is None else found)
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of encoded ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        parts = (map(self.text.get, np.frombuffer(ids[k:k + CUT_LETTERS], "<u4").tolist())
-                 for k in range(0, len(ids), CUT_LETTERS))
-        return b"".join(filter(None, chain.from_iterable(parts))).decode("utf-8", "replace")
-
 
 def _pieces(text: str) -> Iterator[str]:
     """A long text in parts that can be encoded one after another."""
@@ -163,13 +175,10 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[at:] if at else text
 
 
-_loaded: dict[str, BytePairs] = {}
-
-
-def _vocabulary(path: str) -> BytePairs:
-    if path not in _loaded:
-        _loaded[path] = BytePairs(path)
-    return _loaded[path]
+@cache
+def _loaded(kind: type, path: str) -> TokenTexts:
+    """One per process; decoding does without the merges and the automaton."""
+    return kind(path)
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -180,7 +189,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     named ``ids`` is replaced.
     """
     def run(column: pa.Array) -> list[pa.Array]:
-        words = _vocabulary(path)
+        words = _loaded(BytePairs, path)
         data, offsets = text_bytes(column)
         return [pa.array((words.encode(data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])), pa.binary())]
     return add_columns(docs, text, "ids binary", run)
@@ -192,6 +201,6 @@ def decode_texts(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     A column named ``decoded`` is replaced.
     """
     def run(_: pa.Array, column: pa.Array) -> list[pa.Array]:
-        words = _vocabulary(path)
+        words = _loaded(TokenTexts, path)
         return [pa.array((words.decode(value.as_py() or b"") for value in column), pa.string())]
     return add_columns(encoded.selectExpr("*", "'' AS _none"), "_none", "decoded string", run, more=(ids,)).drop("_none")
