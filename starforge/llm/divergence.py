@@ -23,7 +23,7 @@ from starforge.session import pin
 LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 SHARD_BYTES = 16 << 20
 # Counts of one tile: terms times sources.
-TILE_COUNTS = 1 << 21
+TILE_COUNTS = 1 << 17
 SCALE = 1_000_000_000
 
 _LEFT = np.array([(1 << 64) - (1 << 8 * (8 - n)) for n in range(9)], np.uint64)
