@@ -3,9 +3,9 @@ CRM/ERP tables (and ``feed_lines``) as Parquet, and returns its result DataFrame
 
 These are the entry points a scheduler or notebook calls; the logic lives in
 ``starforge.plans`` and friends, which work on DataFrames.  Jobs that build a
-table of the warehouse store it and return it as stored: each run adds a complete
-version, which takes the place of the one before, below the folder ``warehouse``
-or else in a new scratch folder.
+table of the warehouse store it and return it as stored: in the warehouse in the
+folder ``warehouse``, where it takes the place of the table before for all readers
+(``Warehouse.read`` and, in gold, plain SQL), or else in a new scratch folder.
 """
 
 from __future__ import annotations
@@ -111,10 +111,13 @@ class Star:
 
 
 def _stored(df: DataFrame, layer: str, table: str, warehouse: str | None = None) -> DataFrame:
-    """``df`` as the new version of a stored table, read back."""
-    folder = warehouse or scratch_dir(df.sparkSession, "warehouse")
-    store = VersionedTable(df.sparkSession, f"{folder.rstrip('/')}/{layer}/{table}")
-    return store.read(store.write(df))
+    """``df`` as the published version of a warehouse table, read back; without a warehouse, as a table of this call's own."""
+    if warehouse is None:
+        return pin(df, table)
+    house, run_id = layers.Warehouse(df.sparkSession, warehouse), layers.new_run_id()
+    house.write_table(run_id, layer, table, lambda: df)
+    house.publish(run_id, f"{layer}.{table}")
+    return house.read(layer, table)
 
 
 # -- silver ------------------------------------------------------------------
@@ -419,6 +422,13 @@ def publish_marts(spark: SparkSession, root: str, warehouse: str | None = None)
     return house.publish_marts()
 
 
+def publish_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the star schema and store the standing sales reports from it; rows and amount of each."""
+    house = layers.Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
+    house.publish_gold(layers.new_run_id(), silver_tables=silver.build_silver(read_raw_tables(spark, root)))
+    return house.publish_reports()
+
+
 def warehouse_delivery_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build all layers from the typed tables, apply every delivered file to them, and summarise the sales."""
     house = layers.Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
@@ -486,30 +496,31 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 # -- versions, shares and reconciliation ------------------------------------------------
 
-def _customer_versions(star: Star) -> DataFrame:
-    return pin(versions.customer_versions(customers.customer_history(star.raw["crm_cust_info"]),
-                                          star.silver("erp_cust_az12"), star.silver("erp_loc_a101")), "customer-versions")
+def _customer_versions(star: Star, warehouse: str | None) -> DataFrame:
+    return _stored(versions.customer_versions(customers.customer_history(star.raw["crm_cust_info"]), star.silver("erp_cust_az12"),
+                                              star.silver("erp_loc_a101")), "gold", "customer_versions", warehouse)
 
 
-def _product_versions(star: Star) -> DataFrame:
-    return pin(versions.product_versions(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2")), "product-versions")
+def _product_versions(star: Star, warehouse: str | None) -> DataFrame:
+    return _stored(versions.product_versions(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2")), "gold",
+                   "product_versions", warehouse)
 
 
-def customer_scd2_dimension(spark: SparkSession, root: str) -> DataFrame:
+def customer_scd2_dimension(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the customer dimension with one key per version and read it back."""
-    return _customer_versions(Star(spark, root))
+    return _customer_versions(Star(spark, root), warehouse)
 
 
-def product_scd2_dimension(spark: SparkSession, root: str) -> DataFrame:
+def product_scd2_dimension(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the product dimension with one key per version and read it back."""
-    return _product_versions(Star(spark, root))
+    return _product_versions(Star(spark, root), warehouse)
 
 
-def fact_sales_asof_keys(spark: SparkSession, root: str) -> DataFrame:
+def fact_sales_asof_keys(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store both versioned dimensions and the fact keyed to the versions valid on each order date."""
     star = Star(spark, root)
-    return pin(versions.fact_by_version(star.silver("crm_sales_details"), _product_versions(star),
-                                        _customer_versions(star)), "fact-by-version")
+    return _stored(versions.fact_by_version(star.silver("crm_sales_details"), _product_versions(star, warehouse),
+                                            _customer_versions(star, warehouse)), "gold", "fact_by_version", warehouse)
 
 
 def category_share_of_wallet(spark: SparkSession, root: str) -> DataFrame:

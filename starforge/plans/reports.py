@@ -669,3 +669,23 @@ def sales_reconciliation(raw: DataFrame, cleaned: DataFrame, fact: DataFrame) ->
               UNION ALL SELECT trunc(sls_order_dt, 'MM'), 0L, coalesce(CAST(sls_sales AS BIGINT), 0L), 0L FROM {{cleaned}}
               UNION ALL SELECT trunc(order_date, 'MM'), 0L, 0L, coalesce(CAST(sales_amount AS BIGINT), 0L) FROM {{fact}})
         GROUP BY order_month""", raw=raw, cleaned=cleaned, fact=fact)
+
+
+# Reports that are stored with every gold run for dashboards; all read the flat sales table but the
+# lifetime value, which reads the fact.
+STANDING = {
+    "monthly_sales_by_country": monthly_sales_by_country,
+    "yearly_category_growth": yearly_category_growth,
+    "top_products_per_category": top_products_per_category,
+    "top_customers_per_country": top_customers_per_country,
+    "product_margin": product_margin,
+    "customer_lifetime_value": customer_lifetime_value,
+}
+
+PUBLISH_REPORTS_SQL = ", " + ", ".join(
+    f"r_{name} AS ({sql.strip().removeprefix(',').strip()})" for name, sql in {
+        "monthly_sales_by_country": MONTHLY_SALES_BY_COUNTRY_SQL, "yearly_category_growth": YEARLY_CATEGORY_GROWTH_SQL,
+        "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL, "top_customers_per_country": TOP_CUSTOMERS_PER_COUNTRY_SQL,
+        "product_margin": PRODUCT_MARGIN_SQL, "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL}.items()) + " ".join(
+    f"{' UNION ALL' if k else ''} SELECT '{name}' AS name, count(*) AS row_count, coalesce(CAST(sum(sales_amount) AS BIGINT), 0) AS sales_amount FROM r_{name}"
+    for k, name in enumerate(STANDING))

@@ -49,6 +49,7 @@ def build_session(master: str | None = None, app_name: str = "starforge", **conf
         "spark.ui.enabled": "false",
         "spark.sql.ansi.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
+        "spark.scheduler.mode": "FAIR",
     }
     defaults.update(conf)
     for k, v in defaults.items():

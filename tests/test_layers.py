@@ -98,10 +98,68 @@ def test_a_snapshot_keeps_reading_one_run(spark):
     files = [f for t in before.tables("gold") for f in before.read("gold", t).inputFiles()]
     assert files and all("/runs/first/" in f for f in files)
     assert set(house.published_runs().values()) == {"second"}
-    assert "gold.fact_sales" in house.publish_views()
     assert spark.sql("SELECT * FROM gold.fact_sales").count() == 2
 
 
+def test_all_views_switch_at_once_and_read_one_run(spark):
+    """Between writing a run and the switch, SQL readers see only the run before; the switch is one statement."""
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    house.refresh(write_feeds(FEEDS), run_id="views-a")
+    files = lambda: {f.split("/runs/")[1].split("/")[0] for t in ("dim_customers", "dim_products", "fact_sales")
+                     for f in spark.table(f"gold.{t}").inputFiles()}
+    fewer = write_feeds(FEEDS | {"crm_sales_details": FEEDS["crm_sales_details"][:2]})
+    joined = "SELECT count(1) FROM gold.fact_sales f JOIN gold.dim_customers c ON f.customer_key = c.customer_key"
+    assert spark.sql(joined).first()[0] == 2
+    house.publish_gold("views-b", silver_run="views-a", publish=False)
+    assert spark.table("gold.published_run").first().fact_sales == "views-a"
+    house.refresh(fewer, run_id="views-c")
+    assert set(spark.table("gold.published_run").first()) == {"views-c"}
+    assert spark.sql(joined).first()[0] == 1
+    plan = spark.sql("SELECT * FROM gold.fact_sales")._jdf.queryExecution().executedPlan().toString()
+    assert "views-c" in plan and "views-a" not in plan
+    assert spark.sql("SELECT count(1) FROM gold.fact_sales_runs WHERE run_id = 'views-a'").first()[0] == 2
+
+
+def test_a_run_without_its_customers_is_refused(spark):
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    whole = FEEDS | {"crm_sales_details": FEEDS["crm_sales_details"][:2]}
+    house.refresh(write_feeds(whole), run_id="gate-a")
+    house.load_bronze(write_feeds(whole | {"crm_cust_info": FEEDS["crm_cust_info"][:1]}), "gate-b", publish=False)
+    house.load_silver("gate-b", bronze_run="gate-b", publish=False)
+    house.publish_gold("gate-b", silver_run="gate-b", publish=False)
+    checks = house.publish_checked("gate-b", "bronze", "silver", "gold")
+    assert [(c.check, c.fact_rows, c.violations, c.passed) for c in checks] == [
+        ("fact_missing_product", 1, 0, True), ("fact_missing_customer", 1, 1, False)]
+    assert set(house.published_runs().values()) == {"gate-a"}
+    assert spark.sql("SELECT customer_key FROM gold.fact_sales").first()[0] == 1
+    refused = house.audit().where("run_id = 'gate-b' AND status = 'refused'").collect()
+    assert len(refused) == 1 and "fact_missing_customer: 1 of 1" in refused[0].message
+    # Another process counts anew and finds the same.
+    assert Warehouse(spark, house.root).check_keys("gate-b") == checks
+    assert [c.passed for c in house.publish_checked("gate-b", "gold", most_missing=100)] == [True, True]
+    assert house.published_run("gold") == "gate-b"
+
+
+def test_reports_come_from_one_gold_run(spark, monkeypatch):
+    house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    house.refresh(write_feeds(FEEDS), run_id="reports-a")
+    first = sorted(tuple(r) for r in house.publish_reports().collect())
+    assert first == sorted(tuple(r) for r in house.publish_reports().collect()) and len(first) == 6
+    total = sum(r.sales_amount for r in house.read("gold", "fact_sales").collect())
+    assert dict((n, a) for n, _, a in first)["customer_lifetime_value"] == total
+    load = house._load_layer
+
+    def refresh_meanwhile(*args, **kwargs):
+        monkeypatch.undo()
+        house.refresh(write_feeds(FEEDS | {"crm_sales_details": FEEDS["crm_sales_details"][:2]}), run_id="reports-b")
+        return load(*args, **kwargs)
+
+    monkeypatch.setattr(house, "_load_layer", refresh_meanwhile)
+    assert sorted(tuple(r) for r in house.publish_reports().collect()) == first
+    assert house.published_run("gold") == "reports-b"
+    assert spark.sql("SELECT sum(sales_amount) FROM reports.customer_lifetime_value").first()[0] == total
+
+
 def test_a_missing_feed_is_audited_and_a_resumed_run_has_one_row_per_table(spark):
     house = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     with pytest.raises(PySparkException):

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from starforge import jobs
-from starforge.sources.storage import VersionedTable
+from starforge.plans.layers import Warehouse
 from tests.conftest import data_root
 
 STORED = {
@@ -24,19 +24,24 @@ def test_result_is_stored_and_replaced(spark, name):
     house = tempfile.mkdtemp(prefix="wh-")
     job = getattr(jobs, name)
     rows = [job(spark, data_root("sf0.001"), house).count() for _ in range(2)]
-    table = VersionedTable(spark, f"{house}/{STORED[name]}")
-    assert table.versions() == [1, 2]
-    assert rows == [table.read().count()] * 2
+    layer, table = STORED[name].split("/")
+    stored = Warehouse(spark, house)
+    audit = stored.audit().where(f"layer = '{layer}' AND table_name = '{table}'")
+    runs = [r.run_id for r in audit.collect()]
+    assert len(runs) == 2 and stored.snapshot().run(layer, table) in runs
+    assert rows == [stored.read(layer, table).count()] * 2
+    if layer == "gold":
+        assert rows[0] == spark.sql(f"SELECT * FROM gold.{table}").count()
 
 
 def test_rejected_lines_are_stored_while_parsing(spark):
     house, root = tempfile.mkdtemp(prefix="wh-"), data_root("sf0.01")
     jobs.parse_sales_feed(spark, root, house)
-    stored = VersionedTable(spark, f"{house}/bronze/sales_details_quarantine").read()
+    stored = Warehouse(spark, house).read("bronze", "sales_details_quarantine")
     assert stored.count() == jobs.feed_quarantine(spark, root).where("feed = 'sales_details'").count()
 
 
 def test_gender_accuracy_is_reported(spark):
     house = tempfile.mkdtemp(prefix="wh-")
     jobs.gender_imputation(spark, data_root("sf0.01"), house)
-    assert VersionedTable(spark, f"{house}/gold/gender_accuracy").read().first()[0] > 0.75
+    assert Warehouse(spark, house).read("gold", "gender_accuracy").first()[0] > 0.75
