@@ -30,6 +30,9 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 SAMPLE_PAGES, SAMPLE_BYTES = 500, 50_000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+SLICE = 16 << 10
+# A task begins a new archive file after so many records.
+FILE_RECORDS = 20_000
 
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
           "payload binary")
@@ -89,11 +92,16 @@ def _frames(data: memoryview) -> Iterator[bytes]:
                 reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[at + 8:at + 8 + size]))
             at += 8 + size
         else:
-            frame = reader.decompressobj()
-            # Frames say how long their content is, not how long they are; what follows a frame is left over.
-            body = frame.decompress(data[at:])
-            at = len(data) - len(frame.unused_data)
-            yield body
+            # Frames say how long their content is, not how long they are: they are read in slices, and what follows
+            # a frame in its last slice is left over.
+            frame, body = reader.decompressobj(), []
+            while not frame.eof:
+                if at >= len(data):
+                    raise ValueError("the archive ends within a record")
+                body.append(frame.decompress(data[at:at + SLICE]))
+                at = min(len(data), at + SLICE)
+            at -= len(frame.unused_data)
+            yield b"".join(body)
 
 
 def dictionary_sample(rows: DataFrame) -> DataFrame:
@@ -110,8 +118,9 @@ def dictionary_sample(rows: DataFrame) -> DataFrame:
             FROM r JOIN c ON r.place = c.place GROUP BY r.place""", r=rows).select("place", "page.*")
 
 
-def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one record for each page to archive files in the new folder ``path``.
+def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
+                   file_records: int = FILE_RECORDS) -> None:
+    """Write one record for each page to archive files in the new folder ``path``, at most ``file_records`` to a file.
 
     The payload is the page's text in UTF-8; a null is an empty payload.  Of
     equal payloads, the page with the largest id is a response and the others
@@ -132,17 +141,18 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
 
     def compress(batches):
         shared = zstandard.ZstdCompressionDict(dictionary)
-        writer, begun = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_content_size=True), False
+        writer, written = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_content_size=True), 0
+        head = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
         for batch in batches:
             frames = [writer.compress(warc_record(i.as_py(), u.as_py(), h.as_buffer().to_pybytes(), r.as_py()))
                       for i, u, h, r in zip(*batch.columns)]
-            if not begun:
-                frames.insert(0, struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary)
-                begun = True
+            for k in range(-written % file_records, len(frames), file_records):
+                frames[k] = head + frames[k]
+            written += len(frames)
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
     linked.mapInArrow(compress, "frame binary").selectExpr("CAST(frame AS STRING) AS value").write.option(
-        "lineSep", EMPTY_FRAME.decode("ascii")).text(path)
+        "lineSep", EMPTY_FRAME.decode("ascii")).option("maxRecordsPerFile", file_records).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

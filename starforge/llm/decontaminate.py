@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starforge.llm.fm_index import FMIndex
 from starforge.llm.words import HashIndex, add_columns, blocks, byte_class, split_words, text_bytes
+from starforge.session import pin
 
 WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 WINDOW = 13
@@ -97,7 +98,8 @@ def _matches(windows: Windows):
             owner, begin, size = windows.search(number, first)
             document = np.searchsorted(first, begin, side="right") - 1
             for d, k in np.unique(np.stack([document, owner]), axis=1).T:
-                out[2][i + d].append(windows.names[k])
+                if windows.names[k] not in out[2][i + d]:
+                    out[2][i + d].append(windows.names[k])
             earlier = np.array([(first[d] + x["start"], x["end"] - x["start"]) for d in range(j - i) for x in out[3][i + d]],
                                np.int64).reshape(-1, 2)
             hit, left, right = _hit_words(len(number), first, np.concatenate([begin, earlier[:, 0]]),
@@ -125,7 +127,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     A window is ``window`` consecutive words of an item, or the whole of a
     shorter item.  A word inside any occurrence of a window is hit; ``items`` are
     the ids (as text) of items with such windows, ``spans`` the merged passages
-    in code points.  A document is contaminated when at least a twentieth of its
+    in code points.  An item that is there several times counts once, and items
+    with one id are one item.  A document is contaminated when at least a twentieth of its
     words are hit.  Null or wordless texts and items match nothing.  Columns
     with one of the new names, or named ``hits``, are replaced.
     """
@@ -137,6 +140,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     found = docs.select(*[f"`{c}`" for c in docs.columns
                           if c.lower() not in ("n_words", "n_hit", "items", "hits", "spans", "contaminated")])
     for k in range(passes):
+        # Storing a pass frees its part of the benchmark before the next is read.
+        found = pin(found, "contamination") if k else found
         part = [tuple(r) for r in items.where(f"pmod(xxhash64(id, text), {passes}) = {k}").collect()]
         found = add_columns(found, text, new, _matches(Windows(part, window)), more=("items", "hits") if k else ())
     return found.selectExpr("*", "n_hit > 0 AND 20 * n_hit >= n_words AS contaminated").drop("hits")

@@ -18,9 +18,11 @@ comparison links anything new.
 Where very many documents resemble one another, as around a long common passage,
 the closest neighbours of a document can hide a copy of it.  Documents that have
 more neighbours in some tree than were looked at are therefore searched by their
-words: those from different groups that share a run of words are compared too,
-except for runs of passages so common that this means very many comparisons for
-each document.
+words as well, and completely.  Each lists its shingles from the rarest to the
+commonest.  Going through two such lists, the first shingle that both have comes
+early if they are similar enough, as the rest must suffice for the overlap; those
+pairs are compared if they are in different groups.  Common passages come last in
+every list, so a crowd around one of them yields few comparisons.
 """
 
 from __future__ import annotations
@@ -39,10 +41,9 @@ TREES, DEPTH = 16, 8
 HASHES = TREES * DEPTH
 LEAST_PREFIX = 2
 NEIGHBOURS = 4
-# A run of words is part of a common passage if it asks for more comparisons than this for each document that has it.
-MOST_COMPARED = 50
-# The documents of one run are listed in one row, which must fit into memory.
-LONGEST_LIST = 100_000
+# Documents of one shingle that are paired in one list; more are dealt into blocks, and pairs of blocks are lists.
+BLOCK = 1024
+PAIRS_AT_ONCE = 1 << 21
 
 _RNG = np.random.default_rng(75)
 _SLOPES = _RNG.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -110,17 +111,25 @@ def _most_bits(least_percent: int) -> int:
 def _neighbours(most_bits: int):
     """Pairs of neighbours in sorted keys that share a long enough prefix and whose bits mostly agree.
 
-    A row with ``apart`` 0 marks a document that may have more such neighbours than were looked at.
+    A row with ``apart`` 0 marks a document that may have more such neighbours than were looked at, also because
+    they are in another partition.
     """
+    def unseen(documents: np.ndarray) -> np.ndarray:
+        documents = np.unique(documents)
+        return np.stack([documents, documents, np.zeros(len(documents), np.int64)])
+
+    def batch_of(pairs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
+
     def run(batches):
         held = None
         for batch in batches:
             tree, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             key = np.frombuffer(text_bytes(batch.column(2))[0], np.uint32).reshape(-1, DEPTH)
             bits = np.frombuffer(text_bytes(batch.column(3))[0], np.uint64).reshape(-1, HASHES // 64)
+            found = [unseen(doc[:NEIGHBOURS] if held is None else doc[:0])]
             if held:
                 tree, doc, key, bits = (np.concatenate(x) for x in zip(held, (tree, doc, key, bits)))
-            found = []
             for step in range(1, min(NEIGHBOURS + 1, len(doc))):
                 shared = np.cumprod(key[step:] == key[:-step], axis=1, dtype=np.int8).sum(axis=1)
                 differ = np.bitwise_count(bits[step:] ^ bits[:-step]).sum(axis=1)
@@ -129,11 +138,11 @@ def _neighbours(most_bits: int):
                 found.append(np.stack([a, b, np.full(len(a), step)]))
                 if step == NEIGHBOURS:
                     full = (shared >= LEAST_PREFIX) & (tree[step:] == tree[:-step])
-                    crowded = np.unique([doc[step:][full], doc[:-step][full]])
-                    found.append(np.stack([crowded, crowded, np.zeros(len(crowded), np.int64)]))
+                    found.append(unseen(np.concatenate([doc[step:][full], doc[:-step][full]])))
             held = tuple(x[-NEIGHBOURS:] for x in (tree, doc, key, bits))
-            pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "apart"])
+            yield batch_of(np.concatenate(found, axis=1))
+        if held:
+            yield batch_of(unseen(held[1]))
     return run
 
 
@@ -157,20 +166,34 @@ def _runs(batches):
             names=["run", "doc_id", "component"])
 
 
-def _across(batches):
-    """Pairs of documents from different components in lists sorted by component."""
-    for batch in batches:
-        lists = batch.column(0)
-        component, doc = (x.to_numpy() for x in lists.flatten().flatten())
-        found, ends = [np.zeros((2, 0), np.int64)], np.cumsum(lists.value_lengths().to_numpy())
-        for i, j in zip(np.concatenate([[0], ends[:-1]]), ends):
-            after = i + np.searchsorted(component[i:j], component[i:j], side="right")
-            many = j - after
-            left = np.repeat(np.arange(i, j), many)
-            right = np.arange(len(left)) + np.repeat(after - np.cumsum(many) + many, many)
-            found.append(np.unique(np.sort([doc[left], doc[right]], axis=0), axis=1))
-        a, b = np.concatenate(found, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+def _early_pairs(least: int, most_bits: int):
+    """Pairs of documents from different groups in lists of those that share a shingle.
+
+    A document at place p of its n shingles has n - p left for the overlap, which
+    must be large enough for the similarity of the pair if this is their first.
+    """
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(0)
+            doc, group, size, place, low, high = (x.to_numpy() for x in lists.flatten().flatten())
+            # Bits of signed numbers would be counted in their absolute values.
+            low, high = low.view(np.uint64), high.view(np.uint64)
+            length = lists.value_lengths().to_numpy()
+            many = np.repeat(np.cumsum(length), length) - np.arange(len(doc)) - 1
+            ends = np.cumsum(many)
+            i = 0
+            while i < len(doc):
+                j = max(i + 1, int(np.searchsorted(ends, ends[i] - many[i] + PAIRS_AT_ONCE, side="right")))
+                left = np.repeat(np.arange(i, j), many[i:j])
+                right = left + 1 + np.arange(len(left)) - np.repeat(ends[i:j] - many[i:j] - ends[i] + many[i], many[i:j])
+                rest = np.minimum(size[left] - place[left], size[right] - place[right])
+                hit = (group[left] != group[right]) & ((100 + least) * rest >= least * (size[left] + size[right]))
+                left, right = left[hit], right[hit]
+                hit = np.bitwise_count(low[left] ^ low[right]) + np.bitwise_count(high[left] ^ high[right]) <= most_bits
+                a, b = np.unique(np.sort([doc[left[hit]], doc[right[hit]]], axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                i = j
+    return run
 
 
 def _similar(least: int):
@@ -186,6 +209,39 @@ def _similar(least: int):
     return run
 
 
+def _hidden_pairs(signed: DataFrame, sets: DataFrame, crowded: DataFrame, groups: DataFrame, least: int,
+                  most_bits: int) -> DataFrame:
+    """All pairs of crowded documents from different groups that may be similar enough, by their rarest shingles."""
+    spark = sets.sparkSession
+    runs = spark.sql(
+        """SELECT s.doc_id, coalesce(g.component, s.doc_id) AS component, s.shingles FROM {s} s
+           LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id LEFT JOIN {g} g ON s.doc_id = g.node""",
+        s=sets, c=crowded, g=groups).mapInArrow(_runs, "run long, doc_id long, component long")
+    # Shingles of a single group pair nothing, but they count for the places of the others.
+    shared = spark.sql("SELECT run, count(1) AS docs FROM {r} GROUP BY run HAVING min(component) <> max(component)", r=runs)
+    marks = spark.sql(
+        """SELECT doc_id, first(n_shingles) AS n, CAST(conv(hex(substring(first(bits), 1, 8)), 16, -10) AS BIGINT) AS low,
+                  CAST(conv(hex(substring(first(bits), 9, 8)), 16, -10) AS BIGINT) AS high
+           FROM {s} s LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id GROUP BY doc_id""", s=signed, c=crowded)
+    early = pin(spark.sql(
+        f"""SELECT run.run, doc_id, component, n, low, high, n - total + place AS place FROM (
+              SELECT l.doc_id, component, n, low, high, size(runs) AS total,
+                posexplode(slice(runs, 1, CAST(greatest(0, size(runs) - ceil({least} * n / 100) + 1) AS INT))) AS (place, run)
+              FROM (SELECT r.doc_id, r.component, array_sort(collect_set(struct(s.docs, r.run))) AS runs
+                    FROM {{r}} r JOIN {{s}} s ON r.run = s.run GROUP BY r.doc_id, r.component) l
+              JOIN {{m}} m ON l.doc_id = m.doc_id)""", r=runs, s=shared, m=marks), "rare-shingles")
+    # Of each shingle, documents for which even the smallest of the others is too large to be similar enough go.
+    dealt = spark.sql(
+        f"""WITH sized AS (SELECT run, min(n) AS least FROM {{e}} GROUP BY run HAVING min(component) <> max(component)),
+                 fit AS (SELECT e.* FROM {{e}} e JOIN sized z ON e.run = z.run WHERE {100 + least} * (n - place) >= {least} * (n + z.least)),
+                 blocks AS (SELECT run, 1 + count(1) DIV {BLOCK} AS blocks FROM fit GROUP BY run HAVING min(component) <> max(component))
+            SELECT f.*, pmod(xxhash64(doc_id), blocks) AS block, explode(sequence(0L, blocks - 1)) AS other
+            FROM fit f JOIN blocks b ON f.run = b.run""", e=early)
+    lists = spark.sql("""SELECT collect_list(struct(doc_id, component, n, place, low, high)) AS docs FROM {d}
+                         GROUP BY run, least(block, other), greatest(block, other)""", d=dealt)
+    return lists.mapInArrow(_early_pairs(least, most_bits), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_percent: int = 75) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -256,29 +312,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         waiting = spark.sql("""SELECT a, b, failed FROM {w} WHERE failed
                                UNION SELECT a, b, true FROM {n} WHERE NOT linked""", w=waiting, n=again)
 
-    runs = spark.sql(
-        """SELECT s.doc_id, coalesce(g.component, s.doc_id) AS component, s.shingles FROM {s} s
-           LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id LEFT JOIN {g} g ON s.doc_id = g.node""",
-        s=sets, c=crowded, g=groups).mapInArrow(_runs, "run long, doc_id long, component long")
-    # Comparisons between the components of a run: half of (all documents squared - the sum of each component's squared).
-    telling = pin(spark.sql(
-        f"""SELECT run FROM (SELECT run, component, count(1) AS n FROM {{r}} GROUP BY run, component)
-            GROUP BY run HAVING count(1) > 1 AND sum(n) <= {LONGEST_LIST}
-            AND sum(n) * sum(n) - sum(n * n) <= 2 * {MOST_COMPARED} * sum(n)""", r=runs), "telling-runs")
-    # Runs of one passage stand in the same documents, whose pairs are then listed once.
-    sharing = spark.sql(
-        """SELECT DISTINCT docs FROM (
-             SELECT array_sort(collect_set(struct(r.component, r.doc_id))) AS docs
-             FROM {r} r JOIN {t} t ON r.run = t.run GROUP BY r.run)""", r=runs, t=telling)
-    hidden = spark.sql(
-        f"""SELECT p.a, p.b FROM (SELECT DISTINCT a, b FROM {{d}}) p
-            JOIN {{s}} x ON p.a = x.doc_id JOIN {{s}} y ON p.b = y.doc_id
-            WHERE 100 * least(x.n_shingles, y.n_shingles) >= {least_percent} * greatest(x.n_shingles, y.n_shingles)
-              AND bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high) <= {most_bits}""",
-        d=sharing.mapInArrow(_across, "a long, b long"), s=spark.sql(
-            """SELECT DISTINCT s.doc_id, s.n_shingles, CAST(conv(hex(substring(s.bits, 1, 8)), 16, -10) AS BIGINT) AS low,
-                      CAST(conv(hex(substring(s.bits, 9, 8)), 16, -10) AS BIGINT) AS high
-               FROM {s} s LEFT SEMI JOIN {c} c ON s.doc_id = c.doc_id""", s=signed, c=crowded))
+    hidden = _hidden_pairs(signed, sets, crowded, groups, least_percent, most_bits)
     new = confirm(hidden).where("linked").select("a", "b")
     if not new.isEmpty():
         groups = pin(connected_components(groups.union(new)), "groups")

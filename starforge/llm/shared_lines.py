@@ -55,16 +55,19 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     A shared line stays in the document with the smallest id that has it and
     goes from all others, so no text is lost altogether.  A null text stays null
     with no lines; a document that loses every line has an empty text.  Rows
-    with a null id stay as they are.  Columns named ``n_lines`` or ``n_removed``
+    with a null id stay as they are; of different texts under one id each loses its
+    own shared lines.  Columns named ``n_lines`` or ``n_removed``
     are replaced.
     """
     spark = docs.sparkSession
     slim = docs.selectExpr(f"`{doc_id}` AS doc_id", f"CAST(`{site}` AS STRING) AS site", f"`{text}` AS text")
     shared = pin(shared_lines(slim, least_sites), "shared-lines")
     cuts = spark.sql(
-        f"""SELECT l.doc_id, collect_set(l.at) AS cuts
-            FROM (SELECT doc_id, at, xxhash64(trim(line)) AS line FROM ({_LINES}) WHERE trim(line) <> '') l
-            JOIN {{s}} s ON l.line = s.line WHERE l.doc_id <> s.first_doc GROUP BY l.doc_id""", docs=slim, s=shared)
+        f"""SELECT l.doc_id, l.version, collect_set(l.at) AS cuts
+            FROM (SELECT doc_id, version, at, xxhash64(trim(line)) AS line FROM (
+                    SELECT doc_id, xxhash64(text) AS version, posexplode(split(text, '\\n')) AS (at, line) FROM {{docs}})
+                  WHERE trim(line) <> '') l
+            JOIN {{s}} s ON l.line = s.line WHERE l.doc_id <> s.first_doc GROUP BY l.doc_id, l.version""", docs=slim, s=shared)
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     # The outer transform binds the split lines once for all positions.
     cleaned = f"""transform(array(split(d.`{text}`, '\\n')), lines -> array_join(transform(
@@ -74,4 +77,4 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     return spark.sql(
         f"""SELECT {columns}, CAST(coalesce(size(split(d.`{text}`, '\\n')), 0) AS BIGINT) AS n_lines,
                    CAST(coalesce(size(c.cuts), 0) AS BIGINT) AS n_removed
-            FROM {{d}} d LEFT JOIN {{c}} c ON d.`{doc_id}` = c.doc_id""", d=docs, c=cuts)
+            FROM {{d}} d LEFT JOIN {{c}} c ON d.`{doc_id}` = c.doc_id AND xxhash64(d.`{text}`) = c.version""", d=docs, c=cuts)

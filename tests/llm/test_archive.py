@@ -35,3 +35,13 @@ def test_dictionary_sample_is_bounded_and_takes_repeated_pages_once(spark):
     found = dictionary_sample(pages).collect()
     assert SAMPLE_PAGES * 0.9 < len(found) <= SAMPLE_PAGES
     assert len({(r.page_id, r.url) for r in found}) == len(found)
+
+
+def test_files_are_bounded_and_each_is_complete(spark, tmp_path):
+    pages = spark.range(1000, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "repeat(md5(string(id)), 50) AS html")
+    write_archives(pages, f"{tmp_path}/archives", file_records=30)
+    files = list((tmp_path / "archives").glob("part-*"))
+    assert len(files) >= 1000 / 30
+    found = [r.page_id for r in read_archives(spark, f"{tmp_path}/archives").select("page_id").collect()]
+    assert sorted(found) == list(range(1000))
+    assert read_archives(spark, str(files[-1])).count() <= 30

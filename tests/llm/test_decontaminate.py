@@ -63,3 +63,10 @@ def test_index_finds_every_position():
     phrase, position = FMIndex(text).find(phrases)
     wanted = {(k, i) for k, p in enumerate(phrases) for i in range(len(text) - 3) if (text[i:i + 4] == p).all()}
     assert len(phrase) == len(wanted) and set(zip(phrase.tolist(), position.tolist())) == wanted
+
+
+def test_repeated_items_count_once(spark):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three"), (7, "two three"), (7, "four"), (8, "two three")], "item_id long, text string")
+    for pass_bytes in (1 << 20, 5):
+        assert sorted(find_contamination(docs, items, pass_bytes=pass_bytes).first()["items"]) == ["7", "8"]

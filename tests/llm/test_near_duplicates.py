@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+
+from starforge.llm import near_duplicates as near_duplicates_module
 from starforge.llm.near_duplicates import near_duplicates
 
 
@@ -63,6 +66,33 @@ def test_copies_are_found_in_a_crowd_that_shares_a_long_passage(spark):
     assert found == expected
 
 
+def test_pages_of_one_template_lose_no_link(spark, monkeypatch):
+    """Crowds of half-alike pages, with shingles common enough to be dealt into blocks."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 50)
+    rng = random.Random(7)
+    words = lambda n: ["%08x" % rng.getrandbits(32) for _ in range(n)]
+    frame, fields, texts = words(140), [words(12) for _ in range(40)], []
+    for _ in range(1500):
+        page = frame + [w for f in rng.sample(fields, 4) for w in f] + words(rng.randrange(8))
+        texts.append(" ".join(page))
+    rows = list(enumerate(texts))
+    sets = [shingles(t) for t in texts]
+    number = {s: k for k, s in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(number)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [number[x] for x in s]] = 1
+    both, size = has @ has.T, has.sum(axis=1)
+    linked, root = 100 * both >= 75 * (size[:, None] + size[None, :] - both), np.arange(len(sets))
+    while True:
+        least = np.where(linked, root[None, :], len(sets)).min(axis=1)
+        if (least == root).all():
+            break
+        root = least
+    assert 300 < len(set(root.tolist())) < 1450
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root.tolist()))
+
+
 def test_lower_similarity_finds_its_pairs(spark):
     rng = random.Random(6)
     words = lambda n: ["%08x" % rng.getrandbits(32) for _ in range(n)]

@@ -48,3 +48,9 @@ def test_long_passages_go_although_one_site_has_a_third_of_the_documents(spark):
 
 def test_no_documents(spark):
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string, source string")).isEmpty()
+
+
+def test_texts_under_one_id_lose_only_their_own_shared_lines(spark):
+    rows = [(n, "shared by all\nown %d" % n, "site%d" % n) for n in range(12)] + [(12, "mine\nshared by all", "a"), (12, "shared by all\nyours", "b")]
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r.text for r in found.where("doc_id = 12").collect()) == ["mine", "yours"]
