@@ -33,9 +33,9 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; documents without an id all stay."""
     kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return spark.sql("SELECT d.* FROM {d} d LEFT SEMI JOIN {k} k ON d.doc_id <=> k.doc_id", d=docs, k=kept)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
