@@ -168,6 +168,13 @@ def sales_summary(spark: SparkSession, root: str, warehouse: str | None = None)
     return _stored(marts.sales_summary(Star(spark, root).sales_flat), "gold", "sales_summary", warehouse)
 
 
+def sales_cube(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store who bought when as bitmaps, and from them and the flat table the totals of every level."""
+    flat = _stored(Star(spark, root).sales_flat, "gold", "sales_flat", warehouse)
+    months = _stored(marts.customer_months(flat), "gold", "customer_months", warehouse)
+    return _stored(marts.sales_cube(flat, months), "gold", "sales_cube", warehouse)
+
+
 def star_integrity(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return marts.star_integrity(star.fact_sales, star.dim_customers.df, star.dim_products.df,
@@ -369,12 +376,22 @@ def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merges of delivered records -------------------------------------------------
 
-def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    return merges.customer_upsert_merge(read_table(spark, root, "crm_cust_info"), _lines(spark, root))
+def customer_upsert_merge(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Merge delivered customers into the stored silver table, which the first run builds; only touched buckets are rewritten."""
+    table = merges.StoredCustomers(spark, f"{warehouse or scratch_dir(spark, 'warehouse')}/merged/crm_cust_info")
+    if table.table.latest() is None:
+        table.load(read_table(spark, root, "crm_cust_info"))
+    table.merge(merges.delivered_records(_lines(spark, root), "cust_info"))
+    return table.read()
 
 
-def product_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    return merges.product_history_merge(read_table(spark, root, "crm_prd_info"), _lines(spark, root))
+def product_history_merge(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Merge delivered product versions into the stored silver history, which the first run builds."""
+    table = merges.StoredProducts(spark, f"{warehouse or scratch_dir(spark, 'warehouse')}/merged/crm_prd_info")
+    if table.table.latest() is None:
+        table.load(read_table(spark, root, "crm_prd_info"))
+    table.merge(deliveries.parse_feed(deliveries.first_deliveries(_lines(spark, root)), "prd_info"))
+    return table.read()
 
 
 def customer_change_report(spark: SparkSession, root: str) -> DataFrame:
@@ -390,8 +407,11 @@ def persistent_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return merges.persistent_surrogate_keys(raw, merged, scratch_dir(spark, "customer-keys"))
 
 
-def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+def incremental_fact_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append delivered sales to the stored fact; rejected lines go to ``bronze.sales_details_quarantine``."""
     star = Star(spark, root)
+    _stored(deliveries.feed_quarantine(_lines(spark, root)).where("feed = 'sales_details'"), "bronze",
+            "sales_details_quarantine", warehouse)
     appender = merges.FactAppender(spark, scratch_dir(spark, "fact-sales"))
     appender.write_initial(star.fact_sales)
     delivered = deliveries.parse_feed(deliveries.first_deliveries(_lines(spark, root)), "sales_details")

@@ -57,6 +57,57 @@ def sales_summary(flat: DataFrame) -> DataFrame:
            FROM {flat} GROUP BY 1, 2, 3""", flat=flat)
 
 
+def _levels(month: str, country: str, category: str) -> str:
+    """All sixteen combinations of period, country and category that a cell of these three counts in."""
+    starts = {"month": month, "quarter": f"trunc({month}, 'QUARTER')", "year": f"trunc({month}, 'YEAR')", "all": "NULL"}
+    periods = ", ".join(f"struct('{level}' AS period_level, CAST({start} AS DATE) AS period_start)" for level, start in starts.items())
+    return f"""flatten(transform(array({periods}),
+      p -> flatten(transform(array(false, true), a -> transform(array(false, true), b -> struct(
+        p.period_level, p.period_start, a AS all_countries, CASE WHEN NOT a THEN {country} END AS country,
+        b AS all_categories, CASE WHEN NOT b THEN {category} END AS category))))))"""
+
+
+def customer_months(flat: DataFrame) -> DataFrame:
+    """Who bought what when: per month, country and category the customer keys as bitmaps of 32,768 keys each.
+
+    Bitmaps merge, so the exact number of customers of any longer period or wider
+    region follows from them without the sales.  Customer keys are dense, and a
+    bitmap's empty stretches compress well.
+    """
+    return flat.sparkSession.sql(
+        """SELECT CAST(trunc(order_date, 'MM') AS DATE) AS order_month, country, category,
+             bitmap_bucket_number(customer_key) AS bucket, bitmap_construct_agg(bitmap_bit_position(customer_key)) AS customers
+           FROM {flat} WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3, 4""", flat=flat)
+
+
+def sales_cube(flat: DataFrame, months: DataFrame) -> DataFrame:
+    """Totals for every level of period, country and category, from the flat sales table and its ``customer_months``.
+
+    Amounts add up over monthly cells.  An order is reduced to the cells it has
+    lines in before these are widened to all levels, so no line is copied.
+    """
+    keys = "period_level, period_start, all_countries, country, all_categories, category"
+    levels = _levels("order_month", "country", "category")
+    return flat.sparkSession.sql(
+        f"""WITH cells AS (
+              SELECT CAST(trunc(order_date, 'MM') AS DATE) AS order_month, country, category, sum(sales_amount) AS sales_amount,
+                sum(quantity) AS quantity, count(1) AS lines FROM {{flat}} GROUP BY 1, 2, 3),
+            orders AS (
+              SELECT explode(array_distinct(flatten(transform(cells, c -> {_levels("c.order_month", "c.country", "c.category")})))) AS l
+              FROM (SELECT collect_set(struct(CAST(trunc(order_date, 'MM') AS DATE) AS order_month, country, category)) AS cells
+                    FROM {{flat}} WHERE order_number IS NOT NULL GROUP BY order_number)),
+            customers AS (
+              SELECT l, bitmap_count(bitmap_or_agg(customers)) AS customers
+              FROM (SELECT explode({levels}) AS l, bucket, customers FROM {{months}}) GROUP BY l, bucket),
+            parts AS (
+              SELECT explode({levels}) AS l, sales_amount, quantity, lines, 0L AS orders, 0L AS customers FROM cells
+              UNION ALL SELECT l, NULL, NULL, 0L, 1L, 0L FROM orders
+              UNION ALL SELECT l, NULL, NULL, 0L, 0L, customers FROM customers)
+            SELECT {", ".join(f"l.{k}" for k in keys.split(", "))}, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+              CAST(sum(quantity) AS BIGINT) AS quantity, sum(lines) AS lines, sum(orders) AS orders, sum(customers) AS customers
+            FROM parts GROUP BY l""", flat=flat, months=months)
+
+
 def star_integrity(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
                    silver_sales: DataFrame) -> DataFrame:
     """Five checks (check, violations); a clean star has 0 everywhere.
@@ -126,3 +177,14 @@ SELECT p.category, CAST(sum(s.sls_sales) AS BIGINT) AS sales_amount,
 FROM s_sales s LEFT JOIN dim_p_rows p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
 GROUP BY p.category
 """
+
+SALES_CUBE_SQL = """
+SELECT period_level, CASE period_level WHEN 'all' THEN NULL ELSE date_trunc(period_level, order_date)::DATE END AS period_start,
+  all_countries, CASE WHEN NOT all_countries THEN country END AS country,
+  all_categories, CASE WHEN NOT all_categories THEN category END AS category,
+  CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS lines,
+  count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers
+FROM sales_flat CROSS JOIN (VALUES ('month'), ('quarter'), ('year'), ('all')) p(period_level)
+CROSS JOIN (VALUES (true), (false)) a(all_countries) CROSS JOIN (VALUES (true), (false)) b(all_categories)
+GROUP BY ALL
+"""

@@ -11,16 +11,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.ordinal import Numbered, number_rows
 from starforge.plans import silver
 from starforge.plans.gold import FACT_SELECT, GOLD_SQL, match_sales_to_dimensions
 from starforge.plans.marts import SALES_SUMMARY_SQL
-from starforge.schemas import BRONZE
+from starforge.schemas import BRONZE, SILVER
 from starforge.session import pin
 from starforge.sources import deliveries
+from starforge.sources.buckets import BUCKETS, BucketedTable
 from starforge.sources.storage import VersionedTable, committed_folders
 
 
@@ -63,32 +64,96 @@ def cleaned_customers(latest: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def customer_upsert_merge(raw_customers: DataFrame, lines: DataFrame,
                           run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> DataFrame:
-    """The silver customer table after merging delivered customer records.
-
-    The merge state is the newest raw record per customer, because ties between
-    records of one day are broken on raw values; the silver table is its
-    cleaned form.
-    """
+    """The silver customer table after merging delivered customer records, computed without a stored table."""
     state = latest_per_key(raw_customers, "cst_id", "cst_create_date")
     merged = merge_latest_records(state, delivered_records(lines, "cust_info"))
     return cleaned_customers(merged, run_ts)
 
 
-def product_history_merge(raw_products: DataFrame, lines: DataFrame,
-                          run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> DataFrame:
-    """Silver product history after delivered versions arrive.
+def _with_record(rows: DataFrame, table: str) -> DataFrame:
+    """Raw rows with all their columns once more as the struct ``record``."""
+    return rows.selectExpr("*", f"struct({', '.join(BRONZE[table].names)}) AS record")
+
+
+class StoredCustomers:
+    """The silver customer table in hash buckets, kept up to date by merges.
+
+    Beside its cleaned columns each row keeps the raw record it comes from, as
+    ties between records of one day are broken on raw values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.table = BucketedTable(spark, path, "cst_id", buckets)
+
+    def _clean(self, latest: DataFrame, run_ts: dt.datetime) -> DataFrame:
+        return _sql(latest, f"SELECT {silver.clean_customer_sql()}, {silver.stamp(run_ts)} AS dwh_create_date, record FROM {{r}}",
+                    r=_with_record(latest, "crm_cust_info"))
+
+    def load(self, raw_customers: DataFrame, run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> None:
+        self.table.write(self._clean(latest_per_key(raw_customers, "cst_id", "cst_create_date"), run_ts))
+
+    def merge(self, records: DataFrame, run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> list[int]:
+        """Let delivered raw records compete with the stored ones of their customers; returns the buckets rewritten.
+
+        Only records that win count as a change, so merging them again rewrites nothing.
+        """
+        records = records.where("cst_id IS NOT NULL")
+        stored = self.table.read()
+        newest = latest_per_key(records.select(*BRONZE["crm_cust_info"].names), "cst_id", "cst_create_date")
+        both = _sql(newest, """SELECT record.* FROM {s} s LEFT SEMI JOIN {n} n ON s.cst_id = n.cst_id UNION ALL SELECT * FROM {n}""",
+                    s=stored.select("cst_id", "record"), n=newest)
+        winners = latest_per_key(both, "cst_id", "cst_create_date")
+        same = " AND ".join(f"w.{c} <=> s.record.{c}" for c in BRONZE["crm_cust_info"].names)
+        changed = _sql(winners, f"SELECT w.* FROM {{w}} w LEFT ANTI JOIN {{s}} s ON w.cst_id = s.cst_id AND {same}",
+                       w=winners, s=stored.select("cst_id", "record"))
+        return self.table.merge(changed, lambda old, new: _sql(
+            old, "SELECT o.* FROM {o} o LEFT ANTI JOIN {n} n ON o.cst_id = n.cst_id", o=old, n=new).unionByName(
+            self._clean(new, run_ts)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*SILVER["crm_cust_info"].names)
 
-    End dates depend only on the versions of the same raw composite key, so
-    only keys that receive versions are rebuilt (an open version gets its end
-    date when a later one arrives); all other keys keep their rows.
+
+class StoredProducts:
+    """The silver product history in hash buckets of the raw product key, kept up to date by merges.
+
+    Each row keeps its raw record and the delivered file that it came in, null for
+    the first load.  A product's new versions of a file are merged at once, so a
+    file with rows in a bucket was applied there and adds nothing again.
     """
-    incoming = delivered_records(lines, "prd_info")
-    keys = "(SELECT DISTINCT prd_key FROM {incoming})"
-    untouched = _sql(raw_products, f"SELECT r.* FROM {{raw}} r LEFT ANTI JOIN {keys} k ON r.prd_key <=> k.prd_key",
-                     raw=raw_products, incoming=incoming)
-    touched = _sql(raw_products, f"""SELECT r.* FROM {{raw}} r LEFT SEMI JOIN {keys} k ON r.prd_key <=> k.prd_key
-                                     UNION ALL SELECT * FROM {{incoming}}""", raw=raw_products, incoming=incoming)
-    return silver.silver_crm_prd_info(untouched, run_ts).unionByName(silver.silver_crm_prd_info(touched, run_ts))
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.table = BucketedTable(spark, path, "product", buckets)
+
+    def _clean(self, rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+        """Silver rows of all versions of some products, with the raw key, record and file of each."""
+        window = f"OVER (PARTITION BY prd_key ORDER BY {', '.join(silver.PRODUCT_VERSION_ORDER)})"
+        return _sql(rows, f"""SELECT {silver.clean_product_sql()}, {silver.stamp(run_ts)} AS dwh_create_date,
+                                record.prd_key AS product, record, file_name
+                              FROM (SELECT *, lead(prd_start_dt) {window} AS next_start FROM {{r}})""",
+                    r=_with_record(rows, "crm_prd_info"))
+
+    def load(self, raw_products: DataFrame, run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> None:
+        self.table.write(self._clean(raw_products.selectExpr("*", "CAST(NULL AS STRING) AS file_name"), run_ts))
+
+    def merge(self, records: DataFrame, run_ts: dt.datetime = silver.DEFAULT_RUN_TS) -> list[int]:
+        """Add delivered versions (raw columns and ``file_name``) and close those they follow; returns the buckets rewritten."""
+        names = [*BRONZE["crm_prd_info"].names, "file_name"]
+        applied = self.table.read().where("file_name IS NOT NULL").select("file_name", "product").distinct()
+        new = _sql(records, "SELECT r.* FROM {r} r LEFT ANTI JOIN {a} a ON r.file_name = a.file_name AND r.prd_key <=> a.product",
+                   r=records.select(*names), a=applied).selectExpr("*", "prd_key AS product")
+
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            touched = new.select("product").distinct()
+            kept = _sql(old, "SELECT o.* FROM {o} o LEFT ANTI JOIN {t} t ON o.product <=> t.product", o=old, t=touched)
+            again = _sql(old, "SELECT o.record.*, o.file_name FROM {o} o LEFT SEMI JOIN {t} t ON o.product <=> t.product",
+                         o=old, t=touched).unionByName(new.select(*names))
+            return kept.unionByName(self._clean(again, run_ts))
+
+        return self.table.merge(new, combine)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*SILVER["crm_prd_info"].names)
 
 
 CHANGE_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
@@ -108,8 +173,7 @@ def customer_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def assign_persistent_keys(key_map: DataFrame | None, ids: DataFrame, first_run: bool) -> DataFrame:
-    """The key map after keying ``ids`` (column ``customer_id``): known ids keep their key,
-    new ids get the next numbers in ascending id order.
+    """Keys for those of ``ids`` (column ``customer_id``) that the key map lacks: the next numbers in ascending id order.
 
     New ids are numbered with the distributed numbering operator and offset by
     the largest key in use, so no task ever holds all ids.
@@ -122,22 +186,21 @@ def assign_persistent_keys(key_map: DataFrame | None, ids: DataFrame, first_run:
     offset = 0
     if key_map is not None:
         offset = _sql(key_map, "SELECT coalesce(max(customer_key), 0) FROM {k}", k=key_map).collect()[0][0]
-    added = _sql(numbered.df, f"""SELECT customer_id, _n + {int(offset)} AS customer_key,
-                                    {str(first_run).lower()} AS first_run FROM {{n}}""", n=numbered.df)
-    return added if key_map is None else key_map.unionByName(added)
+    return _sql(numbered.df, f"""SELECT customer_id, _n + {int(offset)} AS customer_key,
+                                   {str(first_run).lower()} AS first_run FROM {{n}}""", n=numbered.df)
 
 
 def persistent_surrogate_keys(raw_customers: DataFrame, merged_customers: DataFrame, store_path: str) -> DataFrame:
     """Keys of a first load over the raw customers and a second over the merged customers.
 
-    The key map is stored between the two loads as a versioned table.
+    The key map is a versioned table to which each load adds only its new keys.
     """
     store = VersionedTable(raw_customers.sparkSession, store_path)
     first = _sql(raw_customers, "SELECT cst_id AS customer_id FROM {r}", r=raw_customers)
-    store.write(assign_persistent_keys(store.read(), first, first_run=True))
+    store.write(assign_persistent_keys(store.read_all(), first, first_run=True))
     second = _sql(merged_customers, "SELECT cst_id AS customer_id FROM {m}", m=merged_customers)
-    store.write(assign_persistent_keys(store.read(), second, first_run=False))
-    return store.read()
+    store.write(assign_persistent_keys(store.read_all(), second, first_run=False))
+    return store.read_all()
 
 
 class FactAppender:

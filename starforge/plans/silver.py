@@ -66,6 +66,13 @@ def silver_crm_sales_details(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RU
 PRODUCT_VERSION_ORDER = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 
+def clean_product_sql() -> str:
+    """Silver columns of a raw product version and the start of the next one (``next_start``), without the load time."""
+    return f"""prd_id, {rules.derive_category_id('prd_key')} AS cat_id, {rules.derive_product_number('prd_key')} AS prd_key, prd_nm,
+      coalesce(prd_cost, 0) AS prd_cost, {rules.decode('prd_line', rules.PRODUCT_LINE, rules.UNKNOWN)} AS prd_line,
+      CAST(prd_start_dt AS DATE) AS prd_start_dt, date_sub(CAST(next_start AS DATE), 1) AS prd_end_dt"""
+
+
 def silver_crm_prd_info(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Split the composite key, default cost, decode line, rebuild end dates.
 
@@ -76,15 +83,7 @@ def silver_crm_prd_info(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
     """
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in PRODUCT_VERSION_ORDER)
     return bronze.sparkSession.sql(
-        f"""SELECT prd_id,
-              {rules.derive_category_id('prd_key')} AS cat_id,
-              {rules.derive_product_number('prd_key')} AS prd_key,
-              prd_nm,
-              coalesce(prd_cost, 0) AS prd_cost,
-              {rules.decode('prd_line', rules.PRODUCT_LINE, rules.UNKNOWN)} AS prd_line,
-              CAST(prd_start_dt AS DATE) AS prd_start_dt,
-              date_sub(CAST(next_start AS DATE), 1) AS prd_end_dt,
-              {stamp(run_ts)} AS dwh_create_date
+        f"""SELECT {clean_product_sql()}, {stamp(run_ts)} AS dwh_create_date
             FROM (SELECT *, lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY {order}) AS next_start
                   FROM {{bronze}})""", bronze=bronze)
 

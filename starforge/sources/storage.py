@@ -52,6 +52,11 @@ class VersionedTable:
         v = self.latest() if version is None else version
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all committed versions, for tables whose versions only add rows."""
+        paths = [self.version_path(v) for v in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number once committed."""
         started = self._numbers(committed=False)
