@@ -72,6 +72,8 @@ QUERIES = {
     "feed_file_inventory": (jobs.feed_file_inventory, deliveries.FEED_FILE_INVENTORY_SQL),
     "customer_upsert_merge": (jobs.customer_upsert_merge, merges.CUSTOMER_UPSERT_MERGE_SQL),
     "product_history_merge": (jobs.product_history_merge, merges.PRODUCT_HISTORY_MERGE_SQL),
+    "sales_cube": (jobs.sales_cube, with_star(marts.SALES_CUBE_SQL)),
+    "publish_reports": (jobs.publish_reports, with_star(reports.PUBLISH_REPORTS_SQL)),
     "customer_change_report": (jobs.customer_change_report, merges.CUSTOMER_CHANGE_REPORT_SQL),
     "persistent_surrogate_keys": (jobs.persistent_surrogate_keys, merges.PERSISTENT_SURROGATE_KEYS_SQL),
     "incremental_fact_refresh": (jobs.incremental_fact_refresh, merges.incremental_fact_refresh_sql()),
