@@ -47,11 +47,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a first batch with every document."""
-    path = scratch_dir(spark, "token-totals")
-    counted = token_totals.count_tokens(_table(spark, root, "documents"), tokenizer_path(), TOKENIZER.split(".")[0],
-                                        keep=["source", "lang"])
-    token_totals.commit_batch(token_totals.signed_changes(None, counted), path, "first-load")
+    """Documents and tokens by source, language and tokenizer version.
+
+    A first batch estimates tokens from the recorded lengths, so that totals are
+    there before any text is read; a second one revises them to the exact counts.
+    """
+    path, version = scratch_dir(spark, "token-totals"), TOKENIZER.split(".")[0]
+    docs = _table(spark, root, "documents")
+    estimated = docs.selectExpr("source", "lang", f"'{version}' AS tokenizer", "coalesce(n_chars, 0) DIV 4 AS tokens")
+    token_totals.commit_batch(token_totals.signed_changes(None, estimated), path, "estimates")
+    counted = token_totals.count_tokens(docs, tokenizer_path(), version, keep=["source", "lang"])
+    token_totals.commit_batch(token_totals.signed_changes(estimated, counted), path, "counts")
     return token_totals.token_totals(spark, path)
 
 

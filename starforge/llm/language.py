@@ -3,10 +3,13 @@
 Each word of a text has a language, and neighbouring words tend to share it.
 The evidence for a word is the sum of learned weights of its byte trigrams
 (word edges included), of its first and last three bytes, and of the word itself
-if it is in the lexicon of frequent words.  Learned transition weights link
+if it is in the lexicon of frequent words.  Features without weight favour no
+language, but hashed ones can share a number with a learned one.  Learned transition weights link
 neighbours, and the forward-backward algorithm gives every word's probability of
 each language, also where a text switches between languages.  A document's score
-for a language is the mean over its words.
+for a language is the mean over its words.  Documents are laid out as rows of
+words that are worked on side by side; what a row passes to the next one and back
+is computed first, so the result is that of one chain over the whole document.
 
 Training uses a bounded sample of labelled documents.  As those are mostly in
 one language each, they are cut into short stretches that are shuffled together,
@@ -20,13 +23,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from starforge.llm.words import HashIndex, LOWER, add_columns, blocks, byte_class, split_words, text_bytes
 
 WORD = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 UNKNOWN = "und"
-# About so many labelled documents of each language, none longer than so many characters, are fitted.
-SAMPLE_DOCS, SAMPLE_CHARS = 150, 20_000
+# At most so many different labelled texts of each language, with so many characters in all, are fitted.
+SAMPLE_DOCS, SAMPLE_CHARS = 150, 600_000
 LEXICON = 2000
 CHAIN = 64
 ROUNDS = 40
@@ -92,25 +96,61 @@ def _features(data: np.ndarray, offsets: np.ndarray, lexicon: HashIndex) -> tupl
     return Features(trigram, s, e, prefix, suffix, entry), words.hash, words.first
 
 
-def _chains(scores: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over rows of words (row, step, language): each word's language probabilities,
-    the expected number of each transition, and the log of each row's total weight."""
-    top = scores.max(axis=2, keepdims=True)
-    weight, step = np.exp(scores - top), np.exp(transition)
+def _chains(scores: np.ndarray, transition: np.ndarray, real: np.ndarray | None = None,
+            before: np.ndarray | None = None, after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over rows of words (row, step, language): each word's language probabilities
+    and the expected number of each transition.
+
+    ``real`` marks the words of rows that end early.  ``before`` and ``after``
+    weigh the languages of a row's first and last word by what lies outside the row.
+    """
+    weight, step = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(transition)
     rows, n, k = weight.shape
     forward, scale = np.empty_like(weight), np.empty((rows, n), weight.dtype)
     for t in range(n):
-        x = weight[:, t] if t == 0 else (forward[:, t - 1] @ step) * weight[:, t]
+        x = (forward[:, t - 1] @ step if t else 1 if before is None else before) * weight[:, t]
         scale[:, t] = x.sum(axis=1)
         forward[:, t] = x / scale[:, t, None]
-    backward, pairs = np.ones((rows, k), weight.dtype), np.zeros((k, k))
+    backward, pairs = np.ones((rows, k), weight.dtype) if after is None else after, np.zeros((k, k))
     posterior = forward.copy()
+    posterior[:, -1] *= backward
     for t in range(n - 1, 0, -1):
         x = backward * weight[:, t] / scale[:, t, None]
         pairs += (forward[:, t - 1].T @ x) * step
-        backward = x @ step.T
+        x = x @ step.T
+        backward = x if real is None else np.where(real[:, t, None], x, backward)
         posterior[:, t - 1] *= backward
-    return posterior, pairs, np.log(scale).sum(axis=1) + top[:, :, 0].sum(axis=1)
+    return posterior / posterior.sum(axis=2, keepdims=True), pairs
+
+
+def _borders(scores: np.ndarray, transition: np.ndarray, real: np.ndarray,
+             rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its document says about the first and the last word of each row.
+
+    Documents have ``rows`` rows each.  A row's effect on what passes through it
+    is a matrix; these are multiplied from row to row, in all documents at once.
+    """
+    total, n, k = scores.shape
+    before, after = np.ones((total, k), scores.dtype), np.ones((total, k), scores.dtype)
+    first = np.cumsum(rows) - rows
+    long = np.repeat(rows > 1, rows)
+    if not long.any():
+        return before, after
+    weight, step = np.exp(scores[long] - scores[long].max(axis=2, keepdims=True)), np.exp(transition)
+    through = np.eye(k, dtype=scores.dtype) * weight[:, 0, None]
+    for t in range(1, n):
+        x = (through @ step) * weight[:, t, None]
+        through = np.where(real[long, t, None, None], x / x.max(axis=(1, 2), keepdims=True), through)
+    at = np.cumsum(long) - 1
+    down, up = through @ step, step @ through
+    for i in range(1, rows.max()):
+        r = first[rows > i] + i
+        x = (before[r - 1, None] @ down[at[r - 1]])[:, 0]
+        before[r] = x / x.max(axis=1, keepdims=True)
+        r = (first + rows)[rows > i] - i
+        x = (up[at[r]] @ after[r, :, None])[:, :, 0]
+        after[r - 1] = x / x.max(axis=1, keepdims=True)
+    return before, after
 
 
 @dataclass
@@ -129,7 +169,11 @@ class LanguageModel:
             np.concatenate([[0], np.cumsum(rows)[:-1]]) * CHAIN - first[:-1], counts)
         laid = np.zeros((int(rows.sum()) * CHAIN, len(self.languages)), np.float32)
         laid[place] = features.scores(self.weights)
-        posterior, _, _ = _chains(laid.reshape(-1, CHAIN, len(self.languages)), self.transition.astype(np.float32))
+        real = np.zeros(len(laid), bool)
+        real[place] = True
+        laid, real = laid.reshape(-1, CHAIN, len(self.languages)), real.reshape(-1, CHAIN)
+        transition = self.transition.astype(np.float32)
+        posterior, _ = _chains(laid, transition, real, *_borders(laid, transition, real, rows))
         return posterior.reshape(-1, len(self.languages))[place], first
 
     def predict(self, column: pa.Array) -> list[pa.Array]:
@@ -184,7 +228,7 @@ def fit_model(texts: list[str], labels: list[str], rounds: int = ROUNDS) -> Lang
     moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(transition), np.zeros_like(transition)]
     for r in range(1, rounds + 1):
         scores = features.scores(weights)[order].reshape(-1, CHAIN, k).astype(np.float64)
-        posterior, expected, _ = _chains(scores, transition)
+        posterior, expected = _chains(scores, transition)
         error = np.zeros((len(hashes), k))
         error[order] = target - posterior.reshape(-1, k)
         steps = (features.gradient(error, len(weights)) / len(order) - 1e-7 * weights, (seen - expected) / len(order))
@@ -198,16 +242,28 @@ def fit_model(texts: list[str], labels: list[str], rounds: int = ROUNDS) -> Lang
 
 def train_languages(docs: DataFrame, text: str = "text", language: str = "lang", sample_docs: int = SAMPLE_DOCS,
                     sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """A model fitted on about ``sample_docs`` documents of each language, chosen by a hash of their text."""
+    """A model fitted on a sample of the labelled texts.
+
+    Each language gives up to ``sample_docs`` different texts, the first in the
+    order of their hashes, and up to ``sample_chars`` characters: the text that
+    passes this bound is cut there and is the last.  Copies of a text count once.
+    """
+    spark = docs.sparkSession
     usable = docs.selectExpr(f"CAST(`{language}` AS STRING) AS lang", f"`{text}` AS text").where(
-        f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {sample_chars}")
-    shares = {r[0]: min(1.0, sample_docs / r[1]) for r in usable.groupBy("lang").count().collect()}
-    if not shares:
+        "lang IS NOT NULL AND length(text) > 0")
+    chosen = spark.sql(
+        f"""SELECT lang, hash, {sample_chars} - before AS room FROM (
+              SELECT *, sum(chars) OVER (PARTITION BY lang ORDER BY place) - chars AS before FROM (
+                SELECT *, row_number() OVER (PARTITION BY lang ORDER BY hash) AS place FROM (
+                  SELECT lang, xxhash64(text) AS hash, max(length(text)) AS chars FROM {{u}} GROUP BY 1, 2))
+              WHERE place <= {sample_docs})
+            WHERE before < {sample_chars}""", u=usable)
+    # The chosen rows are few: at most ``sample_docs`` for each language.
+    rows = spark.sql("""SELECT first(left(u.text, CAST(c.room AS INT))) AS text, u.lang
+                        FROM {u} u JOIN {c} c ON u.lang = c.lang AND xxhash64(u.text) = c.hash
+                        GROUP BY u.lang, c.hash""", u=usable, c=broadcast(chosen)).collect()
+    if not rows:
         return LanguageModel([], np.zeros(0, np.uint64), np.zeros((_TABLE + 1, 0), np.float32), np.zeros((0, 0)))
-    spark = docs.sparkSession
-    table = spark.createDataFrame(sorted(shares.items()), "lang string, share double")
-    rows = spark.sql("""SELECT u.text, u.lang FROM {u} u JOIN {s} s ON u.lang = s.lang
-                        WHERE pmod(xxhash64(u.text), 1000000007L) < s.share * 1000000007L""", u=usable, s=table).collect()
     rows.sort()
     return fit_model([r[0] for r in rows], [r[1] for r in rows])
 

@@ -3,7 +3,9 @@
 import os
 
 from starforge.llm import token_totals as tt
-from starforge.llm.tokens import token_ids, tokenizer_path
+from starforge.llm.jobs import document_token_totals
+from starforge.llm.tokens import TOKENIZER, token_ids, tokenizer_path
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, source string, lang string, text string"
 
@@ -36,3 +38,15 @@ def test_ids_are_those_of_the_whole_text():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text, ids in zip(texts, token_ids(pa.array(texts), tokenizer_path())):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_revised_estimates_leave_exact_totals(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path()), {}
+    for r in spark.read.parquet(f"{data_root('sf0.001')}/documents.parquet").collect():
+        docs, tokens = expected.get((r.source, r.lang), (0, 0))
+        expected[r.source, r.lang] = docs + 1, tokens + len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
+    found = document_token_totals(spark, data_root("sf0.001")).collect()
+    assert {(r.source, r.lang): (r.docs, r.tokens) for r in found} == expected
+    assert len(found) == len(expected) and {r.tokenizer for r in found} == {TOKENIZER.split(".")[0]}
