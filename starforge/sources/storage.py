@@ -10,6 +10,7 @@ writes the next version.  Nothing is ever deleted here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,17 +115,21 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return target
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All committed batches of a batch-keyed folder (``batch=<n>/attempt=<id>/``), with ``batch``."""
+def batch_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all batches in a batch-keyed folder, finished or not."""
     root, fs = _hadoop(spark, path)
-    if not fs.exists(root):
-        return None
-    folders = []
-    for s in fs.listStatus(root):
-        if s.isDirectory() and s.getPath().getName().startswith("batch="):
-            found = committed_attempt(spark, s.getPath().toString())
-            if found:
-                folders.append(found)
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return [n.removeprefix("batch=") for n in names if n.startswith("batch=")]
+
+
+def read_batches(spark: SparkSession, path: str, names: Iterable[str | int] | None = None) -> DataFrame | None:
+    """Committed batches of a batch-keyed folder (``batch=<n>/attempt=<id>/``), with ``batch``.
+
+    Given ``names``, only those batches are looked up, however many there are.
+    """
+    path = path.rstrip("/")
+    found = [committed_attempt(spark, f"{path}/batch={n}") for n in (batch_names(spark, path) if names is None else names)]
+    folders = [f for f in found if f]
     if not folders:
         return None
-    return spark.read.option("basePath", path.rstrip("/")).parquet(*folders).drop("attempt")
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
