@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators.ordinal import Numbered
 from starforge.schemas import BRONZE
 from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
-                             reports, silver, versions)
+                             reports, restatement, silver, versions)
 from starforge.sources.storage import VersionedTable
 from starforge.session import pin, scratch_dir
 from starforge.sources import deliveries
@@ -451,12 +451,28 @@ def publish_reports(spark: SparkSession, root: str, warehouse: str | None = None
 
 def warehouse_delivery_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build all layers from the typed tables, apply every delivered file to them, and summarise the sales."""
+    _, now = _before_and_after_deliveries(spark, root, warehouse)
+    return marts.sales_summary(_flat(now))
+
+
+def revenue_restatement(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """How the delivered files change revenue reported before: new sales, and sales that moved to another group."""
+    before, after = _before_and_after_deliveries(spark, root, warehouse)
+    return restatement.revenue_restatement(
+        _flat(before), _flat(after), restatement.delivered_sales(before, after, _lines(spark, root)))
+
+
+def _before_and_after_deliveries(spark: SparkSession, root: str,
+                                 warehouse: str | None) -> tuple[layers.Snapshot, layers.Snapshot]:
     house = layers.Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
     house.rebuild({t: (lambda df=df: df) for t, df in read_raw_tables(spark, root).items()}, layers.new_run_id())
+    before = house.snapshot()
     house.apply_deliveries(_lines(spark, root))
-    now = house.snapshot()
-    return marts.sales_summary(marts.flat_from_star(
-        *[now.read("gold", t) for t in ("fact_sales", "dim_products", "dim_customers")]))
+    return before, house.snapshot()
+
+
+def _flat(tables: layers.Snapshot) -> DataFrame:
+    return marts.flat_from_star(*[tables.read("gold", t) for t in ("fact_sales", "dim_products", "dim_customers")])
 
 
 def partitioned_fact_write(spark: SparkSession, root: str) -> DataFrame:

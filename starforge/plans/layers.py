@@ -425,6 +425,12 @@ class Snapshot:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.path(layer, table))
 
+    def applied_files(self) -> DataFrame:
+        """Names of the delivered files in these tables, with the run that applied each."""
+        house = self.warehouse
+        stored = committed_attempt(house.spark, house.table_path(self.runs["bronze"], "bronze", "applied_files"))
+        return house.spark.read.parquet(stored) if stored else house.spark.createDataFrame([], "file_name string, run_id string")
+
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]

@@ -298,10 +298,15 @@ def incremental_fact_refresh_sql() -> str:
             + " SELECT * FROM fact_sales")
 
 
-WAREHOUSE_DELIVERY_REFRESH_SQL = (
-    "WITH " + _merged("cust_info", "crm_cust_info", "merged_cust_info") + "".join(
-        ", " + deliveries.accepted_sql(feed, f"delivered_{feed}")
-        + f", merged_{feed} AS (SELECT * FROM crm_{feed} UNION ALL SELECT * FROM delivered_{feed})"
-        for feed in ("prd_info", "sales_details"))
-    + ", " + silver.silver_sql_over(**{f"crm_{feed}": f"merged_{feed}" for feed in deliveries.FEEDS})
-    + "," + GOLD_SQL + SALES_SUMMARY_SQL)
+def refreshed_summary_sql(sales: str = "merged_sales_details") -> str:
+    """Reference SQL of the sales summary after all deliveries, over the raw sales ``sales``."""
+    return (
+        "WITH " + _merged("cust_info", "crm_cust_info", "merged_cust_info") + "".join(
+            ", " + deliveries.accepted_sql(feed, f"delivered_{feed}")
+            + f", merged_{feed} AS (SELECT * FROM crm_{feed} UNION ALL SELECT * FROM delivered_{feed})"
+            for feed in ("prd_info", "sales_details"))
+        + ", " + silver.silver_sql_over(crm_cust_info="merged_cust_info", crm_prd_info="merged_prd_info", crm_sales_details=sales)
+        + "," + GOLD_SQL + SALES_SUMMARY_SQL)
+
+
+WAREHOUSE_DELIVERY_REFRESH_SQL = refreshed_summary_sql()

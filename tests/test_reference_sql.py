@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import customers, gold, graph, layers, marts, merges, partitioned, quality, reports, silver
+from starforge.plans import customers, gold, graph, layers, marts, merges, partitioned, quality, reports, restatement, silver
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
@@ -82,6 +82,7 @@ QUERIES = {
     "publish_marts": (jobs.publish_marts, with_star(marts.PUBLISH_MARTS_SQL)),
     "customer_master": (jobs.customer_master, with_star(graph.CUSTOMER_MASTER_SQL)),
     "warehouse_delivery_refresh": (jobs.warehouse_delivery_refresh, merges.WAREHOUSE_DELIVERY_REFRESH_SQL),
+    "revenue_restatement": (jobs.revenue_restatement, restatement.REVENUE_RESTATEMENT_SQL),
     "partitioned_fact_write": (jobs.partitioned_fact_write, with_star(partitioned.PARTITIONED_FACT_WRITE_SQL)),
 }
 
