@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators.ordinal import Numbered
 from starforge.schemas import BRONZE
 from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
-                             reports, restatement, silver, versions)
+                             reports, restatement, silver, snapshots, versions)
 from starforge.sources.storage import VersionedTable
 from starforge.session import pin, scratch_dir
 from starforge.sources import deliveries
@@ -341,6 +341,13 @@ def customer_history(spark: SparkSession, root: str, warehouse: str | None = Non
     return _stored(customers.customer_history(Star(spark, root).raw["crm_cust_info"]), "silver", "customer_history", warehouse)
 
 
+def customer_feature_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store customer features as of each quarter since 2019, with whether the customer ordered in the next 90 days."""
+    star = Star(spark, root)
+    return _stored(snapshots.customer_feature_snapshots(star.silver("crm_sales_details"), customers.customer_history(star.raw["crm_cust_info"])),
+                   "gold", "customer_feature_snapshots", warehouse)
+
+
 # -- delivered CSV lines -------------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:

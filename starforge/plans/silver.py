@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from starforge.functions import cleanse as rules
 from starforge.operators.dedup import latest_per_key
+from starforge.operators.succession import with_next_start
 from starforge.schemas import SILVER
 
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1)
@@ -78,14 +79,11 @@ def silver_crm_prd_info(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
 
     Versions are grouped by the raw composite key and each one ends the day
     before the next one starts; the end date sent by the CRM is ignored.  The
-    window reads the raw key and start, so it runs before they are rewritten.
-    The window shuffles by product key only; a product has few versions.
+    next start comes from the raw key and start, before they are rewritten.
     """
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in PRODUCT_VERSION_ORDER)
+    followed = with_next_start(bronze, "prd_key", "prd_start_dt", PRODUCT_VERSION_ORDER[1:])
     return bronze.sparkSession.sql(
-        f"""SELECT {clean_product_sql()}, {stamp(run_ts)} AS dwh_create_date
-            FROM (SELECT *, lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY {order}) AS next_start
-                  FROM {{bronze}})""", bronze=bronze)
+        f"SELECT {clean_product_sql()}, {stamp(run_ts)} AS dwh_create_date FROM {{rows}}", rows=followed)
 
 
 def silver_erp_cust_az12(bronze: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

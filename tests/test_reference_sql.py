@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from starforge import jobs
-from starforge.plans import customers, gold, graph, layers, marts, merges, partitioned, quality, reports, restatement, silver
+from starforge.plans import customers, gold, graph, layers, marts, merges, partitioned, quality, reports, restatement, silver, snapshots
 from starforge.plans.gold import with_star
 from starforge.schemas import BRONZE
 from starforge.sources import deliveries
@@ -65,6 +65,7 @@ QUERIES = {
     "duplicate_sales_lines": (jobs.duplicate_sales_lines, with_star(quality.DUPLICATE_SALES_LINES_SQL)),
     "latest_customer_record": (jobs.latest_customer_record, with_star(customers.LATEST_CUSTOMER_RECORD_SQL)),
     "customer_history": (jobs.customer_history, with_star(customers.CUSTOMER_HISTORY_SQL)),
+    "customer_feature_snapshots": (jobs.customer_feature_snapshots, with_star(snapshots.customer_feature_snapshots_sql())),
     "feed_quarantine": (jobs.feed_quarantine, deliveries.FEED_QUARANTINE_SQL),
     "parse_sales_feed": (jobs.parse_sales_feed, deliveries.parse_feed_sql('sales_details')),
     "parse_customer_feed": (jobs.parse_customer_feed, deliveries.parse_feed_sql('cust_info')),
