@@ -74,8 +74,14 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and positions of the secrets in every document."""
-    found = scan_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    """Counts and positions of the secrets in every document.
+
+    English documents are scanned first.  The scan of all documents finds them in
+    the ledger and reads only the texts that are left.
+    """
+    docs, ledger = _table(spark, root, "documents"), scratch_dir(spark, "secrets-ledger")
+    scan_secrets(docs.where("lang = 'en'").select("doc_id", "text"), ledger)
+    found = scan_secrets(docs.select("doc_id", "text"), ledger)
     count = lambda kind: f"CAST(size(filter(secrets, s -> s.kind = {kind})) AS BIGINT)"
     names = "array(" + ", ".join(f"'{k}'" for k in KINDS) + ")"
     return found.selectExpr(

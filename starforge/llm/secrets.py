@@ -3,11 +3,12 @@
 Every version of a text is known by its SHA-256.  A ledger keeps the findings of
 each (text, rule version) pair that was ever scanned; a run scans only pairs the
 ledger lacks, appends them as one committed batch, and joins findings back to
-every row that carries the text.
+every row that carries the text: every path and every version of it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -26,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
 
-SPANS = "array<struct<start: int, kind: int, end: int>>"
+SPANS = "array<struct<start: int, kind: int, end: int, secret: string>>"
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -40,14 +41,28 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _digest(text: str, start: int, kind: int, end: int) -> str:
+    """SHA-256 of a secret itself; for an assignment that is its value, however it is written."""
+    value = ASSIGN.fullmatch(text, start, end).group(1) if kind == 0 else text[start:end]
+    return hashlib.sha256(value.encode()).hexdigest()
+
+
 def _scan(column: pa.Array) -> list[pa.Array]:
-    return [pa.array([[dict(zip(("start", "kind", "end"), s)) for s in find_secrets(x.as_py() or "")] for x in column],
-                     pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])))]
+    found = []
+    for value in column:
+        text = value.as_py() or ""
+        found.append([{"start": start, "kind": kind, "end": end, "secret": _digest(text, start, kind, end)}
+                      for start, kind, end in find_secrets(text)])
+    return [pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
+                                                ("secret", pa.string())])))]
 
 
 def scan_secrets(docs: DataFrame, ledger: str | None = None, text: str = "text",
                  rules: str = RULES_VERSION) -> DataFrame:
-    """``docs`` with ``blob`` (the text's SHA-256) and ``secrets`` (spans in order) for every row.
+    """``docs`` with ``blob`` (the text's SHA-256) and ``secrets`` for every row.
+
+    Secrets are spans in order, each with the SHA-256 of what it holds, so that one
+    secret can be followed through many texts without being shown.
 
     ``ledger`` is a folder that all executors share; findings stay there for
     later runs, and a run that repeats one changes nothing.  Without it the run
@@ -72,3 +87,27 @@ def scan_secrets(docs: DataFrame, ledger: str | None = None, text: str = "text",
     return spark.sql(
         f"""SELECT n.*, coalesce(f.secrets, CAST(array() AS {SPANS})) AS secrets
             FROM {{n}} n LEFT JOIN {{f}} f ON n.blob = f.blob""", n=named, f=findings)
+
+
+def secret_history(versions: DataFrame, ledger: str | None = None, path: str = "path", version: str = "version",
+                   text: str = "text", rules: str = RULES_VERSION) -> DataFrame:
+    """Where each secret was and still is: one row per path, kind and secret.
+
+    ``versions`` holds the text of each version of each path; versions of a path
+    are ordered by ``version``, and a removed file is a version with a null text.
+    Returns ``path``, ``kind``, ``secret`` (its SHA-256), ``first_version`` and
+    ``last_version`` that hold it, ``n_versions`` (different ones), and ``present``:
+    whether the path's newest version still holds it.  A null path counts as a
+    path of its own; rows with a null version are left out.
+    """
+    rows = versions.selectExpr(f"`{path}` AS path", f"`{version}` AS version", f"`{text}` AS text").where("version IS NOT NULL")
+    names = ", ".join(f"'{k}'" for k in KINDS)
+    return versions.sparkSession.sql(
+        f"""WITH found AS (SELECT path, version, explode(secrets) AS s FROM {{scanned}}),
+                 newest AS (SELECT path, max(version) AS version FROM {{rows}} GROUP BY path),
+                 held AS (SELECT path, s.kind AS kind, s.secret AS secret, min(version) AS first_version,
+                            max(version) AS last_version, count(DISTINCT version) AS n_versions
+                          FROM found GROUP BY 1, 2, 3)
+            SELECT h.path, array({names})[h.kind] AS kind, h.secret, h.first_version, h.last_version, h.n_versions,
+              h.last_version = n.version AS present
+            FROM held h JOIN newest n ON h.path <=> n.path""", scanned=scan_secrets(rows, ledger, rules=rules), rows=rows)
