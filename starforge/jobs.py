@@ -14,10 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.functions.cleanse import match_key
 from starforge.operators.ordinal import Numbered
 from starforge.schemas import BRONZE
 from starforge.plans import (approx, customers, gold, graph, layers, marts, merges, models, partitioned, quality,
-                             reports, restatement, silver, snapshots, versions)
+                             recommendations, reports, restatement, silver, snapshots, versions)
 from starforge.sources.storage import VersionedTable
 from starforge.session import pin, scratch_dir
 from starforge.sources import deliveries
@@ -537,6 +538,16 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_propensity(Star(spark, root).sales_flat)
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For each known customer who ever bought something, the ten current products most like what they buy."""
+    star = Star(spark, root)
+    bought = pin(recommendations.purchases(star.silver("crm_sales_details")), "purchases")
+    offered = gold.product_rows(star.silver("crm_prd_info"), star.silver("erp_cat_g1v2")).selectExpr(
+        f"{match_key('product_number')} AS product_number")
+    return spark.sql("SELECT r.* FROM {r} r LEFT SEMI JOIN {c} c ON r.customer_id = c.cst_id",
+                     r=recommendations.recommend_products(bought, offered), c=star.silver("crm_cust_info"))
+
+
 # -- versions, shares and reconciliation ------------------------------------------------
 
 def _customer_versions(star: Star, warehouse: str | None) -> DataFrame:
