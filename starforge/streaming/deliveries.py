@@ -1,8 +1,11 @@
 """Streaming ingestion of delivered CRM files.
 
 The source is a landing folder of delivered lines (the ``feed_lines`` layout:
-file name, line number, text, arrival time), read with ``readStream`` so Spark
-tracks which files were consumed in the query's checkpoint.  Each micro-batch
+file name, line number, text, arrival time; one file for each arrival), read with
+``readStream`` so Spark tracks which files were consumed in the query's checkpoint.
+A batch takes the arrivals that wait, oldest first, up to ``BATCH_BYTES``: a stream
+that catches up costs what was delivered, not a round of jobs for each small
+arrival.  Results don't depend on how arrivals fall into batches.  Each micro-batch
 is handled by ``foreachBatch`` with write-once outputs named after the batch
 id: a batch replayed after a stop finds what it already committed and adds
 nothing, so a restart neither loses nor repeats a delivery.  A small log of consumed deliveries makes
@@ -30,12 +33,12 @@ from starforge.sources import deliveries
 from starforge.sources.storage import batch_names, read_batches, write_once
 
 MERGED_EVERY = 20
+BATCH_BYTES = 256 * 1024 * 1024
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest files first."""
-    return (spark.readStream.schema(FEED_LINES).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing folder as a stream, oldest files first; a batch has at least one file."""
+    return spark.readStream.schema(FEED_LINES).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
 
 
 class DeliveryStream:
@@ -75,12 +78,13 @@ class DeliveryStream:
     def new_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Lines of this feed from deliveries of file names not ingested by earlier batches,
         keeping only the earliest delivery of each file name within the batch.
+        An arrival that landed twice in the batch counts once.
 
         They are kept in the executors until ``finish``, as each output reads them.
         """
         session = batch.sparkSession
         lines = session.sql(f"SELECT * FROM {{b}} WHERE startswith(file_name, '{self.folder}')", b=batch)
-        lines = deliveries.first_deliveries(lines)
+        lines = deliveries.first_deliveries(lines).dropDuplicates(["file_name", "line_no"])
         seen = self.carried("ingested", batch_id, session)
         if seen is not None:
             lines = session.sql("SELECT l.* FROM {l} l LEFT ANTI JOIN {s} s ON l.file_name = s.file_name",

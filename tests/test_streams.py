@@ -3,6 +3,7 @@
 import datetime as dt
 
 from starforge.schemas import FEED_LINES
+from starforge.sources.storage import batch_names
 from starforge.streaming import deliveries as streams
 
 # Made-up deliveries: (day, file, lines after the header).
@@ -33,3 +34,15 @@ def test_each_arrival_leaves_one_audit_row(spark, tmp_path):
     assert found == [(1, 0, 2, 0, 0, 1, 2, "ok"), (2, 1, 0, 1, 0, 0, 3, "ok"), (1, 1, 0, 0, 0, 0, 3, "ok")]
     assert book.read("bronze_sales_details").count() == 2 and book.read("bronze_cust_info").count() == 1
     assert book.read("quarantine").count() == 1
+
+
+def test_waiting_arrivals_share_a_batch(spark, tmp_path):
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/bronze"
+    for arrival in [*ARRIVALS, ARRIVALS[0]]:
+        land(spark, landing, arrival)
+    query, book = streams.start_audited_ingest(spark, landing, root)
+    query.awaitTermination()
+    assert batch_names(spark, book.path("audit")) == ["0"]
+    found = [tuple(r)[1:] for r in streams.batch_audit(book).orderBy("received_at").collect()]
+    assert found == [(1, 0, 2, 0, 0, 1, 2, "ok"), (2, 1, 0, 1, 0, 0, 3, "ok"), (1, 1, 0, 0, 0, 0, 3, "ok")]
+    assert book.read("bronze_sales_details").count() == 2 and book.read("quarantine").count() == 1
