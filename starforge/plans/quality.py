@@ -244,32 +244,34 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Every table is unpivoted to (column, value) pairs; one aggregate per value
     (partial before the shuffle, so a hot value costs one row per partition)
-    feeds one aggregate per column.  Values compare exactly: non-text values
-    are compared by their text form, which is one-to-one for these types.
+    feeds one aggregate per column, which is partial too: a column's values
+    never meet in one task.  Values compare exactly: non-text values are
+    compared by their text form, which is one-to-one for these types.
     """
     parts, frames, declared = [], {}, []
     for name, df in tables.items():
         declared += [f"('{name}', '{f.name}', {str(isinstance(f.dataType, StringType)).lower()})" for f in df.schema.fields]
         frames[name] = df
-        stacked = ", ".join(
-            f"'{f.name}', {str(isinstance(f.dataType, StringType)).lower()}, CAST(`{f.name}` AS STRING)"
-            for f in df.schema.fields)
+        stacked = ", ".join(f"'{f.name}', CAST(`{f.name}` AS STRING)" for f in df.schema.fields)
         parts.append(f"SELECT '{name}' AS table_name, stack({len(df.schema.fields)}, {stacked}) "
-                     f"AS (column_name, is_text, value) FROM {{{name}}}")
+                     f"AS (column_name, value) FROM {{{name}}}")
     first = next(iter(tables.values()))
     return _sql(first, f"""
-        SELECT d.table_name, d.column_name, coalesce(sum(n), 0L) AS rows,
-          coalesce(sum(CASE WHEN value IS NULL THEN n ELSE 0 END), 0L) AS nulls,
-          count(value) AS distinct_values,
-          CASE WHEN first(d.is_text) THEN sum(CASE WHEN rtrim(value) = '' THEN n ELSE 0 END) END AS blanks,
-          CASE WHEN first(d.is_text) THEN sum(CASE WHEN rtrim(value) <> '' AND
-                (startswith(value, ' ') OR endswith(value, ' ')) THEN n ELSE 0 END) END AS padded,
-          CASE WHEN first(d.is_text) THEN max(char_length(value)) END AS max_length
+        SELECT d.table_name, d.column_name, coalesce(v.rows, 0L) AS rows, coalesce(v.nulls, 0L) AS nulls,
+          coalesce(v.distinct_values, 0L) AS distinct_values,
+          CASE WHEN d.is_text THEN coalesce(v.blanks, 0L) END AS blanks,
+          CASE WHEN d.is_text THEN coalesce(v.padded, 0L) END AS padded,
+          CASE WHEN d.is_text THEN v.max_length END AS max_length
         FROM VALUES {', '.join(declared)} AS d(table_name, column_name, is_text)
-        LEFT JOIN (SELECT table_name, column_name, is_text, value, count(1) AS n
-              FROM ({' UNION ALL '.join(parts)}) GROUP BY table_name, column_name, is_text, value) v
-          ON v.table_name = d.table_name AND v.column_name = d.column_name
-        GROUP BY d.table_name, d.column_name""", **frames)
+        LEFT JOIN (
+          SELECT table_name, column_name, sum(n) AS rows, sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS nulls,
+            count(value) AS distinct_values, sum(CASE WHEN rtrim(value) = '' THEN n ELSE 0 END) AS blanks,
+            sum(CASE WHEN rtrim(value) <> '' AND (startswith(value, ' ') OR endswith(value, ' ')) THEN n ELSE 0 END) AS padded,
+            max(char_length(value)) AS max_length
+          FROM (SELECT table_name, column_name, value, count(1) AS n
+                FROM ({' UNION ALL '.join(parts)}) GROUP BY table_name, column_name, value)
+          GROUP BY table_name, column_name) v
+        ON v.table_name = d.table_name AND v.column_name = d.column_name""", **frames)
 
 
 def _duck_profile(table: str, columns: list[tuple[str, bool]]) -> str:

@@ -37,3 +37,8 @@ def test_line_ends_in_numbers_and_the_smallest_int(spark):
     table = spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr(
         "*", "TIMESTAMP_NTZ'2025-11-03 00:00:00' AS received_at")
     assert {r.line_no: r.reason for r in feed_quarantine(table).collect()} == {2: "bad_number", 4: "overflow"}
+
+
+def test_values_of_a_column_are_counted_before_they_meet(spark):
+    plan = column_profile({"t": spark.createDataFrame([(1, "a")], "a int, b string")})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
