@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from starforge.operators.ordinal import Numbered
+from starforge.plans import gold
 from starforge.plans.models import sales_forecast
 from starforge.plans.partitioned import with_order_year
 from starforge.plans.quality import column_profile
@@ -42,3 +44,14 @@ def test_line_ends_in_numbers_and_the_smallest_int(spark):
 def test_values_of_a_column_are_counted_before_they_meet(spark):
     plan = column_profile({"t": spark.createDataFrame([(1, "a")], "a int, b string")})._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_sales_are_not_sorted_to_meet_a_large_dimension(spark, monkeypatch):
+    sales = spark.createDataFrame([("SO1", "p-1 ", 7), ("SO2", "P-1", None), ("SO3", None, 8)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint")
+    products = Numbered(spark.createDataFrame([(1, "P-1"), (2, None)], "product_key bigint, product_number string"), 2)
+    customers = Numbered(spark.createDataFrame([(1, 7), (2, 9)], "customer_key bigint, customer_id bigint"), 2)
+    monkeypatch.setattr(gold, "BROADCAST_ROWS", 1)
+    found = gold.match_sales_to_dimensions(sales, products, customers, "s.sls_ord_num, p.product_key, c.customer_key")
+    assert sorted(map(tuple, found.collect())) == [("SO1", 1, 1), ("SO2", 1, None), ("SO3", None, None)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ShuffledHashJoin") == 2
