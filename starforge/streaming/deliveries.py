@@ -89,7 +89,10 @@ class DeliveryStream:
         if seen is not None:
             lines = session.sql("SELECT l.* FROM {l} l LEFT ANTI JOIN {s} s ON l.file_name = s.file_name",
                                 l=lines, s=seen)
-        return lines.persist()
+        self.kept = lines.persist()
+        # ``spark.sql`` forgets the kept rows of a DataFrame that was its argument, but not those below a filter.
+        # This one drops nothing: lines without a file name are gone by now.
+        return self.kept.where("file_name IS NOT NULL")
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         """Write a batch's output once; a replayed batch finds it committed and adds nothing."""
@@ -100,7 +103,7 @@ class DeliveryStream:
         self.write("quarantine", batch_id, deliveries.feed_quarantine(lines))
         self.carry("ingested", batch_id, lines.selectExpr("file_name", "received_at").distinct(),
                    lambda all_files: all_files.drop("batch"))
-        lines.unpersist()
+        self.kept.unpersist()
 
     def read(self, name: str) -> DataFrame:
         """The output ``name`` of all batches."""

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from starforge.schemas import FEED_LINES
+from starforge.sources import deliveries
 from starforge.sources.storage import batch_names
 from starforge.streaming import deliveries as streams
 
@@ -46,3 +47,15 @@ def test_waiting_arrivals_share_a_batch(spark, tmp_path):
     found = [tuple(r)[1:] for r in streams.batch_audit(book).orderBy("received_at").collect()]
     assert found == [(1, 0, 2, 0, 0, 1, 2, "ok"), (2, 1, 0, 1, 0, 0, 3, "ok"), (1, 1, 0, 0, 0, 0, 3, "ok")]
     assert book.read("bronze_sales_details").count() == 2 and book.read("quarantine").count() == 1
+
+
+def test_lines_of_a_batch_are_read_once_for_all_outputs(spark, tmp_path):
+    land(spark, f"{tmp_path}/landing", ARRIVALS[0])
+    book = streams.DeliveryStream(spark, f"{tmp_path}/bronze", "sales_details")
+    lines = book.new_deliveries(spark.read.parquet(f"{tmp_path}/landing"), 0)
+    for _ in range(2):
+        output = deliveries.feed_quarantine(lines)
+        assert "InMemoryRelation" in output._jdf.queryExecution().withCachedData().toString()
+        assert output.count() == 1
+    book.finish(0, lines)
+    assert not book.kept.is_cached
