@@ -59,3 +59,10 @@ def test_lines_of_a_batch_are_read_once_for_all_outputs(spark, tmp_path):
         assert output.count() == 1
     book.finish(0, lines)
     assert not book.kept.is_cached
+
+
+def test_a_line_is_split_once(spark, tmp_path):
+    land(spark, f"{tmp_path}/landing", ARRIVALS[0])
+    sales = deliveries.parse_feed(spark.read.parquet(f"{tmp_path}/landing"), "sales_details")
+    assert sales._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sales.count() == 2
