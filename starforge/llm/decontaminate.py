@@ -88,13 +88,15 @@ def _matches(windows: Windows):
         out = [[], [], items.to_pylist() if items else [[] for _ in column], hits.to_pylist() if hits else [()] * len(column), []]
         for i, j in blocks(offsets, SHARD_BYTES):
             body, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-            ranges = list(blocks(at))
-            parts = [split_words(body[at[a]:at[b]], at[a:b + 1] - at[a], WORD) for a, b in ranges]
-            shift = np.cumsum([0] + [len(p.hash) for p in parts])
-            start = np.concatenate([p.start + at[a] for p, (a, _) in zip(parts, ranges)])
-            end = np.concatenate([p.end + at[a] for p, (a, _) in zip(parts, ranges)])
-            first = np.concatenate([p.first[:-1] + s for p, s in zip(parts, shift)] + [shift[-1:]])
-            number = np.concatenate([windows.index.find(p.hash) for p in parts]) + 1
+            # Of each block's words only these small columns stay, as the hashes of a whole shard take much memory.
+            parts, first, n = [], [], 0
+            for a, b in blocks(at):
+                words = split_words(body[at[a]:at[b]], at[a:b + 1] - at[a], WORD)
+                parts.append([x.astype(np.int32) for x in (windows.index.find(words.hash) + 1, words.start + at[a], words.end + at[a])])
+                first.append(words.first[:-1] + n)
+                n += len(words.hash)
+            number, start, end = (np.concatenate(x) for x in zip(*parts))
+            first = np.concatenate([*first, [n]])
             owner, begin, size = windows.search(number, first)
             document = np.searchsorted(first, begin, side="right") - 1
             for d, k in np.unique(np.stack([document, owner]), axis=1).T:

@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from starforge.llm import decontaminate
 from starforge.llm.decontaminate import find_contamination
 from starforge.llm.fm_index import FMIndex
 
@@ -70,3 +73,15 @@ def test_repeated_items_count_once(spark):
     items = spark.createDataFrame([(7, "two three"), (7, "two three"), (7, "four"), (8, "two three")], "item_id long, text string")
     for pass_bytes in (1 << 20, 5):
         assert sorted(find_contamination(docs, items, pass_bytes=pass_bytes).first()["items"]) == ["7", "8"]
+
+
+def test_words_of_many_blocks_take_little_memory():
+    text = "some plain words of no benchmark at all " * 50_000
+    column = pa.array([text] * 8)
+    match = decontaminate._matches(decontaminate.Windows([("a", "a question that nobody asks here")], 13))
+    match(column.slice(0, 1))
+    tracemalloc.start()
+    match(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 11 * len(text) * len(column)
