@@ -55,3 +55,25 @@ def test_sales_are_not_sorted_to_meet_a_large_dimension(spark, monkeypatch):
     found = gold.match_sales_to_dimensions(sales, products, customers, "s.sls_ord_num, p.product_key, c.customer_key")
     assert sorted(map(tuple, found.collect())) == [("SO1", 1, 1), ("SO2", 1, None), ("SO3", None, None)]
     assert found._jdf.queryExecution().sparkPlan().toString().count("ShuffledHashJoin") == 2
+
+
+def test_sales_stay_in_place_for_a_dimension_that_can_be_broadcast(spark, monkeypatch):
+    """Whatever Spark's own limit is; and lines move to a large dimension before they get the other's attributes."""
+    sales = spark.createDataFrame([("SO1", "p-1 ", 7), ("SO2", "P-1", None), ("SO3", None, 8)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint")
+    products = Numbered(spark.createDataFrame([(1, "P-1")], "product_key bigint, product_number string"), 1)
+    customers = Numbered(spark.createDataFrame([(1, 7), (2, 9)], "customer_key bigint, customer_id bigint"), 2)
+
+    def joins():
+        found = gold.match_sales_to_dimensions(sales, products, customers, "s.sls_ord_num, p.product_number, c.customer_key")
+        assert sorted(map(tuple, found.collect())) == [("SO1", "P-1", 1), ("SO2", "P-1", None), ("SO3", None, None)]
+        return [w for w in found._jdf.queryExecution().sparkPlan().toString().split() if w.endswith("Join")]
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert joins() == ["BroadcastHashJoin", "BroadcastHashJoin"]
+        monkeypatch.setattr(gold, "BROADCAST_ROWS", 1)
+        assert joins() == ["BroadcastHashJoin", "ShuffledHashJoin"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
