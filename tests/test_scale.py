@@ -3,7 +3,7 @@
 import datetime as dt
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import gold
+from starforge.plans import gold, marts
 from starforge.plans.models import sales_forecast
 from starforge.plans.partitioned import with_order_year
 from starforge.plans.quality import column_profile
@@ -77,3 +77,14 @@ def test_sales_stay_in_place_for_a_dimension_that_can_be_broadcast(spark, monkey
         assert joins() == ["BroadcastHashJoin", "ShuffledHashJoin"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_orders_with_the_same_cells_are_widened_once(spark):
+    rows = [(f"SO{n}", n % 3, dt.date(2024, 5, 1), "France", category, 10, 1) for n in range(6) for category in ("Bikes", "Hats")]
+    flat = spark.createDataFrame(rows, "order_number string, customer_key bigint, order_date date, country string, category string, "
+                                       "sales_amount int, quantity int")
+    cube = marts.sales_cube(flat, marts.customer_months(flat))
+    assert "Aggregate [cells" in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.period_level, r.all_countries, r.category): (r.lines, r.orders, r.customers) for r in cube.collect()}
+    assert len(found) == 24
+    assert all(found[key] == ((12 if key[2] is None else 6), 6, 3) for key in found)
