@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starforge.functions.cleanse import match_key, resolve_gender
-from starforge.operators.ordinal import number_rows
+from starforge.operators.ordinal import Numbered, number_rows
+from starforge.plans.gold import hash_hint
+from starforge.session import pin
 
 
 def customer_versions(history: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -49,20 +51,24 @@ def fact_by_version(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """Silver sales keyed to the product and customer versions valid on each order date.
 
     The versions of a product or customer travel as one array, latest first, so
-    each line meets one row of either dimension and is never multiplied.
+    each line meets one row of either dimension and is never multiplied.  The
+    arrays are stored first: Spark can then split the lines of an account that has
+    very many, which it can't do while it still collects the account's versions.
     """
-    def versions(key: str, name: str) -> str:
-        return f"""SELECT {key} AS k, sort_array(collect_list(struct(-unix_date(valid_from) AS latest, {name} AS key,
-                     valid_from, valid_to))) AS versions
-                   FROM {{{'products' if 'product' in name else 'customers'}}}
-                   WHERE valid_from IS NOT NULL AND {key} IS NOT NULL GROUP BY 1"""
+    def versions(dimension: DataFrame, key: str, name: str) -> Numbered:
+        arrays = pin(dimension.sparkSession.sql(
+            f"""SELECT {key} AS k, sort_array(collect_list(struct(-unix_date(valid_from) AS latest, {name} AS key,
+                  valid_from, valid_to))) AS versions
+                FROM {{d}} WHERE valid_from IS NOT NULL AND {key} IS NOT NULL GROUP BY 1""", d=dimension), "versions")
+        return Numbered(arrays, arrays.count())
 
+    p, c = versions(products, match_key("product_number"), "product_version_key"), versions(customers, "customer_id", "customer_version_key")
     valid = "get(filter({}.versions, v -> v.valid_from <= s.sls_order_dt AND coalesce(v.valid_to >= s.sls_order_dt, true)), 0).key"
     return sales.sparkSession.sql(
-        f"""WITH p AS ({versions(match_key('product_number'), 'product_version_key')}),
-                 c AS ({versions('customer_id', 'customer_version_key')})
-            SELECT s.sls_ord_num AS order_number, {valid.format('p')} AS product_version_key,
-              {valid.format('c')} AS customer_version_key, s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date,
+        f"""SELECT {hash_hint(p=p.rows)} s.sls_ord_num AS order_number, {valid.format('p')} AS product_version_key,
+              s.customer_version_key, s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date,
               s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-            FROM {{sales}} s LEFT JOIN p ON {match_key('s.sls_prd_key')} = p.k LEFT JOIN c ON s.sls_cust_id = c.k""",
-        sales=sales, products=products, customers=customers)
+            FROM (SELECT {hash_hint(c=c.rows)} s.*, {valid.format('c')} AS customer_version_key
+                  FROM {{sales}} s LEFT JOIN {{customers}} c ON s.sls_cust_id = c.k) s
+            LEFT JOIN {{products}} p ON {match_key('s.sls_prd_key')} = p.k""",
+        sales=sales, products=p.df, customers=c.df)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from starforge.operators.ordinal import Numbered
-from starforge.plans import gold, marts
+from starforge.plans import gold, marts, versions
 from starforge.plans.models import sales_forecast
 from starforge.plans.partitioned import with_order_year
 from starforge.plans.quality import column_profile
@@ -88,3 +88,17 @@ def test_orders_with_the_same_cells_are_widened_once(spark):
     found = {(r.period_level, r.all_countries, r.category): (r.lines, r.orders, r.customers) for r in cube.collect()}
     assert len(found) == 24
     assert all(found[key] == ((12 if key[2] is None else 6), 6, 3) for key in found)
+
+
+def test_versions_are_collected_before_sales_meet_them(spark):
+    """Spark splits the lines of one account only if the other side of the join is not still being grouped."""
+    day = dt.date
+    sales = spark.createDataFrame([("SO1", "p-1", 7, day(2024, 5, 1)), ("SO2", "P-1", 7, day(2023, 5, 1)), ("SO3", None, None, None)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date").selectExpr(
+        "*", "sls_order_dt AS sls_ship_dt", "sls_order_dt AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity", "1 AS sls_price")
+    spans = [(1, day(2023, 1, 1), day(2023, 12, 31)), (2, day(2024, 1, 1), None)]
+    products = spark.createDataFrame([("P-1", *s) for s in spans], "product_number string, product_version_key bigint, valid_from date, valid_to date")
+    customers = spark.createDataFrame([(7, *s) for s in spans], "customer_id bigint, customer_version_key bigint, valid_from date, valid_to date")
+    fact = versions.fact_by_version(sales, products, customers)
+    assert "Aggregate" not in fact._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r[0], r[1], r[2]) for r in fact.collect()) == [("SO1", 2, 2), ("SO2", 1, 1), ("SO3", None, None)]
