@@ -81,10 +81,13 @@ class DeliveryStream:
         An arrival that landed twice in the batch counts once.
 
         They are kept in the executors until ``finish``, as each output reads them.
+        A batch is small, so they are dealt into one part for each core: every
+        output would otherwise run a task and write a file for each shuffle partition.
         """
         session = batch.sparkSession
         lines = session.sql(f"SELECT * FROM {{b}} WHERE startswith(file_name, '{self.folder}')", b=batch)
-        lines = deliveries.first_deliveries(lines).dropDuplicates(["file_name", "line_no"])
+        line = ["file_name", "line_no"]
+        lines = deliveries.first_deliveries(lines).repartition(session.sparkContext.defaultParallelism, *line).dropDuplicates(line)
         seen = self.carried("ingested", batch_id, session)
         if seen is not None:
             lines = session.sql("SELECT l.* FROM {l} l LEFT ANTI JOIN {s} s ON l.file_name = s.file_name",

@@ -66,3 +66,14 @@ def test_a_line_is_split_once(spark, tmp_path):
     sales = deliveries.parse_feed(spark.read.parquet(f"{tmp_path}/landing"), "sales_details")
     assert sales._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     assert sales.count() == 2
+
+
+def test_outputs_of_a_small_batch_need_few_tasks(spark, tmp_path):
+    land(spark, f"{tmp_path}/landing", ARRIVALS[0])
+    book, cores = streams.DeliveryStream(spark, f"{tmp_path}/bronze", "sales_details"), spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = book.new_deliveries(session.read.parquet(f"{tmp_path}/landing"), 0)
+    assert lines.rdd.getNumPartitions() <= cores and lines.count() == 5
+    book.kept.unpersist()
