@@ -79,6 +79,22 @@ def test_sales_stay_in_place_for_a_dimension_that_can_be_broadcast(spark, monkey
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_sales_meet_customers_last_if_both_dimensions_are_large(spark, monkeypatch):
+    """Reports aggregate lines where they moved last, and there a popular product's lines would share a task."""
+    sales = spark.createDataFrame([("SO1", "p-1 ", 7), ("SO2", "P-1", None), ("SO3", None, 8)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id bigint")
+    products = Numbered(spark.createDataFrame([(1, "P-1"), (2, "P-2")], "product_key bigint, product_number string"), 2)
+    customers = Numbered(spark.createDataFrame([(1, 7), (2, 9)], "customer_key bigint, customer_id bigint"), 2)
+    fact = spark.createDataFrame([("SO1", 1, 1), ("SO2", 1, None), ("SO3", None, None)], "order_number string, product_key bigint, customer_key bigint")
+    monkeypatch.setattr(gold, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(marts, "ATTRIBUTES_SELECT", "p.product_number, c.customer_id")
+    for found in (gold.match_sales_to_dimensions(sales, products, customers, "s.sls_ord_num, p.product_number, c.customer_id"),
+                  marts.flat_from_star(fact, products.df, customers.df).select("order_number", "product_number", "customer_id")):
+        last = next(x for x in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "ShuffledHashJoin" in x)
+        assert "customer_" in last
+        assert sorted(map(tuple, found.collect())) == [("SO1", "P-1", 7), ("SO2", "P-1", None), ("SO3", None, None)]
+
+
 def test_orders_with_the_same_cells_are_widened_once(spark):
     rows = [(f"SO{n}", n % 3, dt.date(2024, 5, 1), "France", category, 10, 1) for n in range(6) for category in ("Bikes", "Hats")]
     flat = spark.createDataFrame(rows, "order_number string, customer_key bigint, order_date date, country string, category string, "
